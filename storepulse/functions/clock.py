@@ -88,13 +88,13 @@ def order_time_valid(text: Column | str) -> Column:
     mm = F.substring(t, 15, 2).cast("int")
     ss = F.substring(t, 18, 2).cast("int")
     return (F.coalesce(t.rlike(ORDER_TIME_PATTERN), F.lit(False))
-            & F.try_to_date(F.substring(t, 1, 10), F.lit("yyyy-MM-dd")).isNotNull()
+            & F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd").isNotNull()
             & (hh < 24) & (mm < 60) & (ss < 60))
 
 
 def order_date(text: Column | str) -> Column:
     """Date of a valid order time as written (no zone shift)."""
-    return F.try_to_date(F.substring(_col(text), 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(_col(text), 1, 10), "yyyy-MM-dd")
 
 
 def order_hour(text: Column | str) -> Column:
@@ -105,7 +105,7 @@ def order_hour(text: Column | str) -> Column:
 def strict_date(text: Column | str) -> Column:
     """A ``yyyy-MM-dd`` text as a date; null for any other shape or a non-date."""
     t = _col(text)
-    return F.when(t.rlike(BIRTHDAY_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(BIRTHDAY_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def age_years(birthday: Column | str, as_of: Column | str) -> Column:
