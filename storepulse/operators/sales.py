@@ -195,3 +195,19 @@ def unmatched_details(order_deliveries: DataFrame, line_deliveries: DataFrame,
            .withColumn("reason", reason))
     gap_s = F.when(F.col("reason") == "too_far", F.floor(F.col("gap") / 1000).cast("long"))
     return out.select("order_detail_id", "order_id", "reason", gap_s.alias("gap_seconds"))
+
+
+def sale_details_on(order_deliveries: DataFrame, line_deliveries: DataFrame, users: DataFrame,
+                    day: str, tolerance_s: int | None = DEFAULT_TOLERANCE_S) -> DataFrame:
+    """The sale rows of one date, reading only the orders that can land on it.
+
+    Orders with any delivery created on ``day`` are found with a prefix test
+    the Parquet scan can use; only they and their lines enter the joins. The
+    rows are the same as filtering the whole table on ``dt``.
+    """
+    ids = (order_deliveries.where(F.col("create_time").startswith(f"{day} "))
+           .select("id").distinct())
+    orders = order_deliveries.join(ids, "id", "left_semi")
+    lines = line_deliveries.join(ids.withColumnRenamed("id", "order_id"), "order_id", "left_semi")
+    return (sale_details(orders, lines, users, tolerance_s)
+            .where(F.col("dt") == F.lit(day).cast("date")))
