@@ -81,11 +81,12 @@ def flatten_changes(routed: DataFrame) -> DataFrame:
 
     Images are exploded and regrouped by (seq, row_no); an entry touching
     many rows spreads over many tasks instead of being rebuilt in one row.
+    Columns are kept in name order, so the JSON text is reproducible.
     """
     images = routed.select("seq", "topic", "operation", F.explode("row_images").alias("img"))
     return (images.groupBy("seq", F.col("img.row_no").alias("row_no"))
             .agg(F.first("topic").alias("topic"), F.first("operation").alias("operation"),
-                 F.map_from_entries(F.collect_list(F.struct(F.col("img.name"), F.col("img.value"))))
+                 F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col("img.name"), F.col("img.value")))))
                  .alias("columns")))
 
 

@@ -35,7 +35,7 @@ WITH e AS (SELECT * FROM db_changes
              AND table_name IN ('order_info', 'order_detail', 'user_info')),
 i AS (SELECT seq, table_name, unnest(row_images) AS img FROM e)
 SELECT seq, img.row_no AS row_no, table_name AS topic,
-       to_json(map_from_entries(list({'k': img.name, 'v': img.value}))) AS value
+       to_json(map_from_entries(list({'k': img.name, 'v': img.value} ORDER BY img.name, img.value))) AS value
 FROM i GROUP BY seq, img.row_no, table_name
 """
 
@@ -46,7 +46,7 @@ WITH e AS (SELECT * FROM db_changes
                OR (table_name = 'user_info' AND operation IN ('INSERT', 'UPDATE')))),
 i AS (SELECT seq, table_name, operation, unnest(row_images) AS img FROM e)
 SELECT seq, img.row_no AS row_no, table_name AS topic, operation,
-       to_json(map_from_entries(list({'k': img.name, 'v': img.value}))) AS value
+       to_json(map_from_entries(list({'k': img.name, 'v': img.value} ORDER BY img.name, img.value))) AS value
 FROM i GROUP BY seq, img.row_no, table_name, operation
 """
 
