@@ -20,6 +20,7 @@ CASES = [
     ("pair_orders", s.pair_orders, s.PAIR_ORDERS_SQL),
     ("order_line_join_within", s.order_line_join_within, s.ORDER_LINE_JOIN_WITHIN_SQL),
     ("unmatched_details", s.unmatched_details, s.UNMATCHED_DETAILS_SQL),
+    ("line_rejects", s.line_rejects, s.LINE_REJECTS_SQL),
 ]
 
 
