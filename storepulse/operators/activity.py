@@ -188,15 +188,17 @@ def stage_counts(log: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> Data
                     F.coalesce("new", F.lit(0)).cast("long").alias("new")))
 
 
-def dau_approx(starts: DataFrame, relative_sd: float = 0.005) -> DataFrame:
-    """Approximate distinct devices per date with a HyperLogLog++ sketch.
+def dau_approx(starts: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct devices per date with a HyperLogLog sketch.
 
-    Memory per date is fixed by ``relative_sd`` (about 48 KB at 0.5%), not by
-    the number of devices; the sketch is merged across tasks, so the estimate
-    does not depend on row order or partitioning.
+    Each date keeps one sketch of ``2 ** lg_config_k`` registers (16 KB at
+    14, relative error about 0.8%), whatever the number of devices; task
+    sketches are merged, so the estimate does not depend on row order or
+    partitioning. Small dates are counted exactly by the sketch's list mode.
     """
     return (starts.groupBy("log_date")
-            .agg(F.approx_count_distinct("mid", relative_sd).cast("double").alias("dau_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("mid", lg_config_k)).cast("double")
+                 .alias("dau_estimate")))
 
 
 def active_pairs(starts: DataFrame) -> DataFrame:

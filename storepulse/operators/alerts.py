@@ -6,9 +6,9 @@ in 30 windows. Rather than copying every event into 30 windows, events are
 first reduced to 10-second panes per (device, user) with two counters, and
 only those pane rows are spread over the windows that contain them.
 
-The plan keeps one hash layout for as long as it can: deduplication and the
-pane counters share the (device, user, pane) partitioning, so the copies of
-an event are removed without a shuffle of their own.
+The plan keeps one hash layout for as long as it can: removing copies of an
+event and the pane counters share the (device, user, pane) partitioning, so
+copies are removed without a shuffle of their own.
 """
 
 from __future__ import annotations
@@ -26,17 +26,16 @@ CLICK = "clickItem"
 
 
 def alert_events(log: DataFrame, time: Column | None = None) -> DataFrame:
-    """Events with a device and a time, one per ``seq``, with their pane.
+    """Events with a device and a time, with their 10-second pane.
 
     ``time`` defaults to ``ts``; pass ``arrival_millis("arrival_ts")`` to run
-    the rule on arrival time.
+    the rule on arrival time. Copies of an event (same ``seq``) are still
+    present; each step below counts them once.
     """
     t = F.col("ts") if time is None else time
-    ev = (log.select("seq", "mid", "uid", "evid", "itemid", t.alias("t"))
-          .where(F.col("mid").isNotNull() & F.col("t").isNotNull())
-          .withColumn("pane", F.floor(F.col("t") / PANE_MS).cast("long")))
-    return (ev.repartition("mid", "uid", "pane")
-            .dropDuplicates(["mid", "uid", "pane", "seq"]))
+    return (log.select("seq", "mid", "uid", "evid", "itemid", t.alias("t"))
+            .where(F.col("mid").isNotNull() & F.col("t").isNotNull())
+            .withColumn("pane", F.floor(F.col("t") / PANE_MS).cast("long")))
 
 
 def _panes_per_window() -> int:
@@ -46,12 +45,18 @@ def _panes_per_window() -> int:
 def coupon_only_users(events: DataFrame, coupon: str = COUPON, click: str = CLICK) -> DataFrame:
     """(window_start, mid, uid, coupons) for users with a coupon and no click.
 
-    A null uid is one user. Action names are compared exactly.
+    A null uid is one user. Action names are compared exactly. Events are
+    laid out once by (device, user, pane); removing copies (per ``seq``) and
+    counting per pane then need no further shuffle, and both are hash
+    aggregations over fixed-width values.
     """
     n = _panes_per_window()
-    panes = (events.groupBy("mid", "uid", "pane")
-             .agg(F.count_if(F.col("evid") == coupon).alias("coupons"),
-                  F.count_if(F.col("evid") == click).alias("clicks"))
+    per_event = (events.repartition("mid", "uid", "pane")
+                 .groupBy("mid", "uid", "pane", "seq")
+                 .agg(F.max((F.col("evid") == coupon).cast("int")).alias("c"),
+                      F.max((F.col("evid") == click).cast("int")).alias("k")))
+    panes = (per_event.groupBy("mid", "uid", "pane")
+             .agg(F.sum("c").alias("coupons"), F.sum("k").alias("clicks"))
              .where((F.col("coupons") > 0) | (F.col("clicks") > 0)))
     spread = panes.select("mid", "uid", "coupons", "clicks",
                           F.explode(F.sequence(F.col("pane") - (n - 1), F.col("pane"))).alias("w"))
@@ -90,17 +95,18 @@ def alert_evidence(events: DataFrame, only: DataFrame, chosen: DataFrame,
         "mid", F.col("uid").alias("q_uid"), "window_start",
         F.explode(F.sequence(first_pane, first_pane + (n - 1))).alias("pane"))
     ev = events.select(F.col("mid").alias("e_mid"), F.col("uid").alias("uid"),
-                       F.col("pane").alias("e_pane"), "t", "evid", "itemid")
+                       F.col("pane").alias("e_pane"), "t", "evid", "itemid", "seq")
     cond = ((F.col("mid") == F.col("e_mid")) & F.col("q_uid").eqNullSafe(F.col("uid"))
             & (F.col("pane") == F.col("e_pane")))
     hits = user_panes.join(ev, cond, "inner").select(
-        "mid", "window_start", "uid", "t", "evid", "itemid")
+        "mid", "window_start", "uid", "t", "evid", "itemid", "seq")
+    # Copies of an event are equal structs, so array_distinct keeps one.
     order = F.struct(F.col("t").alias("t"), F.col("uid").isNotNull().alias("has_uid"),
-                     F.col("uid").alias("uid"), F.col("evid").alias("evid"))
+                     F.col("uid").alias("uid"), F.col("evid").alias("evid"), F.col("seq").alias("seq"))
     grouped = hits.groupBy("mid", "window_start").agg(
         F.array_sort(F.collect_set("uid")).alias("uids"),
         F.array_sort(F.collect_set(F.when(F.col("evid") == coupon, F.col("itemid")))).alias("item_ids"),
-        F.array_sort(F.collect_list(order)).alias("_events"))
+        F.array_sort(F.array_distinct(F.collect_list(order))).alias("_events"))
     end = F.col("window_start") + WINDOW_MS
     minute_start = F.floor(end / MINUTE_MS) * MINUTE_MS
     return grouped.select(

@@ -68,6 +68,19 @@ def order_table(orders: DataFrame) -> DataFrame:
     return latest_per_key(valid, ["id"], fields).select(*ORDER_TABLE_COLUMNS)
 
 
+def order_amounts(orders: DataFrame) -> DataFrame:
+    """(id, total_amount, create_date, create_hour) of each valid order's latest delivery.
+
+    The narrow form the value reports need: only four columns are read, and
+    ``max_by`` over fixed-width values runs as a hash aggregation with a
+    partial step before the shuffle. ``seq`` is unique per delivery, so the
+    pick is deterministic.
+    """
+    valid = valid_order_deliveries(orders)
+    return valid.groupBy("id").agg(
+        *[F.max_by(c, "seq").alias(c) for c in ("total_amount", "create_date", "create_hour")])
+
+
 def created_on(orders: DataFrame, day: str) -> DataFrame:
     """Orders whose creation time text starts with the day; the scan can skip on it."""
     return orders.where(F.col("create_time").startswith(f"{day} "))

@@ -12,7 +12,7 @@ from storepulse.sources.tables import order_info, startup_log
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return act.startups(startup_log(spark, data_dir)), rev.order_table(order_info(spark, data_dir))
+    return act.startups(startup_log(spark, data_dir)), rev.order_amounts(order_info(spark, data_dir))
 
 
 def realtime_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:

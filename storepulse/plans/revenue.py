@@ -52,7 +52,7 @@ FROM c WHERE NOT (time_ok AND amount_ok)
 
 
 def gmv_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return rev.gmv_total(rev.order_table(order_info(spark, data_dir)), day)
+    return rev.gmv_total(rev.order_amounts(order_info(spark, data_dir)), day)
 
 
 GMV_TOTAL_SQL = r"""
@@ -69,7 +69,7 @@ FROM v WHERE rn = 1 AND CAST(substr(create_time, 1, 10) AS DATE) = DATE '2024-03
 
 
 def gmv_hourly(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return rev.gmv_hourly(rev.order_table(order_info(spark, data_dir)), day)
+    return rev.gmv_hourly(rev.order_amounts(order_info(spark, data_dir)), day)
 
 
 GMV_HOURLY_SQL = r"""

@@ -127,19 +127,21 @@ def daily_active_job(startup_stream: DataFrame, table: KeyedTable, rejects: Batc
             bad = batch.where(F.col("mid").isNull() | F.col("ts").isNull())
             rejects.append(bad.withColumn("reason", F.when(F.col("mid").isNull(), "no_device")
                                           .otherwise("no_time")), batch_id)
-            starts = act.startups(batch).dropDuplicates(["seq"])
+            # Copies of a startup share every field, so picking the minimum
+            # needs no separate pass to remove them.
+            starts = act.startups(batch)
             pick = act.first_arrivals if mode == "arrival" else _first_with_seq
             firsts = pick(starts).select(*fields).persist()
             in_batch = firsts.count()
             dates = _distinct_values(firsts, "log_date")
             current = table.read() if dates else None
             if current is not None:
+                # Cut the lineage to the table before writing into it.
                 changed = _better(firsts, current.where(F.col("log_date").isin(*dates)), mode)
+                changed = changed.checkpoint(eager=True)
+                new = changed.count()
             else:
-                changed = firsts
-            # Cut the lineage to the table before writing into it.
-            changed = changed.checkpoint(eager=True)
-            new = changed.count()
+                changed, new = firsts, in_batch
             table.upsert(changed, batch_id)
             metrics.append(spark.createDataFrame([(int(batch_id), read, in_batch, new)],
                                                  "batch long, read long, in_batch long, new long"),
@@ -276,8 +278,14 @@ def sale_detail_job(order_stream: DataFrame, line_stream: DataFrame, users: Call
 # --- coupon alerts ------------------------------------------------------------
 
 
+# Six minutes of 10-second panes: the reach of one event on the alert keys.
+BUCKET_PANES = 36
+
+
 def alert_table(spark, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["alert_id"], partition_by="alert_date")
+    # The alert id names its minute, so the date is part of the key; keeping it
+    # among the keys lets a date filter on the merged table prune folders.
+    return KeyedTable(spark, path, ["alert_date", "alert_id"], partition_by="alert_date")
 
 
 def coupon_alert_job(event_stream: DataFrame, history: BatchLog, alerts: KeyedTable,
@@ -291,9 +299,6 @@ def coupon_alert_job(event_stream: DataFrame, history: BatchLog, alerts: KeyedTa
     minutes. Keys that stop firing (a late click) are written as retracted,
     so the table always equals a batch run over everything seen so far.
     """
-    spark = event_stream.sparkSession
-    n = al.WINDOW_MS // al.PANE_MS
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -305,23 +310,28 @@ def coupon_alert_job(event_stream: DataFrame, history: BatchLog, alerts: KeyedTa
                     .withColumn("log_date", local_date("ts")))
             history.append(good, batch_id)
 
-            pane = F.floor(F.col("ts") / al.PANE_MS).cast("long")
-            first_minute = F.floor(((pane - (n - 1)) * al.PANE_MS + al.WINDOW_MS) / al.MINUTE_MS).cast("long")
+            pane = F.col("pane")
+            panes = good.select("mid", F.floor(F.col("ts") / al.PANE_MS).cast("long").alias("pane")).distinct()
+            first_minute = F.floor((pane + 1) * al.PANE_MS / al.MINUTE_MS).cast("long")
             last_minute = F.floor((pane * al.PANE_MS + al.WINDOW_MS) / al.MINUTE_MS).cast("long")
-            keys = (good.select("mid", F.explode(F.sequence(first_minute, last_minute)).alias("minute"))
+            keys = (panes.select("mid", F.explode(F.sequence(first_minute, last_minute)).alias("minute"))
                     .distinct().persist())
-            # Events that decide the alert of (mid, minute) lie in the five
-            # minutes before that minute and the minute itself.
-            needed = keys.select(
-                "mid", "minute",
-                F.explode(F.sequence(F.col("minute") * (al.MINUTE_MS // al.PANE_MS) - n,
-                                     (F.col("minute") + 1) * (al.MINUTE_MS // al.PANE_MS) - 1)).alias("pane"))
-            needed = needed.select("mid", "pane").distinct().withColumn(
-                "log_date", local_date(F.col("pane") * al.PANE_MS))
-            dates = _distinct_values(needed, "log_date")
+            # The alert of (mid, minute) depends on that device's events from
+            # five minutes before the minute to its end: never more than 36
+            # panes from an event of this batch. Those events are fetched by
+            # 6-minute buckets of the same device.
+            span = BUCKET_PANES
+            buckets = (panes.select("mid", F.explode(F.sequence(F.floor((pane - span) / span),
+                                                                  F.floor((pane + span) / span))
+                                                      .cast("array<long>")).alias("bucket"))
+                       .distinct().persist())
+            bucket_ms = F.col("bucket") * (span * al.PANE_MS)
+            dates = sorted(set(_distinct_values(buckets.select(local_date(bucket_ms).alias("d")), "d"))
+                           | set(_distinct_values(buckets.select(
+                               local_date(bucket_ms + (span * al.PANE_MS - 1)).alias("d")), "d")))
             stored = history.read().where(F.col("log_date").isin(*dates))
-            nearby = (stored.withColumn("pane", F.floor(F.col("ts") / al.PANE_MS).cast("long"))
-                      .join(needed, ["log_date", "mid", "pane"], "left_semi")
+            nearby = (stored.withColumn("bucket", F.floor(F.col("ts") / (span * al.PANE_MS)).cast("long"))
+                      .join(buckets, ["mid", "bucket"], "left_semi")
                       .select("seq", "mid", "uid", "evid", "itemid", "ts"))
             fresh = al.coupon_alerts(nearby, min_users).withColumn(
                 "minute", F.floor(F.col("ts") / al.MINUTE_MS).cast("long"))
@@ -343,6 +353,7 @@ def coupon_alert_job(event_stream: DataFrame, history: BatchLog, alerts: KeyedTa
             changes = fired.drop("minute").unionByName(retracted).checkpoint(eager=True)
             alerts.upsert(changes, batch_id)
             keys.unpersist()
+            buckets.unpersist()
         finally:
             batch.unpersist()
 
