@@ -32,6 +32,7 @@ from storepulse.operators import alerts as al
 from storepulse.operators import ingest as ing
 from storepulse.operators import revenue as rev
 from storepulse.operators import sales as sal
+from storepulse.session import checkpoint_root
 from storepulse.sources.sinks import BatchLog, KeyedTable
 
 LIVE_TRIGGER = {"processingTime": "10 seconds"}
@@ -39,6 +40,8 @@ LIVE_TRIGGER = {"processingTime": "10 seconds"}
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
            name: str, trigger: dict | None) -> StreamingQuery:
+    # Handlers cut lineage with checkpoint(); make sure the shared folder is set.
+    checkpoint_root(stream.sparkSession)
     writer = (stream.writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint).queryName(name))
     return writer.trigger(**(trigger or LIVE_TRIGGER)).start()
