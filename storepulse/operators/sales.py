@@ -84,6 +84,9 @@ def pair_sales(order_deliveries: DataFrame, line_deliveries: DataFrame,
     joined = ln.join(o, cond, "inner")
     fields = ["order_id", "order_status", "create_time", "user_id", "sku_id",
               "sku_price", "sku_name", "dt"]
+    if tolerance_s is None:
+        # Both sides are already one row per key, so each line joins once.
+        return joined.select("order_detail_id", *fields)
     return latest_per_key(joined, ["order_detail_id"], fields,
                           order=[F.col("o_seq"), F.col("l_seq")])
 

@@ -142,31 +142,54 @@ def page_hits(docs: DataFrame, keyword: str, page: int, size: int) -> DataFrame:
     Each task keeps only its best ``page * size`` rows before they meet, so
     the work grows with the page, not with the number of hits.
     """
+    return _page(_scored_hits(docs, keyword), page, size)
+
+
+def _scored_hits(docs: DataFrame, keyword: str) -> DataFrame:
+    # A score above 0 means some keyword token occurs: the same rows as keyword_hits.
+    return (bm25_scores(docs, keyword).where(F.col("score") > 0)
+            .withColumn("score", F.round("score", SCORE_DECIMALS)))
+
+
+def _page(hits: DataFrame, page: int, size: int) -> DataFrame:
     if page < 1 or size < 1:
         raise ValueError("page and size must be at least 1")
     skip = (page - 1) * size
-    hits = (bm25_scores(docs, keyword).where(F.col("score") > 0)
-            .withColumn("score", F.round("score", SCORE_DECIMALS)))
     top = hits.orderBy(*_hit_order()).offset(skip).limit(size)
     rank = F.row_number().over(Window.orderBy(*_hit_order())) + F.lit(skip)
     return top.select(rank.cast("long").alias("rank"), "order_detail_id", "sku_name", "score")
 
 
+def buyer_counts(hits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Hits counted per (``by``..., user_age, user_gender): a small table.
+
+    Totals, age shares and gender shares are all sums over this one table,
+    so the hits are computed and shuffled once for all of them.
+    """
+    return hits.groupBy(*by, "user_age", "user_gender").agg(F.count("*").alias("hits"))
+
+
 def sale_search(docs: DataFrame, keyword: str, page: int = 1, size: int = 10) -> DataFrame:
     """The search endpoint's answer as rows: total, both share sets, one page.
 
     ``section`` is ``total``, ``age``, ``gender`` or ``hit``; each section
     fills the columns that apply to it.
     """
-    hits = keyword_hits(docs, keyword)
-    total = match_total(hits).select(
+    if page < 1 or size < 1:
+        raise ValueError("page and size must be at least 1")
+    counts = buyer_counts(keyword_hits(docs, keyword))
+    total = counts.agg(F.coalesce(F.sum("hits"), F.lit(0)).alias("total")).select(
         F.lit("total").alias("section"), F.lit(1).alias("position"), F.lit("total").alias("name"),
         F.col("total").cast("double").alias("value"))
-    ages = age_shares(age_facet(hits)).select(
+    by_age = (counts.where(F.col("user_age").isNotNull())
+              .groupBy("user_age").agg(F.sum("hits").alias("hits")))
+    by_gender = (counts.where(F.col("user_gender").isNotNull())
+                 .groupBy("user_gender").agg(F.sum("hits").alias("hits")))
+    ages = age_shares(_ranked(by_age, "user_age", 150)).select(
         F.lit("age").alias("section"), "position", F.col("band").alias("name"), "value")
-    genders = gender_shares(gender_facet(hits)).select(
+    genders = gender_shares(_ranked(by_gender, "user_gender", 10)).select(
         F.lit("gender").alias("section"), "position", F.col("gender").alias("name"), "value")
-    page_rows = page_hits(docs, keyword, page, size).select(
+    page_rows = _page(_scored_hits(docs, keyword), page, size).select(
         F.lit("hit").alias("section"), F.col("rank").cast("int").alias("position"),
         F.col("sku_name").alias("name"), F.col("score").alias("value"), "order_detail_id")
     stats = total.unionByName(ages).unionByName(genders).withColumn(
@@ -197,17 +220,18 @@ def search_facets_by_keyword(docs: DataFrame, keywords: Sequence[str]) -> DataFr
     hits = (matched.join(F.broadcast(kw_tokens), "token", "inner")
             .select("keyword", "order_detail_id", "user_age", "user_gender").distinct())
 
-    totals = hits.groupBy("keyword").agg(F.count("*").alias("total"))
-    by_age = (hits.where(F.col("user_age").isNotNull())
-              .groupBy("keyword", "user_age").agg(F.count("*").alias("hits")))
+    counts = buyer_counts(hits, ["keyword"])
+    totals = counts.groupBy("keyword").agg(F.sum("hits").alias("total"))
+    by_age = (counts.where(F.col("user_age").isNotNull())
+              .groupBy("keyword", "user_age").agg(F.sum("hits").alias("hits")))
     age_rank = F.row_number().over(Window.partitionBy("keyword").orderBy(F.desc("hits"), F.asc("user_age")))
     ages = (by_age.withColumn("r", age_rank).where(F.col("r") <= 150)
             .groupBy("keyword").agg(
                 F.sum("hits").alias("an"),
                 F.sum(F.when(F.col("user_age") < 20, F.col("hits")).otherwise(0)).alias("au"),
                 F.sum(F.when(F.col("user_age").between(20, 29), F.col("hits")).otherwise(0)).alias("am")))
-    by_gender = (hits.where(F.col("user_gender").isNotNull())
-                 .groupBy("keyword", "user_gender").agg(F.count("*").alias("hits")))
+    by_gender = (counts.where(F.col("user_gender").isNotNull())
+                 .groupBy("keyword", "user_gender").agg(F.sum("hits").alias("hits")))
     gender_rank = F.row_number().over(
         Window.partitionBy("keyword").orderBy(F.desc("hits"), F.asc("user_gender")))
     genders = (by_gender.withColumn("r", gender_rank).where(F.col("r") <= 10)

@@ -10,6 +10,7 @@ from storepulse.operators import sales as sal
 from storepulse.operators import search as se
 from storepulse.plans.common import DEFAULT_DAY, DEFAULT_KEYWORD, DEFAULT_KEYWORDS
 from storepulse.plans.sales import SALE_BACKFILL_SQL, SALE_TABLE_SQL
+from storepulse.session import checkpoint_root
 from storepulse.sources.tables import order_detail, order_info, user_info
 
 
@@ -63,7 +64,14 @@ def page_hits(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
 
 def sale_search(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
                 keyword: str = DEFAULT_KEYWORD, page: int = 1, size: int = 10) -> DataFrame:
-    return se.sale_search(sales_of_day(spark, data_dir, day), keyword, page, size)
+    """The search endpoint over one date's sale rows.
+
+    The date's rows are built once and written to the checkpoint folder,
+    since the hit count, the shares and the ranked page all read them.
+    """
+    checkpoint_root(spark)
+    docs = sales_of_day(spark, data_dir, day).checkpoint(eager=True)
+    return se.sale_search(docs, keyword, page, size)
 
 
 def search_facets_by_keyword(spark: SparkSession, data_dir: str,
