@@ -114,7 +114,7 @@ def coupon_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coupon alert table as the streaming job leaves it."""
     root = run_folder(spark, "coupon_alerts")
     alerts = jobs.alert_table(spark, f"{root}/alerts")
-    history = BatchLog(spark, f"{root}/events", partition_by=["log_date"])
+    history = BatchLog(spark, f"{root}/events", partition_by=["log_date", "log_hour"])
     _finish(jobs.coupon_alert_job(_feed(spark, data_dir, "event_log"), history, alerts,
                                   BatchLog(spark, f"{root}/rejects"), f"{root}/checkpoint",
                                   trigger=AVAILABLE_NOW))

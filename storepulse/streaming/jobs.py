@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storepulse.functions.clock import local_date, local_minute_label
+from storepulse.functions.clock import HOUR_MS, LOCAL_OFFSET_HOURS, local_date, local_hour, local_minute_label
 from storepulse.functions.money import amount_valid, to_amount
 from storepulse.functions.text import mask_phone
 from storepulse.operators import activity as act
@@ -137,10 +137,14 @@ def daily_active_job(startup_stream: DataFrame, table: KeyedTable, rejects: Batc
             firsts = pick(starts).select(*fields).persist()
             in_batch = firsts.count()
             dates = _distinct_values(firsts, "log_date")
-            current = table.read() if dates else None
+            current = table.raw() if dates else None
             if current is not None:
+                # Only the stored rows of this batch's keys are merged; the
+                # date filter prunes folders before the key semi-join.
+                stored = table.raw().where(F.col("log_date").isin(*dates)).join(
+                    firsts.select("log_date", "mid"), ["log_date", "mid"], "left_semi")
                 # Cut the lineage to the table before writing into it.
-                changed = _better(firsts, current.where(F.col("log_date").isin(*dates)), mode)
+                changed = _better(firsts, table.merge(stored), mode)
                 changed = changed.checkpoint(eager=True)
                 new = changed.count()
             else:
@@ -297,9 +301,9 @@ def coupon_alert_job(event_stream: DataFrame, history: BatchLog, alerts: KeyedTa
     """Raise coupon alerts; exact for events of any delay.
 
     Each batch appends its events to the event history (partitioned by local
-    date), then recomputes only the (device, minute) alert keys its events
-    can change, from the history of those devices in the surrounding six
-    minutes. Keys that stop firing (a late click) are written as retracted,
+    date and hour), then recomputes only the (device, minute) alert keys its
+    events can change, from the history of those devices in the surrounding
+    six minutes, reading only the hours that hold them. Keys that stop firing (a late click) are written as retracted,
     so the table always equals a batch run over everything seen so far.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -310,7 +314,8 @@ def coupon_alert_job(event_stream: DataFrame, history: BatchLog, alerts: KeyedTa
                                           .otherwise("no_time")), batch_id)
             good = (batch.where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
                     .select("seq", "mid", "uid", "evid", "itemid", "ts")
-                    .withColumn("log_date", local_date("ts")))
+                    .withColumn("log_date", local_date("ts"))
+                    .withColumn("log_hour", local_hour("ts")))
             history.append(good, batch_id)
 
             pane = F.col("pane")
@@ -329,10 +334,17 @@ def coupon_alert_job(event_stream: DataFrame, history: BatchLog, alerts: KeyedTa
                                                       .cast("array<long>")).alias("bucket"))
                        .distinct().persist())
             bucket_ms = F.col("bucket") * (span * al.PANE_MS)
-            dates = sorted(set(_distinct_values(buckets.select(local_date(bucket_ms).alias("d")), "d"))
-                           | set(_distinct_values(buckets.select(
-                               local_date(bucket_ms + (span * al.PANE_MS - 1)).alias("d")), "d")))
-            stored = history.read().where(F.col("log_date").isin(*dates))
+            # The (date, hour) folders of history that hold those buckets; a
+            # batch of fresh events reads the last hour or two, a late event
+            # adds only its own hours.
+            edges = buckets.select(bucket_ms.alias("t")).unionByName(
+                buckets.select((bucket_ms + (span * al.PANE_MS - 1)).alias("t")))
+            hour_no = F.floor(F.col("t") / HOUR_MS).cast("long") + LOCAL_OFFSET_HOURS
+            hours = [r[0] for r in edges.select(hour_no).distinct().collect()]
+            dates = sorted({r[0] for r in edges.select(local_date("t")).distinct().collect()})
+            folder_hour = (F.datediff(F.col("log_date"), F.lit("1970-01-01").cast("date")).cast("long") * 24
+                           + F.col("log_hour"))
+            stored = history.read().where(folder_hour.isin(*hours))
             nearby = (stored.withColumn("bucket", F.floor(F.col("ts") / (span * al.PANE_MS)).cast("long"))
                       .join(buckets, ["mid", "bucket"], "left_semi")
                       .select("seq", "mid", "uid", "evid", "itemid", "ts"))

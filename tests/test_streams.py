@@ -136,7 +136,7 @@ def test_dau_counts_across_batches_and_restart(spark, sf001, tmp_path):
 def test_coupon_alerts_across_batches_with_late_events(spark, sf001, tmp_path):
     paths, feed = _feed_folder(tmp_path, spark, sf001, "event_log", parts=3)
     alerts = jobs.alert_table(spark, str(tmp_path / "alerts"))
-    history = BatchLog(spark, str(tmp_path / "events"), partition_by=["log_date"])
+    history = BatchLog(spark, str(tmp_path / "events"), partition_by=["log_date", "log_hour"])
     rejects = BatchLog(spark, str(tmp_path / "rej"))
     for i, p in enumerate(paths):
         _land(p, feed, i)
