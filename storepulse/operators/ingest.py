@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storepulse.functions.clock import local_date
 from storepulse.operators.revenue import latest_per_key
@@ -62,6 +63,25 @@ def stamp_and_route(raw: DataFrame) -> DataFrame:
                        local_date(ts).alias("log_date"), F.to_json(stamped).alias("value"))
 
 
+def decode_records(values: DataFrame, schema: T.StructType, value: str = "value") -> DataFrame:
+    """Typed rows from JSON record text, plus ``reason`` for records that fail.
+
+    Every field is decoded as text first: a quoted ``"349.0"`` and a bare
+    ``37`` both survive, where decoding straight to a number would turn the
+    quoted form into null. Fields are then typed with ``try_cast``; fields the
+    schema does not name are ignored. Columns of ``values`` other than the
+    text column are kept.
+    """
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    parsed = F.from_json(F.col(value), as_text)
+    is_object = F.expr(f"try_variant_get(try_parse_json({value}), '$', 'map<string,variant>')").isNotNull()
+    keep = [c for c in values.columns if c != value and c not in schema.fieldNames()]
+    return values.select(
+        *keep,
+        *[parsed[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields],
+        F.when(~F.coalesce(is_object, F.lit(False)), "not_object").alias("reason"))
+
+
 def route_changes(changes: DataFrame, user_updates: bool = False, database: str = SHOP_DB) -> DataFrame:
     """Row-data entries of the shop database that insert into a routed table.
 

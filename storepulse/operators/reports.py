@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.clock import local_day_bounds, local_hour
+from storepulse.functions.json import hour_map
 from storepulse.functions.money import TOTAL_TYPE
 from storepulse.operators import activity as act
 from storepulse.operators import revenue as rev
@@ -76,3 +77,8 @@ def hourly_all_dates(starts: DataFrame, order_rows: DataFrame) -> DataFrame:
     out = dau.join(gmv, ["log_date", "hour"], "full_outer")
     return out.select("log_date", "hour", F.coalesce("dau", F.lit(0)).cast("long").alias("dau"),
                       F.col("order_amount").cast(TOTAL_TYPE).alias("order_amount"))
+
+
+def hourly_maps(hourly: DataFrame) -> DataFrame:
+    """The report's map form: per (metric, day) an object of hour to value."""
+    return hourly.groupBy("metric", "day").agg(hour_map("hour", "value").alias("hours"))

@@ -8,6 +8,7 @@ columns a job uses, so the scan reads no other column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse import schemas
 
@@ -55,3 +56,15 @@ def raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def db_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "db_changes")
+
+
+def scan_day(spark: SparkSession, path: str, date_column: str, day: str,
+             earlier: bool = False) -> DataFrame:
+    """One date of a date-partitioned stored table, or every earlier date.
+
+    The test is on the partition column, so only the matching folders are
+    listed and read.
+    """
+    table = spark.read.parquet(path)
+    d = F.lit(day).cast("date")
+    return table.where(F.col(date_column) < d if earlier else F.col(date_column) == d)
