@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storepulse.functions.clock import HOUR_MS, LOCAL_OFFSET_HOURS, local_date, local_hour, local_minute_label
+from storepulse.functions.clock import HOUR_MS, local_date, local_minute_label
 from storepulse.functions.money import amount_valid, to_amount
 from storepulse.functions.text import mask_phone
 from storepulse.operators import activity as act
@@ -285,6 +285,26 @@ def sale_detail_job(order_stream: DataFrame, line_stream: DataFrame, users: Call
 # --- coupon alerts ------------------------------------------------------------
 
 
+def _hour_ranges(hours: list[int]) -> list[tuple[int, int]]:
+    """Sorted hour numbers (epoch hours) merged into [start, end) millisecond ranges."""
+    ranges: list[tuple[int, int]] = []
+    for h in hours:
+        if ranges and ranges[-1][1] == h * HOUR_MS:
+            ranges[-1] = (ranges[-1][0], (h + 1) * HOUR_MS)
+        else:
+            ranges.append((h * HOUR_MS, (h + 1) * HOUR_MS))
+    return ranges
+
+
+def _any_range(c, ranges: list[tuple[int, int]]):
+    """``c`` within any of the ranges, as a balanced OR so deep lists stay shallow."""
+    terms = [(c >= lo) & (c < hi) for lo, hi in ranges] or [F.lit(False)]
+    while len(terms) > 1:
+        terms = [terms[i] | terms[i + 1] if i + 1 < len(terms) else terms[i]
+                 for i in range(0, len(terms), 2)]
+    return terms[0]
+
+
 # Six minutes of 10-second panes: the reach of one event on the alert keys.
 BUCKET_PANES = 36
 
@@ -301,9 +321,10 @@ def coupon_alert_job(event_stream: DataFrame, history: BatchLog, alerts: KeyedTa
     """Raise coupon alerts; exact for events of any delay.
 
     Each batch appends its events to the event history (partitioned by local
-    date and hour), then recomputes only the (device, minute) alert keys its
-    events can change, from the history of those devices in the surrounding
-    six minutes, reading only the hours that hold them. Keys that stop firing (a late click) are written as retracted,
+    date, sorted by time within files), then recomputes only the (device,
+    minute) alert keys its events can change, from the history of those
+    devices in the surrounding six minutes, reading only the hours that hold
+    them. Keys that stop firing (a late click) are written as retracted,
     so the table always equals a batch run over everything seen so far.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -314,9 +335,9 @@ def coupon_alert_job(event_stream: DataFrame, history: BatchLog, alerts: KeyedTa
                                           .otherwise("no_time")), batch_id)
             good = (batch.where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
                     .select("seq", "mid", "uid", "evid", "itemid", "ts")
-                    .withColumn("log_date", local_date("ts"))
-                    .withColumn("log_hour", local_hour("ts")))
-            history.append(good, batch_id)
+                    .withColumn("log_date", local_date("ts")))
+            # Sorted by time inside each file, so a time range skips row groups.
+            history.append(good.sortWithinPartitions("log_date", "ts"), batch_id)
 
             pane = F.col("pane")
             panes = good.select("mid", F.floor(F.col("ts") / al.PANE_MS).cast("long").alias("pane")).distinct()
@@ -334,17 +355,17 @@ def coupon_alert_job(event_stream: DataFrame, history: BatchLog, alerts: KeyedTa
                                                       .cast("array<long>")).alias("bucket"))
                        .distinct().persist())
             bucket_ms = F.col("bucket") * (span * al.PANE_MS)
-            # The (date, hour) folders of history that hold those buckets; a
-            # batch of fresh events reads the last hour or two, a late event
-            # adds only its own hours.
+            # The hours of history that hold those buckets, merged into time
+            # ranges: a batch of fresh events reads the last hour or two, a
+            # late event adds only its own hours. Date folders are pruned and
+            # the ranges skip row groups of the time-sorted files.
             edges = buckets.select(bucket_ms.alias("t")).unionByName(
                 buckets.select((bucket_ms + (span * al.PANE_MS - 1)).alias("t")))
-            hour_no = F.floor(F.col("t") / HOUR_MS).cast("long") + LOCAL_OFFSET_HOURS
-            hours = [r[0] for r in edges.select(hour_no).distinct().collect()]
+            hours = sorted(r[0] for r in edges.select(F.floor(F.col("t") / HOUR_MS).cast("long"))
+                           .distinct().collect())
             dates = sorted({r[0] for r in edges.select(local_date("t")).distinct().collect()})
-            folder_hour = (F.datediff(F.col("log_date"), F.lit("1970-01-01").cast("date")).cast("long") * 24
-                           + F.col("log_hour"))
-            stored = history.read().where(folder_hour.isin(*hours))
+            stored = (history.read().where(F.col("log_date").isin(*dates))
+                      .where(_any_range(F.col("ts"), _hour_ranges(hours))))
             nearby = (stored.withColumn("bucket", F.floor(F.col("ts") / (span * al.PANE_MS)).cast("long"))
                       .join(buckets, ["mid", "bucket"], "left_semi")
                       .select("seq", "mid", "uid", "evid", "itemid", "ts"))
