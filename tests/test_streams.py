@@ -166,3 +166,69 @@ def test_sale_join_across_batches(spark, sf001, tmp_path):
         q.awaitTermination()
         assert q.exception() is None
     assert_same(table.read().select(*sal.SALE_COLUMNS), sf001, qs.SALE_TABLE_SQL)
+
+
+def _rerun_last_batch(checkpoint: str) -> None:
+    """Drop the last commit marker so the next start runs that micro-batch again."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        path = os.path.join(commits, name)
+        if os.path.exists(path):
+            os.remove(path)
+
+
+def _rows(df):
+    return normalize(df.collect())
+
+
+def test_redelivered_batch_leaves_tables_unchanged(spark, sf001, tmp_path):
+    paths, feed = _feed_folder(tmp_path, spark, sf001, "startup_log", parts=2)
+    for i, p in enumerate(paths):
+        _land(p, feed, i)
+    table = jobs.daily_active_table(spark, str(tmp_path / "table"))
+    counts = jobs.dau_count_table(spark, str(tmp_path / "counts"))
+    rejects, metrics = BatchLog(spark, str(tmp_path / "rej")), BatchLog(spark, str(tmp_path / "met"))
+    ck_a, ck_c = str(tmp_path / "ck_a"), str(tmp_path / "ck_c")
+
+    def run():
+        qa_ = jobs.daily_active_job(read_file_feed(spark, feed, schemas.STARTUP, max_files_per_trigger=1),
+                                    table, rejects, metrics, ck_a, trigger=ONCE)
+        qc_ = jobs.dau_count_job(read_file_feed(spark, feed, schemas.STARTUP, max_files_per_trigger=1),
+                                 counts, ck_c, ONCE)
+        for q in (qa_, qc_):
+            q.awaitTermination()
+            assert q.exception() is None
+
+    run()
+    before_table, before_counts = _rows(table.read()), _rows(counts.read())
+    _rerun_last_batch(ck_a)
+    _rerun_last_batch(ck_c)
+    run()
+    assert _rows(table.read()) == before_table
+    assert _rows(counts.read()) == before_counts
+    assert_same(counts.read().select("log_date", "dau"), sf001, qa.DAU_BY_DATE_SQL)
+
+
+def test_redelivered_alert_batch_adds_no_alert(spark, sf001, tmp_path):
+    paths, feed = _feed_folder(tmp_path, spark, sf001, "event_log", parts=2)
+    for i, p in enumerate(paths):
+        _land(p, feed, i)
+    alerts = jobs.alert_table(spark, str(tmp_path / "alerts"))
+    history = BatchLog(spark, str(tmp_path / "events"), partition_by=["log_date"])
+    rejects = BatchLog(spark, str(tmp_path / "rej"))
+    ck = str(tmp_path / "ck")
+
+    def run():
+        q = jobs.coupon_alert_job(read_file_feed(spark, feed, schemas.EVENT, max_files_per_trigger=1),
+                                  history, alerts, rejects, ck, trigger=ONCE)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    run()
+    before = _rows(alerts.read().where("fired"))
+    _rerun_last_batch(ck)
+    run()
+    assert _rows(alerts.read().where("fired")) == before
+    assert_same(alerts.read().where("fired").select("alert_id", "mid", "uids", "item_ids", "events", "ts",
+                                                    "alert_date"), sf001, qal.COUPON_ALERTS_SQL)
