@@ -28,6 +28,22 @@ from storepulse.streaming import jobs
 ONCE = {"availableNow": True}
 
 
+STREAM_CASES = [
+    ("daily_active_job", st.daily_active_job, qa.DAILY_ACTIVE_SQL),
+    ("daily_active_arrival_order", st.daily_active_arrival_order, qa.DAILY_ACTIVE_ARRIVAL_SQL),
+    ("dau_stream_counts", st.dau_stream_counts, qa.DAU_BY_DATE_SQL),
+    ("order_store_job", st.order_store_job, qr.ORDER_TABLE_SQL),
+    ("user_dimension_job", st.user_dimension_job, qs.USER_DIMENSION_SQL),
+    ("coupon_alert_job", st.coupon_alert_job, qal.COUPON_ALERTS_SQL),
+    ("sale_detail_job", st.sale_detail_job, qs.SALE_TABLE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_stream_jobs_on_odd_rows(spark, odd, name, fn, sql):
+    assert_same(fn(spark, odd), odd, sql, allow_empty=True)
+
+
 def test_daily_active_job(spark, sf001):
     assert_same(st.daily_active_job(spark, sf001), sf001, qa.DAILY_ACTIVE_SQL)
 
