@@ -72,6 +72,25 @@ class KeyedTable:
         stored = self.raw()
         return None if stored is None else self.merge(stored)
 
+    def snapshot(self, target: str, dates: Sequence[str] = ()) -> DataFrame | None:
+        """Write the merged rows to ``target`` as a plain date-partitioned table.
+
+        Readers of the snapshot pay no merge. Only the given dates (or all
+        dates) are rewritten, with dynamic partition overwrite, so a nightly
+        snapshot of yesterday leaves older dates alone. Nothing in the batch
+        log is removed.
+        """
+        merged = self.read()
+        if merged is None:
+            return None
+        if dates and self.partition_by:
+            merged = merged.where(F.col(self.partition_by).isin(*[F.lit(d).cast("date") for d in dates]))
+        writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(target)
+        return self.spark.read.parquet(target).select(*merged.columns)
+
 
 class BatchLog:
     """An append-only table of micro-batch outputs (rejects, metrics, feeds).

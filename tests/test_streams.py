@@ -248,3 +248,20 @@ def test_redelivered_alert_batch_adds_no_alert(spark, sf001, tmp_path):
     assert _rows(alerts.read().where("fired")) == before
     assert_same(alerts.read().where("fired").select("alert_id", "mid", "uids", "item_ids", "events", "ts",
                                                     "alert_date"), sf001, qal.COUPON_ALERTS_SQL)
+
+
+def test_keyed_table_retry_and_snapshot(spark, tmp_path):
+    import datetime as dt
+    table = jobs.daily_active_table(spark, str(tmp_path / "t"))
+    schema = ("mid string, uid string, appid string, area string, os string, ch string, type string, "
+              "vs string, ts long, seq long, log_date date, log_hour int")
+    day = dt.date(2024, 3, 10)
+    first = spark.createDataFrame([("m", "2", None, None, None, None, None, None, 50, 1, day, 0)], schema)
+    better = spark.createDataFrame([("m", "1", None, None, None, None, None, None, 40, 2, day, 0)], schema)
+    table.upsert(first, 0)
+    table.upsert(better, 1)
+    table.upsert(better, 1)  # a retried batch replaces its own folder
+    rows = table.read().collect()
+    assert len(rows) == 1 and rows[0]["ts"] == 40 and rows[0]["uid"] == "1"
+    snap = table.snapshot(str(tmp_path / "snap"), dates=["2024-03-10"])
+    assert [r["ts"] for r in snap.collect()] == [40]
