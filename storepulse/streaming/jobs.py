@@ -272,7 +272,9 @@ def sale_detail_job(order_stream: DataFrame, line_stream: DataFrame, users: Call
                   "sku_name", "dt", "o_seq", "l_seq"]
         pairs = rev.latest_per_key(batch, ["order_detail_id"], fields,
                                    order=[F.col("o_seq"), F.col("l_seq")])
-        rows = sal.enrich_users(pairs, sal.user_dimension(users()))
+        # Only the buyers of this batch are resolved, not the whole dimension.
+        buyers = pairs.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+        rows = sal.enrich_users(pairs, sal.user_dimension(users().join(buyers, "id", "left_semi")))
         table.upsert(rows.select(*sal.SALE_COLUMNS, "o_seq", "l_seq"), batch_id)
 
     def handle_rejects(batch: DataFrame, batch_id: int) -> None:
