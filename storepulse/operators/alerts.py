@@ -3,8 +3,8 @@ viewing any item within five minutes.
 
 Windows are five minutes long and start every ten seconds, so each event lies
 in 30 windows. Rather than copying every event into 30 windows, events are
-first reduced to 10-second panes per (device, user) with two counters, and
-only those pane rows are spread over the windows that contain them.
+first reduced to 10-second panes per (device, user) with two counters; only
+coupon panes are then spread, and only over the windows that hold no click.
 
 The plan keeps one hash layout for as long as it can: removing copies of an
 event and the pane counters share the (device, user, pane) partitioning, so
@@ -13,7 +13,7 @@ copies are removed without a shuffle of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.clock import arrival_millis, local_date, local_minute_label
@@ -45,10 +45,19 @@ def _panes_per_window() -> int:
 def coupon_only_users(events: DataFrame, coupon: str = COUPON, click: str = CLICK) -> DataFrame:
     """(window_start, mid, uid, coupons) for users with a coupon and no click.
 
-    A null uid is one user. Action names are compared exactly. Events are
-    laid out once by (device, user, pane); removing copies (per ``seq``) and
-    counting per pane then need no further shuffle, and both are hash
-    aggregations over fixed-width values.
+    A null uid is one user. Action names are compared exactly.
+
+    Events are first reduced to one row per (device, user, 10-second pane)
+    with its coupon and click counts; copies of an event (same ``seq``) are
+    removed in the same hash layout. A window starting at pane ``w`` covers
+    panes ``w`` to ``w + 29``. For a coupon pane ``p`` with the nearest click
+    panes ``a <= p`` and ``b >= p`` of the same user and device, the windows
+    holding ``p`` and no click are exactly ``max(p - 29, a + 1)`` to
+    ``min(p, b - 30)``; nearer clicks are the only ones that matter. So only
+    coupon panes are spread, over that interval alone, and summing a
+    window's coupons reuses the (device, user) layout of the click search.
+    Pane rows per (device, user) are bounded by the time span, not by how
+    many events a busy device sends.
     """
     n = _panes_per_window()
     per_event = (events.repartition("mid", "uid", "pane")
@@ -58,13 +67,20 @@ def coupon_only_users(events: DataFrame, coupon: str = COUPON, click: str = CLIC
     panes = (per_event.groupBy("mid", "uid", "pane")
              .agg(F.sum("c").alias("coupons"), F.sum("k").alias("clicks"))
              .where((F.col("coupons") > 0) | (F.col("clicks") > 0)))
-    spread = panes.select("mid", "uid", "coupons", "clicks",
-                          F.explode(F.sequence(F.col("pane") - (n - 1), F.col("pane"))).alias("w"))
-    per_window = (spread.groupBy("mid", "uid", "w")
-                  .agg(F.sum("coupons").alias("coupons"), F.sum("clicks").alias("clicks")))
-    return (per_window.where((F.col("coupons") > 0) & (F.col("clicks") == 0))
-            .select((F.col("w") * PANE_MS).alias("window_start"), "mid", "uid",
-                    F.col("coupons").cast("long").alias("coupons")))
+    click_pane = F.when(F.col("clicks") > 0, F.col("pane"))
+    by_user = Window.partitionBy("mid", "uid").orderBy("pane")
+    before = F.last(click_pane, ignorenulls=True).over(by_user.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first(click_pane, ignorenulls=True).over(by_user.rowsBetween(0, Window.unboundedFollowing))
+    nearest = panes.select("mid", "uid", "pane", "coupons", before.alias("a"), after.alias("b"))
+    lo = F.greatest(F.col("pane") - (n - 1), F.coalesce(F.col("a") + 1, F.col("pane") - (n - 1)))
+    hi = F.least(F.col("pane"), F.coalesce(F.col("b") - n, F.col("pane")))
+    spread = (nearest.where(F.col("coupons") > 0)
+              .select("mid", "uid", "coupons", lo.alias("lo"), hi.alias("hi"))
+              .where(F.col("lo") <= F.col("hi"))
+              .select("mid", "uid", "coupons", F.explode(F.sequence("lo", "hi")).alias("w")))
+    per_window = spread.groupBy("mid", "uid", "w").agg(F.sum("coupons").alias("coupons"))
+    return per_window.select((F.col("w") * PANE_MS).alias("window_start"), "mid", "uid",
+                             F.col("coupons").cast("long").alias("coupons"))
 
 
 def suspect_devices(only: DataFrame, min_users: int = 3) -> DataFrame:
