@@ -265,3 +265,38 @@ def test_keyed_table_retry_and_snapshot(spark, tmp_path):
     assert len(rows) == 1 and rows[0]["ts"] == 40 and rows[0]["uid"] == "1"
     snap = table.snapshot(str(tmp_path / "snap"), dates=["2024-03-10"])
     assert [r["ts"] for r in snap.collect()] == [40]
+
+
+def test_two_batches_of_hand_made_startups(spark, tmp_path):
+    import datetime as dt
+
+    def ms(day, hh, mm):
+        t = dt.datetime(2024, 1, day, hh, mm, tzinfo=dt.timezone(dt.timedelta(hours=8)))
+        return int(t.timestamp() * 1000)
+
+    arrived = dt.datetime(2024, 1, 2, 12, 0)
+    first = [(1, "a", ms(1, 23, 59)), (2, "a", ms(2, 9, 30)), (3, "a", ms(2, 9, 5)), (4, "b", ms(2, 0, 0))]
+    second = [(5, "a", ms(2, 8, 59)), (6, "c", ms(2, 10, 0))]
+    feed = tmp_path / "feed"
+    for i, rows in enumerate((first, second)):
+        df = spark.createDataFrame(
+            [(seq, arrived, mid, "u", "app", "n", "ios", "store", "startup", "1", ts) for seq, mid, ts in rows],
+            schemas.STARTUP)
+        df.coalesce(1).write.parquet(str(feed / f"b{i}"))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(2):
+        _land(str(feed / f"b{i}"), str(landing), i)
+
+    hours = {}
+    for mode in ("earliest", "arrival"):
+        table = jobs.daily_active_table(spark, str(tmp_path / f"t_{mode}"), mode)
+        q = jobs.daily_active_job(read_file_feed(spark, str(landing), schemas.STARTUP, max_files_per_trigger=1),
+                                  table, BatchLog(spark, str(tmp_path / f"r_{mode}")),
+                                  BatchLog(spark, str(tmp_path / f"m_{mode}")), str(tmp_path / f"ck_{mode}"),
+                                  mode=mode, trigger=ONCE)
+        q.awaitTermination()
+        assert q.exception() is None
+        day2 = table.read().where(F.col("log_date") == dt.date(2024, 1, 2)).collect()
+        hours[mode] = sorted(r["log_hour"] for r in day2)
+    assert hours == {"earliest": [0, 8, 10], "arrival": [0, 9, 10]}
