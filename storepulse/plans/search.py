@@ -81,7 +81,7 @@ def search_facets_by_keyword(spark: SparkSession, data_dir: str,
     return se.search_facets_by_keyword(docs, keywords)
 
 
-# The reference SQL below tokenizes with RE2: each Han character alone, else
+# The checking SQL below tokenizes with RE2: each Han character alone, else
 # maximal runs of letters and digits that are not Han.
 _HITS_SQL = "WITH sale AS (" + SALE_TABLE_SQL + r"""),
 docs AS (SELECT * FROM sale WHERE dt = DATE '2024-03-10'),

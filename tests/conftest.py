@@ -93,7 +93,7 @@ def assert_same(df, data_dir: str, sql: str, allow_empty: bool = False):
     got = normalize(df.collect())
     want = normalize(duck_rows(data_dir, sql))
     if not allow_empty:
-        assert want, "reference SQL returned no rows"
+        assert want, "the checking SQL returned no rows"
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)

@@ -1,4 +1,4 @@
-"""Activity queries against their reference SQL and their laws."""
+"""Activity queries against the SQL that states their results and their laws."""
 
 from __future__ import annotations
 

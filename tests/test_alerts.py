@@ -1,4 +1,4 @@
-"""Coupon alerts against reference SQL, plus small hand-made cases."""
+"""Coupon alerts against the SQL that states their results, plus small hand-made cases."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Order cleaning, order value and the sale table against reference SQL."""
+"""Order cleaning, order value and the sale table against the SQL that states their results."""
 
 from __future__ import annotations
 

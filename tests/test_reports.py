@@ -1,4 +1,4 @@
-"""Dashboard reports against reference SQL and their laws."""
+"""Dashboard reports against the SQL that states their results and their laws."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Search, facets, shares and ranking against reference SQL and small cases."""
+"""Search, facets, shares and ranking against the SQL that states their results and small cases."""
 
 from __future__ import annotations
 
