@@ -21,6 +21,9 @@ from storepulse.functions.text import TOKEN_PATTERN, keyword_tokens, tokens
 K1 = 1.2
 B = 0.75
 SCORE_DECIMALS = 6
+# Keyword lists up to this length are matched with an inline token array and
+# a broadcast (keyword, token) table; longer lists use an ordinary join.
+MAX_INLINE_KEYWORDS = 10_000
 
 
 def keyword_token_list(df: DataFrame, keyword: str, pattern: str = TOKEN_PATTERN) -> list[str]:
@@ -208,16 +211,18 @@ def search_facets_by_keyword(docs: DataFrame, keywords: Sequence[str]) -> DataFr
     distinct = list(dict.fromkeys(keywords))
     kw = spark.createDataFrame([(k,) for k in distinct], "keyword string")
     kw_tokens = kw.select("keyword", F.explode(keyword_tokens_col("keyword")).alias("token")).distinct()
-    all_tokens = sorted({t for k in distinct for t in keyword_token_list(docs, k)})
-
-    matched = (docs.select("order_detail_id", "user_age", "user_gender",
-                           F.array_intersect(tokens("sku_name"),
-                                             F.array(*[F.lit(t) for t in all_tokens])
-                                             if all_tokens else F.array().cast("array<string>")).alias("m"))
+    doc_tokens = F.array_distinct(tokens("sku_name"))
+    if len(distinct) <= MAX_INLINE_KEYWORDS:
+        # A short list: keep only the tokens some keyword has, inside each row,
+        # and broadcast the (keyword, token) table, whose size the list bounds.
+        all_tokens = sorted({t for k in distinct for t in keyword_token_list(docs, k)})
+        doc_tokens = F.array_intersect(doc_tokens, F.array(*[F.lit(t) for t in all_tokens])
+                                       if all_tokens else F.array().cast("array<string>"))
+        kw_tokens = F.broadcast(kw_tokens)
+    matched = (docs.select("order_detail_id", "user_age", "user_gender", doc_tokens.alias("m"))
                .where(F.size("m") > 0)
                .select("order_detail_id", "user_age", "user_gender", F.explode("m").alias("token")))
-    # The (keyword, token) table is bounded by the keyword list, not by the data.
-    hits = (matched.join(F.broadcast(kw_tokens), "token", "inner")
+    hits = (matched.join(kw_tokens, "token", "inner")
             .select("keyword", "order_detail_id", "user_age", "user_gender").distinct())
 
     counts = buyer_counts(hits, ["keyword"])

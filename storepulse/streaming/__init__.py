@@ -1,0 +1 @@
+"""The long-running jobs as Structured Streaming queries."""

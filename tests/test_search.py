@@ -95,3 +95,13 @@ def test_sale_search_sections(spark, sf001):
     total = sections["total"][0]["value"]
     assert total == q.match_total(spark, sf001).first()["total"]
     assert len(sections.get("hit", [])) == min(10, int(total))
+
+
+def test_long_keyword_lists_use_a_plain_join(spark, monkeypatch):
+    import datetime as dt
+    docs = spark.createDataFrame([("1", "red bolt", "F", 19, dt.date(2024, 3, 10)),
+                                  ("2", "blue widget", "M", 30, dt.date(2024, 3, 10))], DOC_SCHEMA)
+    short = {r["keyword"]: r["total"] for r in se.search_facets_by_keyword(docs, ["red", "widget", "x"]).collect()}
+    monkeypatch.setattr(se, "MAX_INLINE_KEYWORDS", 1)
+    long = {r["keyword"]: r["total"] for r in se.search_facets_by_keyword(docs, ["red", "widget", "x"]).collect()}
+    assert short == long == {"red": 1, "widget": 1, "x": 0}
