@@ -68,7 +68,7 @@ SELECT id, login_name, user_level, birthday, gender, seq, row_no FROM k WHERE rn
 """
 
 LOG_REJECTS_SQL = r"""
-SELECT log_id, received_at, body,
+SELECT log_id, CAST(received_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS received_at, body,
        CASE WHEN body IS NULL OR regexp_matches(body, '^\s*$') THEN 'empty'
             WHEN NOT json_valid(body) THEN 'not_json'
             ELSE 'not_object' END AS reason
