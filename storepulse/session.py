@@ -8,7 +8,6 @@ tests and on a laptop, may fall back to a fresh local temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,15 +64,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="storepulse-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    # The setting itself is fixed at start-up; the context's folder is not.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="storepulse-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the checkpoint root for one run of one job."""
-    path = f"{checkpoint_root(spark)}/storepulse/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new folder path under the checkpoint root for one run of one job.
+
+    Spark's writers create it on first use.
+    """
+    return f"{checkpoint_root(spark)}/storepulse/{name}-{uuid.uuid4().hex[:12]}"
