@@ -37,9 +37,11 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.checkpoint.dir", scratch)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    # Use the checkpoint folder the environment names; pick one only if none is.
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(scratch)
     yield session
     session.stop()
 
