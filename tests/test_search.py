@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 from conftest import assert_same
-from pyspark.sql import functions as F
 
 from storepulse.functions.money import share
 from storepulse.operators import search as se

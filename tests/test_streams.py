@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from storepulse import schemas
 from storepulse.operators import activity as act
-from storepulse.operators import alerts as al
 from storepulse.operators import ingest as ing
-from storepulse.operators import revenue as rev
 from storepulse.operators import sales as sal
 from storepulse.plans import activity as qa
 from storepulse.plans import alerts as qal
