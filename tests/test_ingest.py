@@ -58,6 +58,7 @@ def test_every_log_is_stamped_or_rejected_once(spark, sf001):
 
 def test_stamp_replaces_client_time_and_routes_by_exact_type(spark):
     at = dt.datetime(2024, 3, 10, 1, 2, 3, tzinfo=dt.timezone.utc)
+    # Made-up log bodies for the test, some deliberately broken or not objects.
     bodies = [
         '{"type":"event","ts":"123","evid":"coupon","itemid":37,"extra":{"a":[1,2]}}',
         '{"type":"Event","mid":"m"}',

@@ -27,6 +27,7 @@ def test_stamped_event_logs_decode_to_event_rows(spark, sf001):
 
 
 def test_quoted_and_bare_numbers_both_decode(spark):
+    # Made-up order records for the test; the last one is deliberately truncated.
     rows = spark.createDataFrame([('{"id":"1","total_amount":"349.0"}',), ('{"id":2,"total_amount":37}',),
                                   ('{"id":"3"',)], "value string")
     out = {r["id"]: r for r in ing.decode_records(rows, schemas.ORDER).collect()}
