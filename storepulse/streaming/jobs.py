@@ -63,15 +63,13 @@ def log_ingest_job(raw_stream: DataFrame, feeds: BatchLog, archive: BatchLog, re
     partitioned by ``log_date``; non-object bodies go to ``rejects``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            rejects.append(ing.log_rejects(batch), batch_id)
-            stamped = ing.stamp_and_route(batch).persist()
-            feeds.append(stamped, batch_id)
-            archive.append(stamped.select("value", "log_date"), batch_id)
-            stamped.unpersist()
-        finally:
-            batch.unpersist()
+        # The micro-batch is read once per output rather than cached: for file
+        # and Kafka sources a re-read of the same offsets is cheaper than
+        # building an in-memory copy of every column.
+        rejects.append(ing.log_rejects(batch), batch_id)
+        stamped = ing.stamp_and_route(batch)
+        feeds.append(stamped, batch_id)
+        archive.append(stamped.select("value", "log_date"), batch_id)
 
     return _start(raw_stream, handle, checkpoint, "log_ingest", trigger)
 
@@ -124,38 +122,34 @@ def daily_active_job(startup_stream: DataFrame, table: KeyedTable, rejects: Batc
     fields = act.STARTUP_FIELDS + ["ts", "seq", "log_date", "log_hour"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            read = batch.count()
-            bad = batch.where(F.col("mid").isNull() | F.col("ts").isNull())
-            rejects.append(bad.withColumn("reason", F.when(F.col("mid").isNull(), "no_device")
-                                          .otherwise("no_time")), batch_id)
-            # Copies of a startup share every field, so picking the minimum
-            # needs no separate pass to remove them.
-            starts = act.startups(batch)
-            pick = act.first_arrivals if mode == "arrival" else _first_with_seq
-            firsts = pick(starts).select(*fields).persist()
-            in_batch = firsts.count()
-            dates = _distinct_values(firsts, "log_date")
-            current = table.raw() if dates else None
-            if current is not None:
-                # Only the stored rows of this batch's keys are merged; the
-                # date filter prunes folders before the key semi-join.
-                stored = table.raw().where(F.col("log_date").isin(*dates)).join(
-                    firsts.select("log_date", "mid"), ["log_date", "mid"], "left_semi")
-                # Cut the lineage to the table before writing into it.
-                changed = _better(firsts, table.merge(stored), mode)
-                changed = changed.checkpoint(eager=True)
-                new = changed.count()
-            else:
-                changed, new = firsts, in_batch
-            table.upsert(changed, batch_id)
-            metrics.append(spark.createDataFrame([(int(batch_id), read, in_batch, new)],
-                                                 "batch long, read long, in_batch long, new long"),
-                           batch_id)
-            firsts.unpersist()
-        finally:
-            batch.unpersist()
+        read = batch.count()
+        bad = batch.where(F.col("mid").isNull() | F.col("ts").isNull())
+        rejects.append(bad.withColumn("reason", F.when(F.col("mid").isNull(), "no_device")
+                                      .otherwise("no_time")), batch_id)
+        # Copies of a startup share every field, so picking the minimum
+        # needs no separate pass to remove them.
+        starts = act.startups(batch)
+        pick = act.first_arrivals if mode == "arrival" else _first_with_seq
+        firsts = pick(starts).select(*fields).persist()
+        in_batch = firsts.count()
+        dates = _distinct_values(firsts, "log_date")
+        current = table.raw() if dates else None
+        if current is not None:
+            # Only the stored rows of this batch's keys are merged; the
+            # date filter prunes folders before the key semi-join.
+            stored = table.raw().where(F.col("log_date").isin(*dates)).join(
+                firsts.select("log_date", "mid"), ["log_date", "mid"], "left_semi")
+            # Cut the lineage to the table before writing into it.
+            changed = _better(firsts, table.merge(stored), mode)
+            changed = changed.checkpoint(eager=True)
+            new = changed.count()
+        else:
+            changed, new = firsts, in_batch
+        table.upsert(changed, batch_id)
+        metrics.append(spark.createDataFrame([(int(batch_id), read, in_batch, new)],
+                                             "batch long, read long, in_batch long, new long"),
+                       batch_id)
+        firsts.unpersist()
 
     return _start(startup_stream, handle, checkpoint, f"daily_active_{mode}", trigger)
 
@@ -206,14 +200,10 @@ def order_store_job(order_stream: DataFrame, table: KeyedTable, rejects: BatchLo
                     checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Clean orders and upsert one row per id (latest delivery); quarantine the rest."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            rejects.append(rev.order_rejects(batch), batch_id)
-            valid = rev.valid_order_deliveries(batch).withColumn("consignee_tel", mask_phone("consignee_tel"))
-            rows = rev.latest_per_key(valid, ["id"], [c for c in rev.ORDER_TABLE_COLUMNS if c != "id"] + ["seq"])
-            table.upsert(rows, batch_id)
-        finally:
-            batch.unpersist()
+        rejects.append(rev.order_rejects(batch), batch_id)
+        valid = rev.valid_order_deliveries(batch).withColumn("consignee_tel", mask_phone("consignee_tel"))
+        rows = rev.latest_per_key(valid, ["id"], [c for c in rev.ORDER_TABLE_COLUMNS if c != "id"] + ["seq"])
+        table.upsert(rows, batch_id)
 
     return _start(order_stream, handle, checkpoint, "order_store", trigger)
 
@@ -330,69 +320,71 @@ def coupon_alert_job(event_stream: DataFrame, history: BatchLog, alerts: KeyedTa
     so the table always equals a batch run over everything seen so far.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            bad = batch.where(F.col("mid").isNull() | F.col("ts").isNull())
-            rejects.append(bad.withColumn("reason", F.when(F.col("mid").isNull(), "no_device")
-                                          .otherwise("no_time")), batch_id)
-            good = (batch.where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
-                    .select("seq", "mid", "uid", "evid", "itemid", "ts")
-                    .withColumn("log_date", local_date("ts")))
-            # Sorted by time inside each file, so a time range skips row groups.
-            history.append(good.sortWithinPartitions("log_date", "ts"), batch_id)
-
-            pane = F.col("pane")
-            panes = good.select("mid", F.floor(F.col("ts") / al.PANE_MS).cast("long").alias("pane")).distinct()
-            first_minute = F.floor((pane + 1) * al.PANE_MS / al.MINUTE_MS).cast("long")
-            last_minute = F.floor((pane * al.PANE_MS + al.WINDOW_MS) / al.MINUTE_MS).cast("long")
-            keys = (panes.select("mid", F.explode(F.sequence(first_minute, last_minute)).alias("minute"))
-                    .distinct().persist())
-            # The alert of (mid, minute) depends on that device's events from
-            # five minutes before the minute to its end: never more than 36
-            # panes from an event of this batch. Those events are fetched by
-            # 6-minute buckets of the same device.
-            span = BUCKET_PANES
-            buckets = (panes.select("mid", F.explode(F.sequence(F.floor((pane - span) / span),
-                                                                  F.floor((pane + span) / span))
-                                                      .cast("array<long>")).alias("bucket"))
-                       .distinct().persist())
-            bucket_ms = F.col("bucket") * (span * al.PANE_MS)
-            # The hours of history that hold those buckets, merged into time
-            # ranges: a batch of fresh events reads the last hour or two, a
-            # late event adds only its own hours. Date folders are pruned and
-            # the ranges skip row groups of the time-sorted files.
-            edges = buckets.select(bucket_ms.alias("t")).unionByName(
-                buckets.select((bucket_ms + (span * al.PANE_MS - 1)).alias("t")))
-            hours = sorted(r[0] for r in edges.select(F.floor(F.col("t") / HOUR_MS).cast("long"))
-                           .distinct().collect())
-            dates = sorted({r[0] for r in edges.select(local_date("t")).distinct().collect()})
-            stored = (history.read().where(F.col("log_date").isin(*dates))
-                      .where(_any_range(F.col("ts"), _hour_ranges(hours))))
-            nearby = (stored.withColumn("bucket", F.floor(F.col("ts") / (span * al.PANE_MS)).cast("long"))
-                      .join(buckets, ["mid", "bucket"], "left_semi")
-                      .select("seq", "mid", "uid", "evid", "itemid", "ts"))
-            fresh = al.coupon_alerts(nearby, min_users).withColumn(
-                "minute", F.floor(F.col("ts") / al.MINUTE_MS).cast("long"))
-            fired = fresh.join(keys, ["mid", "minute"], "left_semi").withColumn("fired", F.lit(True))
-            minute_ms = F.col("minute") * al.MINUTE_MS
+        bad = batch.where(F.col("mid").isNull() | F.col("ts").isNull())
+        rejects.append(bad.withColumn("reason", F.when(F.col("mid").isNull(), "no_device")
+                                      .otherwise("no_time")), batch_id)
+        good = (batch.where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
+                .select("seq", "mid", "uid", "evid", "itemid", "ts")
+                .withColumn("log_date", local_date("ts")))
+        # Sorted by time inside each file, so a time range skips row groups.
+        history.append(good.sortWithinPartitions("log_date", "ts"), batch_id)
+
+        pane = F.col("pane")
+        panes = (good.select("mid", F.floor(F.col("ts") / al.PANE_MS).cast("long").alias("pane"))
+                 .distinct().persist())
+        first_minute = F.floor((pane + 1) * al.PANE_MS / al.MINUTE_MS).cast("long")
+        last_minute = F.floor((pane * al.PANE_MS + al.WINDOW_MS) / al.MINUTE_MS).cast("long")
+        keys = (panes.select("mid", F.explode(F.sequence(first_minute, last_minute)).alias("minute"))
+                .distinct().persist())
+        # The alert of (mid, minute) depends on that device's events from
+        # five minutes before the minute to its end: never more than 36
+        # panes from an event of this batch. Those events are fetched by
+        # 6-minute buckets of the same device.
+        span = BUCKET_PANES
+        buckets = (panes.select("mid", F.explode(F.sequence(F.floor((pane - span) / span),
+                                                              F.floor((pane + span) / span))
+                                                  .cast("array<long>")).alias("bucket"))
+                   .distinct().persist())
+        bucket_ms = F.col("bucket") * (span * al.PANE_MS)
+        # The hours of history that hold those buckets, merged into time
+        # ranges: a batch of fresh events reads the last hour or two, a
+        # late event adds only its own hours. Date folders are pruned and
+        # the ranges skip row groups of the time-sorted files.
+        edges = buckets.select(bucket_ms.alias("t")).unionByName(
+            buckets.select((bucket_ms + (span * al.PANE_MS - 1)).alias("t")))
+        hours = sorted(r[0] for r in edges.select(F.floor(F.col("t") / HOUR_MS).cast("long"))
+                       .distinct().collect())
+        dates = sorted({r[0] for r in edges.select(local_date("t")).distinct().collect()})
+        stored = (history.read().where(F.col("log_date").isin(*dates))
+                  .where(_any_range(F.col("ts"), _hour_ranges(hours))))
+        nearby = (stored.withColumn("bucket", F.floor(F.col("ts") / (span * al.PANE_MS)).cast("long"))
+                  .join(buckets, ["mid", "bucket"], "left_semi")
+                  .select("seq", "mid", "uid", "evid", "itemid", "ts"))
+        fresh = al.coupon_alerts(nearby, min_users).withColumn(
+            "minute", F.floor(F.col("ts") / al.MINUTE_MS).cast("long"))
+        fired = fresh.join(keys, ["mid", "minute"], "left_semi").withColumn("fired", F.lit(True))
+        minute_ms = F.col("minute") * al.MINUTE_MS
+        current = alerts.read()
+        if current is None:
+            changes = fired.drop("minute")
+        else:
             # Only keys that currently hold an alert need a retraction row.
-            current = alerts.read()
             held = (current.where(F.col("alert_date").isin(*dates) & F.col("fired"))
-                    .select("mid", F.floor(F.col("ts") / al.MINUTE_MS).cast("long").alias("minute"))
-                    if current is not None else keys.limit(0))
+                    .select("mid", F.floor(F.col("ts") / al.MINUTE_MS).cast("long").alias("minute")))
             retracted = (keys.join(held, ["mid", "minute"], "left_semi")
                          .join(fresh.select("mid", "minute"), ["mid", "minute"], "left_anti")
-                         .select(F.concat(local_minute_label(minute_ms), F.lit("_"), F.col("mid")).alias("alert_id"),
+                         .select(F.concat(local_minute_label(minute_ms), F.lit("_"), F.col("mid"))
+                                 .alias("alert_id"),
                                  "mid", F.lit(None).cast("array<string>").alias("uids"),
                                  F.lit(None).cast("array<string>").alias("item_ids"),
                                  F.lit(None).cast("array<string>").alias("events"),
                                  (minute_ms + al.MINUTE_MS - 1).cast("long").alias("ts"),
                                  local_date(minute_ms).alias("alert_date"), F.lit(False).alias("fired")))
+            # Cut the lineage to the alert table before writing into it.
             changes = fired.drop("minute").unionByName(retracted).checkpoint(eager=True)
-            alerts.upsert(changes, batch_id)
-            keys.unpersist()
-            buckets.unpersist()
-        finally:
-            batch.unpersist()
+        alerts.upsert(changes, batch_id)
+        panes.unpersist()
+        keys.unpersist()
+        buckets.unpersist()
 
     return _start(event_stream, handle, checkpoint, "coupon_alerts", trigger)
