@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storepulse.functions.clock import HOUR_MS, local_date, local_minute_label
+from storepulse.functions.clock import HOUR_MS, LOCAL_OFFSET_HOURS, local_date, local_minute_label
 from storepulse.functions.money import amount_valid, to_amount
 from storepulse.functions.text import mask_phone
 from storepulse.operators import activity as act
@@ -164,7 +164,7 @@ def _first_with_seq(starts: DataFrame) -> DataFrame:
 
 
 def dau_count_job(startup_stream: DataFrame, counts: KeyedTable, checkpoint: str,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, lateness_days: int | None = None) -> StreamingQuery:
     """Active devices per local date, upserted after every batch.
 
     The (date, device) pairs seen so far live in the query's state store
@@ -172,12 +172,32 @@ def dau_count_job(startup_stream: DataFrame, counts: KeyedTable, checkpoint: str
     seen before; their counts are added to the stored totals of the batches
     before it. A retried batch recomputes from those earlier totals, so it
     never counts twice. Late startups count whatever their delay.
+
+    With ``lateness_days`` the state is bounded: each pair is tied to the end
+    of its local day and the watermark trails the latest day seen by that
+    many days, so pairs of older days are evicted. Startups for those days
+    are then dropped too (before the count, at the same threshold as the
+    eviction), so no device is ever counted twice for a day.
     """
-    pairs = act.startups(startup_stream).select("log_date", "mid").dropDuplicates(["log_date", "mid"])
+    starts = act.startups(startup_stream).select("log_date", "mid")
+    if lateness_days is not None:
+        day_end = F.timestamp_seconds((F.unix_date("log_date").cast("long") + 1) * 86_400
+                                      - LOCAL_OFFSET_HOURS * 3_600)
+        pairs = (starts.withColumn("day_end", day_end)
+                 .withWatermark("day_end", f"{int(lateness_days)} days")
+                 .dropDuplicates(["log_date", "mid", "day_end"]).select("log_date", "mid"))
+    else:
+        pairs = starts.dropDuplicates(["log_date", "mid"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("log_date").agg(F.count("*").alias("added"))
         stored = counts.raw()
+        if lateness_days is not None and stored is not None:
+            # The latest day counted before this batch sets the watermark the
+            # state store used; pairs of days behind it may have been evicted.
+            latest = stored.where(F.col("_batch") < batch_id).agg(F.max("log_date")).first()[0]
+            if latest is not None:
+                batch = batch.where(F.col("log_date") >= F.date_sub(F.lit(latest), int(lateness_days)))
+        delta = batch.groupBy("log_date").agg(F.count("*").alias("added"))
         if stored is None:
             totals = delta.select("log_date", F.col("added").alias("dau"))
         else:

@@ -298,3 +298,38 @@ def test_two_batches_of_hand_made_startups(spark, tmp_path):
         day2 = table.read().where(F.col("log_date") == dt.date(2024, 1, 2)).collect()
         hours[mode] = sorted(r["log_hour"] for r in day2)
     assert hours == {"earliest": [0, 8, 10], "arrival": [0, 9, 10]}
+
+
+def test_dau_counts_with_bounded_state_match_when_nothing_is_too_late(spark, sf001, tmp_path):
+    paths, feed = _feed_folder(tmp_path, spark, sf001, "startup_log", parts=2)
+    for i, p in enumerate(paths):
+        _land(p, feed, i)
+    counts = jobs.dau_count_table(spark, str(tmp_path / "counts"))
+    q = jobs.dau_count_job(read_file_feed(spark, feed, schemas.STARTUP, max_files_per_trigger=1), counts,
+                           str(tmp_path / "ck"), ONCE, lateness_days=30)
+    q.awaitTermination()
+    assert q.exception() is None
+    assert_same(counts.read().select("log_date", "dau"), sf001, qa.DAU_BY_DATE_SQL)
+
+
+def test_dau_counts_with_bounded_state_drop_rows_behind_the_watermark(spark, tmp_path):
+    import datetime as dt
+
+    def ms(day):
+        return int(dt.datetime(2024, 1, day, 12, tzinfo=dt.timezone(dt.timedelta(hours=8))).timestamp() * 1000)
+
+    arrived = dt.datetime(2024, 1, 10, 12)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i, rows in enumerate(([(1, "a", ms(10)), (2, "b", ms(10))], [(3, "c", ms(1)), (4, "d", ms(10))])):
+        df = spark.createDataFrame([(seq, arrived, mid, "u", None, None, None, None, "startup", None, ts)
+                                    for seq, mid, ts in rows], schemas.STARTUP)
+        df.coalesce(1).write.parquet(str(tmp_path / f"b{i}"))
+        _land(str(tmp_path / f"b{i}"), str(landing), i)
+    counts = jobs.dau_count_table(spark, str(tmp_path / "counts"))
+    q = jobs.dau_count_job(read_file_feed(spark, str(landing), schemas.STARTUP, max_files_per_trigger=1),
+                           counts, str(tmp_path / "ck"), ONCE, lateness_days=1)
+    q.awaitTermination()
+    assert q.exception() is None
+    got = {r["log_date"]: r["dau"] for r in counts.read().collect()}
+    assert got == {dt.date(2024, 1, 10): 3}
