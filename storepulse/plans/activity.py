@@ -20,6 +20,7 @@ def _starts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dau_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Distinct devices with a startup on the local date; 0 when none."""
     return act.dau_total(_starts(spark, data_dir), day)
 
 
@@ -32,6 +33,7 @@ WHERE mid IS NOT NULL AND ts IS NOT NULL
 
 
 def dau_hourly(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Devices of the local date counted by the hour of their first startup."""
     return act.dau_hourly(_starts(spark, data_dir), day)
 
 
@@ -48,6 +50,7 @@ FROM firsts GROUP BY 1
 
 
 def new_devices(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Devices active on the date and on no earlier date, with their first time."""
     return act.new_devices(_starts(spark, data_dir), day)
 
 
@@ -63,6 +66,7 @@ GROUP BY mid
 
 
 def new_device_count(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """How many devices were first seen on the date."""
     return act.new_device_count(_starts(spark, data_dir), day)
 
 
@@ -77,6 +81,7 @@ FROM s WHERE d = DATE '2024-03-10'
 
 
 def new_devices_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every date, the devices whose first ever startup falls on it."""
     return act.new_devices_per_day(_starts(spark, data_dir))
 
 
@@ -90,6 +95,7 @@ FROM f GROUP BY 1
 
 
 def device_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device: first time, its date, the user of that startup, active days."""
     return act.device_first_seen(_starts(spark, data_dir))
 
 
@@ -107,6 +113,7 @@ FROM agg a
 
 
 def unseen_devices(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Startups arriving from the cut-off on whose (date, device) was not yet recorded."""
     return act.unseen_devices(_starts(spark, data_dir), local_instant_millis(cutoff))
 
 
@@ -122,6 +129,7 @@ WHERE arr >= 1710000000000
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival hour: rows read, valid, distinct (date, device) and new pairs."""
     return act.stage_counts(startup_log(spark, data_dir))
 
 
@@ -143,6 +151,7 @@ FROM reads LEFT JOIN inb USING (b) LEFT JOIN nw USING (b)
 
 
 def dau_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate active devices per date, from a fixed-size sketch."""
     return act.dau_approx(_starts(spark, data_dir))
 
 

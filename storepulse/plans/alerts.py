@@ -9,6 +9,7 @@ from storepulse.sources.tables import event_log
 
 
 def coupon_only_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per five-minute window and device, users with a coupon and no item click."""
     return al.coupon_only_users(al.alert_events(event_log(spark, data_dir)))
 
 
@@ -24,6 +25,7 @@ SELECT window_start, mid, uid, coupons FROM g WHERE coupons > 0 AND clicks = 0
 
 
 def suspect_devices(spark: SparkSession, data_dir: str, min_users: int = 3) -> DataFrame:
+    """Windows in which at least ``min_users`` coupon-only users share a device."""
     only = al.coupon_only_users(al.alert_events(event_log(spark, data_dir)))
     return al.suspect_devices(only, min_users)
 
@@ -46,6 +48,7 @@ def coupon_alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coupon_alerts_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coupon alerts with windows on arrival time instead of event time."""
     return al.coupon_alerts_on_arrival(event_log(spark, data_dir)).drop("alert_date")
 
 

@@ -9,23 +9,28 @@ from storepulse.sources.tables import db_changes, raw_logs
 
 
 def log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collected log bodies that are not JSON objects, with the reason."""
     return ing.log_rejects(raw_logs(spark, data_dir))
 
 
 def stamped_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collected logs stamped with their receive time and routed, in batch."""
     return ing.stamp_and_route(raw_logs(spark, data_dir))
 
 
 def change_records(spark: SparkSession, data_dir: str, user_updates: bool = False) -> DataFrame:
+    """Flattened rows of routed database changes, one JSON record each."""
     out = ing.change_records(db_changes(spark, data_dir), user_updates)
     return out if user_updates else out.drop("operation")
 
 
 def change_records_with_user_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flattened routed changes, with user updates kept."""
     return change_records(spark, data_dir, user_updates=True)
 
 
 def user_dimension_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user dimension built from the change feed: latest image per id."""
     return ing.user_dimension_from_changes(db_changes(spark, data_dir))
 
 

@@ -16,18 +16,22 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def realtime_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Active devices, new devices and order value of the date, as three rows."""
     return rep.realtime_total(*_inputs(spark, data_dir), day)
 
 
 def hourly_compare(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Hourly active devices and order value for the date and the day before."""
     return rep.hourly_compare(*_inputs(spark, data_dir), day)
 
 
 def daily_totals_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily totals for every date."""
     return rep.daily_totals_all_dates(*_inputs(spark, data_dir))
 
 
 def hourly_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly active devices and order value for every date."""
     return rep.hourly_all_dates(*_inputs(spark, data_dir))
 
 

@@ -22,42 +22,50 @@ def sales_of_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) ->
 
 def keyword_match(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
                   keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """Sale lines of the date sharing a token with the keyword."""
     return (se.keyword_hits(sales_of_day(spark, data_dir, day), keyword)
             .select("order_detail_id", "sku_name", "user_gender", "user_age"))
 
 
 def match_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
                 keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """How many sale lines of the date match the keyword."""
     return se.match_total(se.keyword_hits(sales_of_day(spark, data_dir, day), keyword))
 
 
 def gender_facet(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
                  keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """The ten most frequent buyer genders among the hits."""
     return se.gender_facet(se.keyword_hits(sales_of_day(spark, data_dir, day), keyword))
 
 
 def age_facet(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
               keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """The 150 most frequent buyer ages among the hits."""
     return se.age_facet(se.keyword_hits(sales_of_day(spark, data_dir, day), keyword))
 
 
 def age_shares(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
                keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """Percent of hits under 20, 20 to 29 and 30 or more."""
     return se.age_shares(age_facet(spark, data_dir, day, keyword))
 
 
 def gender_shares(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
                   keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """Percent of hits bought by male and by female users."""
     return se.gender_shares(gender_facet(spark, data_dir, day, keyword))
 
 
 def rank_hits(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
               keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """The ten best hits by BM25 over the date's sale lines."""
     return se.rank_hits(sales_of_day(spark, data_dir, day), keyword)
 
 
 def page_hits(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
               keyword: str = DEFAULT_KEYWORD, page: int = 2, size: int = 10) -> DataFrame:
+    """One page of hits in BM25 order; page and size are one-based and positive."""
     return (se.page_hits(sales_of_day(spark, data_dir, day), keyword, page, size)
             .select("rank", "order_detail_id", "score"))
 
@@ -76,6 +84,7 @@ def sale_search(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
 
 def search_facets_by_keyword(spark: SparkSession, data_dir: str,
                              keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """Hit totals and age and gender shares for each keyword, over all dates."""
     docs = sal.sale_details(order_info(spark, data_dir), order_detail(spark, data_dir),
                             user_info(spark, data_dir), tolerance_s=None)
     return se.search_facets_by_keyword(docs, keywords)

@@ -60,6 +60,7 @@ def change_ingest(spark: SparkSession, data_dir: str, user_updates: bool = False
 
 
 def change_ingest_with_user_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change routing job with user updates kept."""
     return change_ingest(spark, data_dir, user_updates=True)
 
 
