@@ -12,6 +12,7 @@ from storepulse.llm.columns import key_remainder
 from storepulse.llm.decision_list import judge_quality, learn_quality_rules
 from storepulse.llm.license_scan import scan_licenses
 from storepulse.llm.main_text import extract_main_text
+from storepulse.llm.near_duplicates import near_duplicates
 from storepulse.llm.pu_quality import learn_quality, score_quality
 from storepulse.llm.scratch import scratch_folder
 from storepulse.llm.toxicity import learn_toxicity, score_toxicity
@@ -82,3 +83,9 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archives(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates (four-word shingles, similarity 0.8) of every document."""
+    found = near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
