@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.byte_bpe import ByteBpe, decode_ids, encode_texts, read_ranks
 from storepulse.llm.columns import key_remainder
+from storepulse.llm.decontamination import find_leaks
 from storepulse.llm.decision_list import judge_quality, learn_quality_rules
 from storepulse.llm.license_scan import scan_licenses
+from storepulse.llm.line_templates import without_recurring_lines
 from storepulse.llm.main_text import extract_main_text
 from storepulse.llm.near_duplicates import near_duplicates
 from storepulse.llm.pu_quality import learn_quality, score_quality
@@ -89,3 +91,13 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates (four-word shingles, similarity 0.8) of every document."""
     found = near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4, percent=80)
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in the documents, with the window that holds each."""
+    return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def documents_without_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that recur across documents, and how many those were."""
+    return without_recurring_lines(_table(spark, data_dir, "documents").select("doc_id", "text"), count_col="n_dropped_lines")
