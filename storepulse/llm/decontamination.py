@@ -21,17 +21,27 @@ BITS = 64
 
 
 def _words(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Lower-case runs of letters and digits; an empty word stands before or after signs at the text's ends."""
+    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
 
 
-def _shingles(words: Column) -> Column:
-    """Hashes of all runs of five words, in order; empty for shorter texts."""
-    starts = F.sequence(F.lit(1), F.size(words) - SHINGLE + 1)
+def _shingles(words: Column, step: int = 1) -> Column:
+    """Hashes of the runs of five words that start at every ``step``-th word, in order; empty for shorter texts."""
+    starts = F.sequence(F.lit(1), F.size(words) - SHINGLE + 1, F.lit(step))
     hashes = F.transform(starts, lambda i: F.xxhash64(*(F.element_at(words, i + k) for k in range(SHINGLE))))
     return F.when(F.size(words) >= SHINGLE, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
+def longest_safe_step(shingles: int, percent: int) -> int:
+    """The shortest unbroken run of shingles that a similar window must share with an item of so many shingles.
+
+    At most m of n shingles may be missing for (n - m) / (n + m) to reach the
+    similarity, and m gaps leave a run of at least (n - m) / (m + 1).
+    """
+    missing = shingles * (100 - percent) // (100 + percent)
+    return max(1, -((missing - shingles) // (missing + 1)))
+
+
 def _fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     """SimHash by key of ``texts`` (keys, words): each bit is the majority among the words' hashes."""
     hashed = texts.select(*keys, F.explode("words").alias("word")).select(*keys, F.xxhash64("word").alias("h"))
@@ -57,16 +67,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, percent: int = 80) -> D
     shingles, counted with repeats), at least ``percent`` per cent. Null texts
     and items of fewer than five words match nothing.
     """
-    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).filter(F.size("words") >= SHINGLE)
+    items = benchmark.select("item_id", F.array_remove(_words(F.col("text")), "").alias("words")).filter(F.size("words") >= SHINGLE)
     items = stored(items.dropDuplicates(["item_id"]).select("item_id", "words", F.size("words").alias("length"), _shingles(F.col("words")).alias("shingles")))
     aligned = items.select("length", F.posexplode("shingles").alias("item_place", "shingle")).distinct()
+    # The shortest item decides how many words of a document may be passed over without missing a similar window.
+    shortest = items.agg(F.min(F.size("shingles"))).first()[0]
+    step = longest_safe_step(shortest or 1, percent)
     texts = docs.select("doc_id", _words(F.col("text")).alias("words"))
-    spots = texts.select("doc_id", F.size("words").alias("doc_words"), F.posexplode(_shingles(F.col("words"))).alias("place", "shingle"))
+    # The outer form, since Spark would add a filter to the other that computes all shingles once more.
+    spots = texts.select("doc_id", F.size("words").alias("doc_words"), F.posexplode_outer(_shingles(F.col("words"), step)).alias("place", "shingle"))
     # Where a shingle is an item's fifth, the window starts four words earlier, but inside the document.
-    start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("item_place"), F.col("doc_words") - F.col("length")))
+    start = F.greatest(F.lit(0), F.least(F.col("place") * step - F.col("item_place"), F.col("doc_words") - F.col("length")))
     windows = stored(spots.join(aligned, "shingle").select("doc_id", "length", start.alias("start")).distinct())
 
-    texts = texts.join(windows.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = docs.select("doc_id", "text").join(windows.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", _words(F.col("text")).alias("words"))
     cut = texts.join(windows, "doc_id").select("doc_id", "length", "start", F.slice("words", F.col("start") + 1, F.col("length")).alias("words"))
     cut = stored(cut)
     window_prints = _fingerprints(cut, ["doc_id", "length", "start"]).withColumn("block", F.explode(_blocks(F.col("simhash"))))

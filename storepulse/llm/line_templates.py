@@ -4,8 +4,8 @@ A line goes down a tree of fixed depth: by its number of tokens, then by its
 leading tokens. A second tree uses the trailing tokens, for lines that vary at
 their start. In each leaf, the token most often seen at a place becomes part of
 the leaf's template, and lines that agree with it at most places belong to it, so
-names, numbers and small edits don't hide a recurring line. Tokens with digits
-count as one variable.
+names, numbers and small edits don't hide a recurring line. What follows a token's
+first digit counts as variable.
 
 Copies of whole documents repeat their lines too, but that is no reason to empty
 them. Only templates that recur in documents made up mostly of other text are
@@ -29,14 +29,18 @@ MIN_VARYING_TOKENS = 16
 #: Share of places at which a line must agree with its template.
 AGREEMENT = 0.7
 #: A document of which a larger share of words recurs is a copy as a whole.
-COPY_SHARE = 0.8
+COPY_SHARE = 0.5
 #: Least share of a template's documents that are not such copies.
-ORDINARY_SHARE = 0.1
+ORDINARY_SHARE = 0.2
 
 
-def line_tokens(line: Column) -> Column:
-    """Tokens of a line, with everything that holds a digit replaced by one variable."""
-    return F.split(F.regexp_replace(F.trim(line), r"\S*\d\S*", "<*>"), r"\s+")
+def lines_of(docs: DataFrame) -> DataFrame:
+    """doc_id, place (from 0) and tokens of every line; tokens are cut at their first digit, where a variable begins."""
+    masked = F.regexp_replace("text", r"[0-9]\S*", "<*>")
+    # Tokens are made before lines are spread over rows, so that they are made once however often they are used.
+    # The outer form is needed for that too: for the other, Spark adds a filter that computes the whole array again.
+    tokens = F.transform(F.split(masked, "\n"), lambda line: F.split(F.trim(line), r"\s+"))
+    return docs.select("doc_id", F.posexplode_outer(tokens).alias("place", "tokens")).filter(F.size("tokens") >= MIN_TOKENS)
 
 
 def recurring_lines(docs: DataFrame, *, min_docs: int = 3) -> DataFrame:
@@ -45,23 +49,21 @@ def recurring_lines(docs: DataFrame, *, min_docs: int = 3) -> DataFrame:
     A template is dropped if it occurs in at least ``min_docs`` documents that
     are not copies as a whole.
     """
-    split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).filter("length(line) > 8")
-    split = split.select("doc_id", "place", line_tokens(F.col("line")).alias("tokens")).filter(F.size("tokens") >= MIN_TOKENS)
+    split = lines_of(docs)
     size = F.size("tokens").alias("size")
-    leaves = F.array(F.xxhash64(F.lit(0), F.size("tokens"), F.slice("tokens", 1, DEPTH)), F.xxhash64(F.lit(1), F.size("tokens"), F.slice("tokens", -DEPTH, DEPTH)))
-    hashed = split.select("doc_id", "place", size, F.xxhash64("tokens").alias("line"), leaves.alias("leaves"))
-    lines = stored(hashed)
+    leading, trailing = (F.xxhash64(F.lit(side), F.size("tokens"), F.slice("tokens", start, DEPTH)).alias(side) for side, start in (("head", 1), ("tail", -DEPTH)))
+    lines = stored(split.select("doc_id", "place", size, F.xxhash64("tokens").alias("line"), leading, trailing))
 
     # Equal lines first: whatever follows sees each different line once, with the number of its documents.
-    different = lines.groupBy("line", "doc_id").agg(F.first("size").alias("size"), F.first("leaves").alias("leaves"))
-    different = stored(different.groupBy("line").agg(F.count("*").alias("docs"), F.first("size").alias("size"), F.first("leaves").alias("leaves")))
-    long_lines = different.filter(F.col("size") >= MIN_VARYING_TOKENS).select("line", "docs", F.explode("leaves").alias("leaf"))
+    same = [F.max(c).alias(c) for c in ("size", "head", "tail")]
+    different = stored(lines.groupBy("line", "doc_id").agg(*same).groupBy("line").agg(F.count("*").alias("docs"), *same))
+    long_lines = different.filter(F.col("size") >= MIN_VARYING_TOKENS).select("line", "docs", F.explode(F.array("head", "tail")).alias("leaf"))
     shared = long_lines.groupBy("leaf").agg(F.sum("docs").alias("n"), F.count("*").alias("lines")).filter((F.col("n") >= min_docs) & (F.col("lines") > 1))
     members = stored(long_lines.join(shared.select("leaf"), "leaf"))
     # The tokens themselves are read again, only for the lines of shared leaves.
     wanted = stored(members.select("line").distinct())
-    texts = split.select(F.xxhash64("tokens").alias("line"), F.transform("tokens", lambda t: F.xxhash64(t)).alias("tokens"))
-    texts = texts.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("tokens").alias("tokens"))
+    texts = split.filter(F.size("tokens") >= MIN_VARYING_TOKENS).withColumn("line", F.xxhash64("tokens")).join(wanted, "line", "left_semi")
+    texts = texts.select("line", F.transform("tokens", lambda t: F.xxhash64(t)).alias("tokens")).groupBy("line").agg(F.first("tokens").alias("tokens"))
     members = stored(members.join(texts, "line"))
     at_place = members.select("leaf", "docs", F.posexplode("tokens").alias("spot", "token")).groupBy("leaf", "spot", "token").agg(F.sum("docs").alias("n"))
     usual = at_place.groupBy("leaf", "spot").agg(F.max(F.struct("n", "token"))["token"].alias("token"))
