@@ -111,13 +111,15 @@ def _difference(a: str, b: str) -> Column:
     return sum(bits[1:], bits[0])
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
-    pairs = stored(pairs)
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(ids, "doc_id", "left_semi")
+def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """doc_id and full shingle set of the documents in ``ids``."""
     hashes = lambda texts: [shingles(t, size).view(np.int64) for t in texts]
-    sets = stored(with_computed(texts, "shingles", T.ArrayType(T.LongType()), ["text"], hashes).select("doc_id", "shingles"))
+    wanted = docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    return stored(with_computed(wanted, "shingles", T.ArrayType(T.LongType()), ["text"], hashes).select("doc_id", "shingles"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
     left, right = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.join(left, "a").join(right, "b").filter(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
@@ -152,7 +154,9 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
         return pairs.filter(sizes & (_difference("sketch_a", "sketch_b") <= differing_bits(percent / 100))).select("a", "b")
 
     with_hub = placed.join(hubs, "bucket").filter("doc_id <> hub").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
-    links = stored(_confirmed(comparable(with_hub), docs, shingle_words, percent))
+    likely = stored(comparable(with_hub))
+    sets = _sets(docs, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), shingle_words)
+    links = stored(_confirmed(likely, sets, percent))
     groups = connected_components(links)
 
     # Members that no hub has joined to the rest of their bucket.
@@ -161,14 +165,22 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
     main = placed.join(split.select("bucket"), "bucket").groupBy("bucket", "component").agg(F.count("*").alias("n"))
     main = main.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("main"))
-    rest = stored(placed.join(main, "bucket").join(sketches, "doc_id"))
-    apart = rest.filter("component <> main").select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "sketch", "n")))
-    others = rest.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "sketch", "n")))
+    rest = stored(placed.join(main, "bucket"))
+    # A shingle that only one of them has cannot be shared, which bounds every similarity before any pair is formed.
+    sets = _sets(docs, rest, shingle_words)
+    own = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    own = own.filter("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    known = stored(sketches.join(rest.select("doc_id").distinct(), "doc_id").join(own, "doc_id", "left").fillna(0, ["own"]))
+    able = rest.join(known.filter(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")), "doc_id")
+    columns = ("doc_id", "component", "sketch", "n", "own")
+    apart = able.filter("component <> main").select("bucket", *(F.col(c).alias(f"{c}_a") for c in columns))
+    others = able.select("bucket", *(F.col(c).alias(f"{c}_b") for c in columns))
+    most = F.least(F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b"))
+    possible = 100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)
     close = _difference("sketch_a", "sketch_b") <= differing_bits(percent / 100)
-    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    late = apart.join(others, "bucket").filter((F.col("component_a") != F.col("component_b")) & sizes & close)
+    late = apart.join(others, "bucket").filter((F.col("component_a") != F.col("component_b")) & possible & close)
     late = late.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct().join(with_hub, ["a", "b"], "left_anti")
-    more = stored(_confirmed(late, docs, shingle_words, percent))
+    more = stored(_confirmed(late, sets, percent))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
