@@ -8,8 +8,9 @@ which pairs can be similar at all. What remains is confirmed on the full sets.
 
 No bucket's pairs are listed in full. Each bucket's members are first compared
 with one hub, the member found in the largest buckets, which joins most copies
-of a text at once. Only members that are still apart afterwards are compared with
-the rest of their bucket.
+of a text at once. Where members are still apart, a second hub follows: the one
+with the fewest shingles of its own. Only what neither hub joins is compared with
+the rest of its bucket.
 """
 
 from __future__ import annotations
@@ -28,11 +29,12 @@ from storepulse.llm.scratch import stored
 
 #: A pair with similarity 0.8 shares no band with a probability of 5e-8.
 BANDS, ROWS_PER_BAND = 32, 4
-SAMPLES = BANDS * ROWS_PER_BAND
+#: The bands use the first half of the samples, the sketch all of them.
+SAMPLES = 2 * BANDS * ROWS_PER_BAND
 SKETCH_BITS = 1024
 REMEMBERED_WORDS = 400_000
 #: Standard errors of the sketch's estimate by which a pair may fall short and still be checked.
-MARGIN = 5
+MARGIN = 4
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(20)
@@ -91,7 +93,7 @@ def signature(text: str | None, size: int) -> tuple:
     for start in range(0, len(values), 4096):
         np.minimum(least, (values[start : start + 4096, None] * _FACTORS + _ADDENDS).min(axis=0), out=least)
     numbered = _scrambled(least + np.arange(SAMPLES, dtype=np.uint64) * _MIX)
-    bands = numbered.reshape(BANDS, ROWS_PER_BAND)
+    bands = numbered[: BANDS * ROWS_PER_BAND].reshape(BANDS, ROWS_PER_BAND)
     keys = bands[:, 0]
     for row in range(1, ROWS_PER_BAND):
         keys = _scrambled(keys + bands[:, row])
@@ -146,43 +148,50 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     hubs = placed.join(weight, "doc_id").groupBy("bucket").agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("hub"))
     sketches = heads.select("doc_id", "sketch", F.col("n_shingles").alias("n"))
 
-    def comparable(pairs: DataFrame) -> DataFrame:
-        """Pairs whose set sizes and sketches allow the similarity."""
-        for side in "ab":
-            pairs = pairs.join(sketches.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}"), F.col("n").alias(f"n_{side}")), side)
-        sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-        return pairs.filter(sizes & (_difference("sketch_a", "sketch_b") <= differing_bits(percent / 100))).select("a", "b")
+    close = _difference("sketch_a", "sketch_b") <= differing_bits(percent / 100)
 
-    with_hub = placed.join(hubs, "bucket").filter("doc_id <> hub").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
-    likely = stored(comparable(with_hub))
+    # Of several hubs, the one with the most similar sketch is tried first.
+    with_hub = placed.join(hubs, "bucket").filter("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+    for side in "ab":
+        with_hub = with_hub.join(sketches.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}"), F.col("n").alias(f"n_{side}")), side)
+    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    nearest = with_hub.filter(sizes & close).groupBy("a").agg(F.min(F.struct(_difference("sketch_a", "sketch_b"), "b"))["b"].alias("b"))
+    likely = stored(nearest.select("a", "b"))
     sets = _sets(docs, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), shingle_words)
     links = stored(_confirmed(likely, sets, percent))
     groups = connected_components(links)
 
-    # Members that no hub has joined to the rest of their bucket.
-    label = F.coalesce("component", "doc_id").alias("component")
-    placed = placed.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("bucket", "doc_id", label)
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    main = placed.join(split.select("bucket"), "bucket").groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    main = main.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("main"))
-    rest = stored(placed.join(main, "bucket"))
-    # A shingle that only one of them has cannot be shared, which bounds every similarity before any pair is formed.
-    sets = _sets(docs, rest, shingle_words)
-    own = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
-    own = own.filter("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
-    known = stored(sketches.join(rest.select("doc_id").distinct(), "doc_id").join(own, "doc_id", "left").fillna(0, ["own"]))
-    able = rest.join(known.filter(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")), "doc_id")
-    columns = ("doc_id", "component", "sketch", "n", "own")
-    apart = able.filter("component <> main").select("bucket", *(F.col(c).alias(f"{c}_a") for c in columns))
-    others = able.select("bucket", *(F.col(c).alias(f"{c}_b") for c in columns))
-    most = F.least(F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b"))
-    possible = 100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)
-    close = _difference("sketch_a", "sketch_b") <= differing_bits(percent / 100)
-    late = apart.join(others, "bucket").filter((F.col("component_a") != F.col("component_b")) & possible & close)
-    late = late.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct().join(with_hub, ["a", "b"], "left_anti")
-    more = stored(_confirmed(late, sets, percent))
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    known = None
+    for with_all in (False, True):
+        # Buckets whose members are not all joined yet.
+        label = F.coalesce("component", "doc_id").alias("component")
+        labelled = placed.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("bucket", "doc_id", label)
+        sizes_of_parts = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+        split = sizes_of_parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component"))["component"].alias("main"))
+        rest = stored(labelled.join(split.filter("parts > 1").select("bucket", "main"), "bucket"))
+        if known is None:
+            # A shingle that only one of them has cannot be shared, which bounds every similarity before any pair is formed.
+            sets = _sets(docs, rest, shingle_words)
+            own = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+            own = own.filter("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+            known = sketches.join(rest.select("doc_id").distinct(), "doc_id").join(own, "doc_id", "left").fillna(0, ["own"])
+            known = stored(known.filter(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")))
+        able = rest.join(known, "doc_id")
+        if with_all:
+            first = able.filter("component <> main")
+        else:
+            central = able.groupBy("bucket").agg(F.min(F.struct(F.col("own") / F.col("n"), "doc_id"))["doc_id"].alias("central"))
+            first = able.join(central, "bucket").filter("doc_id = central")
+        columns = ("doc_id", "component", "sketch", "n", "own")
+        first, second = (side.select("bucket", *(F.col(c).alias(f"{c}_{x}") for c in columns)) for side, x in ((first, "a"), (able, "b")))
+        most = F.least(F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b"))
+        possible = 100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)
+        pairs = first.join(second, "bucket").filter((F.col("component_a") != F.col("component_b")) & possible & close)
+        pairs = stored(pairs.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())
+        more = stored(_confirmed(pairs, sets, percent))
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = connected_components(links)
 
     found = classes.join(groups.withColumnRenamed("id", "class"), "class", "left").select("digest", F.coalesce("component", "class").alias("component"))
     return signed.select("doc_id", "n_shingles", "digest").join(found, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
