@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,17 @@ from pyspark.sql.pandas.types import to_arrow_type
 ROWS_AT_ONCE = 512
 
 
+def workers_import_library(df: DataFrame) -> DataFrame:
+    """``df``; Python workers that see the driver's files will find this library where the driver does.
+
+    Elsewhere it must be installed or sent with ``--py-files``.
+    """
+    root, environment = str(Path(__file__).resolve().parents[2]), df.sparkSession.sparkContext.environment
+    if root not in environment.get("PYTHONPATH", "").split(os.pathsep):
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [environment.get("PYTHONPATH"), root]))
+    return df
+
+
 def free_name(df: DataFrame, wish: str) -> str:
     """``wish``, with underscores added until no column of ``df`` has that name in any case."""
     taken = {c.lower() for c in df.columns}
@@ -41,7 +54,7 @@ def with_computed(df: DataFrame, name: str, kind: T.DataType, inputs: list[str],
                     values = pa.array(values, arrow_kind)
                 yield pa.RecordBatch.from_arrays([*part.columns, values], names)
 
-    return df.mapInArrow(run, schema)
+    return workers_import_library(df).mapInArrow(run, schema)
 
 
 def share_of(df: DataFrame, key: str, rows: int) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storepulse.llm.columns import with_computed
+from storepulse.llm.columns import with_computed, workers_import_library
 
 #: Lower-case ASCII letters, digits and all characters beyond ASCII, as UTF-8.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -135,7 +135,7 @@ def notice_word_frequency(docs: DataFrame, notices: dict[str, str]) -> dict[byte
                 total.update(wanted.intersection(WORD.findall(_lower(text))))
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.binary()), pa.array(list(total.values()), pa.int64())], ["word", "docs"])
 
-    counts = docs.select("text").mapInArrow(count, "word binary, docs long").groupBy("word").agg(F.sum("docs").alias("docs"))
+    counts = workers_import_library(docs.select("text")).mapInArrow(count, "word binary, docs long").groupBy("word").agg(F.sum("docs").alias("docs"))
     return {bytes(r["word"]): r["docs"] for r in counts.collect()}
 
 

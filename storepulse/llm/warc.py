@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.llm.columns import workers_import_library
 from storepulse.llm.scratch import stored
 
 MAGIC = "WARC/1.1\r\n"
@@ -135,7 +136,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     parsed = _parsed(F.col("value"))
     heads = segments.select("file", "block", "at", F.octet_length("value").cast("long").alias("size"), *(c.alias(n) for n, c in parsed.items()))
     schema = ", ".join(f"{n} {k}" for n, k in heads.dtypes) + ", pieces array<long>"
-    records = stored(heads.groupBy("file").applyInPandas(_chain, schema))
+    records = stored(workers_import_library(heads).groupBy("file").applyInPandas(_chain, schema))
     result = ["record_id", "record_type", "refers_to", "payload_bytes", "stated_digest", "digits"]
     # Payloads that contain the magic were cut there: put their pieces together again.
     cut = stored(records.filter("size(pieces) > 1").select(F.col("at").alias("record"), F.posexplode("pieces").alias("place", "at")))
