@@ -18,8 +18,8 @@ HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 
 # Order creation times look like 2024-03-10 14:56:49.
-ORDER_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-BIRTHDAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ORDER_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+BIRTHDAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from storepulse.functions.text import trimmed
 
 # An optional minus, digits, and optionally a point with one or two digits.
-PLAIN_AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+# More than 16 digits before the point don't fit the amount type.
+PLAIN_AMOUNT_PATTERN = r"^-?0*[0-9]{1,16}(\.[0-9]{1,2})?\z"
 AMOUNT_TYPE = "decimal(18,2)"
 TOTAL_TYPE = "decimal(38,2)"
 

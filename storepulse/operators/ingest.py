@@ -34,7 +34,9 @@ def _body_object() -> Column:
 
 def classify_logs(raw: DataFrame) -> DataFrame:
     """Adds ``_fields`` (the body's fields) and ``reason`` (null for a good body)."""
-    parsed = F.expr("try_parse_json(body)")
+    # The parser stops after the first value. Text after it breaks one of these two wrappers, or adds an element.
+    listed = F.expr("try_variant_get(try_parse_json(concat('[', body, ']')), '$', 'array<variant>')")
+    parsed = F.when(F.expr("try_parse_json(concat('{\"v\":', body, '}'))").isNotNull() & (F.size(listed) == 1), F.lit(True))
     reason = (F.when(F.col("body").isNull() | F.col("body").rlike(r"^\s*$"), "empty")
               .when(parsed.isNull(), "not_json")
               .when(F.col("_fields").isNull(), "not_object"))

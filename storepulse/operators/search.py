@@ -21,9 +21,6 @@ from storepulse.functions.text import TOKEN_PATTERN, keyword_tokens, tokens
 K1 = 1.2
 B = 0.75
 SCORE_DECIMALS = 6
-# Keyword lists up to this length are matched with an inline token array and
-# a broadcast (keyword, token) table; longer lists use an ordinary join.
-MAX_INLINE_KEYWORDS = 10_000
 
 
 def keyword_token_list(df: DataFrame, keyword: str, pattern: str = TOKEN_PATTERN) -> list[str]:
@@ -113,7 +110,8 @@ def bm25_scores(docs: DataFrame, keyword: str, k1: float = K1, b: float = B,
         F.count("*").alias("_n"), F.avg("_dl").alias("_avgdl"),
         *[F.count_if(F.col(f"_tf{i}") > 0).alias(f"_df{i}") for i in range(len(terms))])
     scored = d.join(F.broadcast(stats), by, "inner")
-    norm = F.lit(1 - b) + F.lit(b) * F.col("_dl") / F.col("_avgdl")
+    # Where no name of a date has a token, the mean length is 0 and nothing scores.
+    norm = F.lit(1 - b) + F.coalesce(F.try_divide(F.lit(b) * F.col("_dl"), F.col("_avgdl")), F.lit(0.0))
     score = F.lit(0.0)
     for i in range(len(terms)):
         df_t, tf = F.col(f"_df{i}"), F.col(f"_tf{i}")
@@ -203,22 +201,14 @@ def sale_search(docs: DataFrame, keyword: str, page: int = 1, size: int = 10) ->
 def search_facets_by_keyword(docs: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Hit totals and age and gender shares for many keywords in one pass.
 
-    Each document keeps only the tokens some keyword has (an in-row
-    intersection with a constant array), and only those meet the small
-    (keyword, token) table, so the work is one scan of the documents.
+    Document tokens meet the (keyword, token) table in one join, whose strategy
+    is left to the optimizer, so the list may have any length.
     """
     spark = docs.sparkSession
     distinct = list(dict.fromkeys(keywords))
     kw = spark.createDataFrame([(k,) for k in distinct], "keyword string")
     kw_tokens = kw.select("keyword", F.explode(keyword_tokens_col("keyword")).alias("token")).distinct()
     doc_tokens = F.array_distinct(tokens("sku_name"))
-    if len(distinct) <= MAX_INLINE_KEYWORDS:
-        # A short list: keep only the tokens some keyword has, inside each row,
-        # and broadcast the (keyword, token) table, whose size the list bounds.
-        all_tokens = sorted({t for k in distinct for t in keyword_token_list(docs, k)})
-        doc_tokens = F.array_intersect(doc_tokens, F.array(*[F.lit(t) for t in all_tokens])
-                                       if all_tokens else F.array().cast("array<string>"))
-        kw_tokens = F.broadcast(kw_tokens)
     matched = (docs.select("order_detail_id", "user_age", "user_gender", doc_tokens.alias("m"))
                .where(F.size("m") > 0)
                .select("order_detail_id", "user_age", "user_gender", F.explode("m").alias("token")))

@@ -88,7 +88,8 @@ def dau_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active devices per date, as the streaming count table holds them."""
     root = run_folder(spark, "dau_counts")
     counts = jobs.dau_count_table(spark, f"{root}/counts")
-    _finish(jobs.dau_count_job(_feed(spark, data_dir, "startup_log"), counts, f"{root}/checkpoint",
+    seen = BatchLog(spark, f"{root}/seen", partition_by=["log_date"])
+    _finish(jobs.dau_count_job(_feed(spark, data_dir, "startup_log"), counts, seen, f"{root}/checkpoint",
                                AVAILABLE_NOW))
     return counts.read().select("log_date", F.col("dau").cast("long").alias("dau"))
 

@@ -111,6 +111,14 @@ class BatchLog:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by, BATCH_COLUMN).format(self.fmt).save(self.path))
 
+    def before(self, batch_id: int) -> DataFrame | None:
+        """Rows of all earlier batches; ``None`` before the first write."""
+        try:
+            stored = self.spark.read.format(self.fmt).load(self.path)
+        except AnalysisException:
+            return None
+        return stored.where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
+
     def read(self) -> DataFrame | None:
         try:
             return self.spark.read.format(self.fmt).load(self.path).drop(BATCH_COLUMN)

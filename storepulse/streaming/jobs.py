@@ -137,7 +137,8 @@ def daily_active_job(startup_stream: DataFrame, table: KeyedTable, rejects: Batc
         if current is not None:
             # Only the stored rows of this batch's keys are merged; the
             # date filter prunes folders before the key semi-join.
-            stored = table.raw().where(F.col("log_date").isin(*dates)).join(
+            # A retried batch is compared with the batches before it, not with itself.
+            stored = current.where(F.col("log_date").isin(*dates) & (F.col("_batch") < batch_id)).join(
                 firsts.select("log_date", "mid"), ["log_date", "mid"], "left_semi")
             # Cut the lineage to the table before writing into it.
             changed = _better(firsts, table.merge(stored), mode)
@@ -163,50 +164,35 @@ def _first_with_seq(starts: DataFrame) -> DataFrame:
     return best.select("log_date", "mid", *[F.col(f"b.{f}").alias(f) for f in fields])
 
 
-def dau_count_job(startup_stream: DataFrame, counts: KeyedTable, checkpoint: str,
-                  trigger: dict | None = None, lateness_days: int | None = None) -> StreamingQuery:
+def dau_count_job(startup_stream: DataFrame, counts: KeyedTable, seen: BatchLog, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
     """Active devices per local date, upserted after every batch.
 
-    The (date, device) pairs seen so far live in the query's state store
-    (checkpointed with each batch), so each batch passes on only pairs never
-    seen before; their counts are added to the stored totals of the batches
-    before it. A retried batch recomputes from those earlier totals, so it
-    never counts twice. Late startups count whatever their delay.
-
-    With ``lateness_days`` the state is bounded: each pair is tied to the end
-    of its local day and the watermark trails the latest day seen by that
-    many days, so pairs of older days are evicted. Startups for those days
-    are then dropped too (before the count, at the same threshold as the
-    eviction), so no device is ever counted twice for a day.
+    ``seen`` holds the (date, device) pairs counted so far, by date. A batch
+    reads those of its own dates and adds only new pairs, so the query keeps no
+    state and a late startup counts whatever its delay. A retried batch looks
+    only at earlier batches, so it never counts twice.
     """
-    starts = act.startups(startup_stream).select("log_date", "mid")
-    if lateness_days is not None:
-        day_end = F.timestamp_seconds((F.unix_date("log_date").cast("long") + 1) * 86_400
-                                      - LOCAL_OFFSET_HOURS * 3_600)
-        pairs = (starts.withColumn("day_end", day_end)
-                 .withWatermark("day_end", f"{int(lateness_days)} days")
-                 .dropDuplicates(["log_date", "mid", "day_end"]).select("log_date", "mid"))
-    else:
-        pairs = starts.dropDuplicates(["log_date", "mid"])
-
     def handle(batch: DataFrame, batch_id: int) -> None:
+        pairs = act.startups(batch).select("log_date", "mid").distinct()
+        dates = _distinct_values(pairs, "log_date")
+        if not dates:
+            return
+        known = seen.before(batch_id)
+        if known is not None:
+            known = known.where(F.col("log_date").isin(*dates))
+            pairs = pairs.join(known, ["log_date", "mid"], "left_anti")
+        fresh = pairs.checkpoint(eager=True)
+        totals = fresh.groupBy("log_date").agg(F.count("*").alias("dau"))
         stored = counts.raw()
-        if lateness_days is not None and stored is not None:
-            # The latest day counted before this batch sets the watermark the
-            # state store used; pairs of days behind it may have been evicted.
-            latest = stored.where(F.col("_batch") < batch_id).agg(F.max("log_date")).first()[0]
-            if latest is not None:
-                batch = batch.where(F.col("log_date") >= F.date_sub(F.lit(latest), int(lateness_days)))
-        delta = batch.groupBy("log_date").agg(F.count("*").alias("added"))
-        if stored is None:
-            totals = delta.select("log_date", F.col("added").alias("dau"))
-        else:
-            before = counts.merge(stored.where(F.col("_batch") < batch_id))
-            totals = (delta.join(before, "log_date", "left")
-                      .select("log_date", (F.coalesce("dau", F.lit(0)) + F.col("added")).alias("dau")))
+        if stored is not None:
+            before = counts.merge(stored.where(F.col("_batch") < batch_id)).withColumnRenamed("dau", "had")
+            totals = (totals.join(before, "log_date", "left")
+                      .select("log_date", (F.coalesce("had", F.lit(0)) + F.col("dau")).alias("dau")))
         counts.upsert(totals.checkpoint(eager=True), batch_id)
+        seen.append(fresh, batch_id)
 
-    return _start(pairs, handle, checkpoint, "dau_counts", trigger)
+    return _start(startup_stream, handle, checkpoint, "dau_counts", trigger)
 
 
 def dau_count_table(spark, path: str) -> KeyedTable:
@@ -346,6 +332,8 @@ def coupon_alert_job(event_stream: DataFrame, history: BatchLog, alerts: KeyedTa
         good = (batch.where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
                 .select("seq", "mid", "uid", "evid", "itemid", "ts")
                 .withColumn("log_date", local_date("ts")))
+        if good.isEmpty():
+            return
         # Sorted by time inside each file, so a time range skips row groups.
         history.append(good.sortWithinPartitions("log_date", "ts"), batch_id)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, duck_rows
+from comparison import assert_same, duck_rows
 
 from storepulse.plans import activity as q
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same
+from comparison import assert_same
 
 from storepulse.operators import alerts as al
 from storepulse.plans import alerts as q

@@ -119,3 +119,25 @@ def test_redelivered_order_counts_once_whatever_its_status(spark):
     total = rev.gmv_total(rev.order_amounts(orders), "2024-03-10").first()["gmv"]
     assert float(total) == 30.30
     assert rev.order_table(orders).count() == 2
+
+
+def test_order_times_and_amounts_are_exact(spark):
+    from storepulse.functions.clock import order_time_valid
+    from storepulse.functions.money import amount_valid
+
+    times = spark.createDataFrame([("2024-03-10 14:56:49",), ("2024-03-10 14:56:49\n",)], "t string")
+    assert [r[0] for r in times.select(order_time_valid("t")).collect()] == [True, False]
+    amounts = spark.createDataFrame([("9" * 16 + ".99",), ("9" * 17,), ("0" * 9 + "1" * 16,)], "a string")
+    assert [r[0] for r in amounts.select(amount_valid("a")).collect()] == [True, False, True]
+
+
+def test_log_bodies_with_text_after_the_object_are_rejected(spark):
+    import datetime as dt
+
+    from storepulse.operators.ingest import log_rejects
+
+    bodies = ['{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}', '[1]', ' {"a":1} ']
+    raw = spark.createDataFrame([(i, dt.datetime(2024, 1, 1), b) for i, b in enumerate(bodies)],
+                                "log_id long, received_at timestamp, body string")
+    found = {r["log_id"]: r["reason"] for r in log_rejects(raw).collect()}
+    assert found == {0: "not_json", 1: "not_json", 2: "not_json", 4: "not_object"}

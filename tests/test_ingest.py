@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 import pytest
-from conftest import assert_same, duck_rows
+from comparison import assert_same, duck_rows
 
 from storepulse.operators import ingest as ing
 from storepulse.plans import ingest as q

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same
+from comparison import assert_same
 
 from storepulse.plans import revenue as r
 from storepulse.plans import sales as s

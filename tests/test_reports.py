@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same
+from comparison import assert_same
 
 from storepulse.plans import activity as a
 from storepulse.plans import reports as q

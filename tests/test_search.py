@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same
+from comparison import assert_same
 
 from storepulse.functions.money import share
 from storepulse.operators import search as se
@@ -96,11 +96,20 @@ def test_sale_search_sections(spark, sf001):
     assert len(sections.get("hit", [])) == min(10, int(total))
 
 
-def test_long_keyword_lists_use_a_plain_join(spark, monkeypatch):
+def test_long_keyword_lists_start_no_job_per_keyword(spark):
     import datetime as dt
     docs = spark.createDataFrame([("1", "red bolt", "F", 19, dt.date(2024, 3, 10)),
                                   ("2", "blue widget", "M", 30, dt.date(2024, 3, 10))], DOC_SCHEMA)
-    short = {r["keyword"]: r["total"] for r in se.search_facets_by_keyword(docs, ["red", "widget", "x"]).collect()}
-    monkeypatch.setattr(se, "MAX_INLINE_KEYWORDS", 1)
-    long = {r["keyword"]: r["total"] for r in se.search_facets_by_keyword(docs, ["red", "widget", "x"]).collect()}
-    assert short == long == {"red": 1, "widget": 1, "x": 0}
+    keywords = ["red", "widget", "x"] + [f"word{i}" for i in range(1000)]
+    group = spark.sparkContext
+    group.setJobGroup("building facets", "")
+    found = se.search_facets_by_keyword(docs, keywords)
+    assert not group.statusTracker().getJobIdsForGroup("building facets")
+    totals = {r["keyword"]: r["total"] for r in found.collect()}
+    assert len(totals) == 1003 and {k: totals[k] for k in keywords[:4]} == {"red": 1, "widget": 1, "x": 0, "word0": 0}
+
+
+def test_names_without_tokens_score_nothing(spark):
+    import datetime as dt
+    docs = spark.createDataFrame([("1", "!!", "F", 19, dt.date(2024, 3, 10))], DOC_SCHEMA)
+    assert se.rank_hits(docs, "red").collect() == []

@@ -6,7 +6,7 @@ import json
 import os
 
 import pytest
-from conftest import assert_same, duck_rows, normalize
+from comparison import assert_same, duck_rows, normalize
 from pyspark.sql import functions as F
 
 from storepulse import schemas
@@ -141,7 +141,8 @@ def test_dau_counts_across_batches_and_restart(spark, sf001, tmp_path):
     ck = str(tmp_path / "ck")
     for i, p in enumerate(paths):
         _land(p, feed, i)
-        q = jobs.dau_count_job(read_file_feed(spark, feed, schemas.STARTUP, max_files_per_trigger=1), counts, ck, ONCE)
+        q = jobs.dau_count_job(read_file_feed(spark, feed, schemas.STARTUP, max_files_per_trigger=1), counts,
+                               BatchLog(spark, str(tmp_path / "seen"), ["log_date"]), ck, ONCE)
         q.awaitTermination()
         assert q.exception() is None
     assert_same(counts.read().select("log_date", "dau"), sf001, qa.DAU_BY_DATE_SQL)
@@ -209,7 +210,7 @@ def test_redelivered_batch_leaves_tables_unchanged(spark, sf001, tmp_path):
         qa_ = jobs.daily_active_job(read_file_feed(spark, feed, schemas.STARTUP, max_files_per_trigger=1),
                                     table, rejects, metrics, ck_a, trigger=ONCE)
         qc_ = jobs.dau_count_job(read_file_feed(spark, feed, schemas.STARTUP, max_files_per_trigger=1),
-                                 counts, ck_c, ONCE)
+                                 counts, BatchLog(spark, str(tmp_path / "seen"), ["log_date"]), ck_c, ONCE)
         for q in (qa_, qc_):
             q.awaitTermination()
             assert q.exception() is None
@@ -300,19 +301,19 @@ def test_two_batches_of_hand_made_startups(spark, tmp_path):
     assert hours == {"earliest": [0, 8, 10], "arrival": [0, 9, 10]}
 
 
-def test_dau_counts_with_bounded_state_match_when_nothing_is_too_late(spark, sf001, tmp_path):
+def test_dau_counts_over_several_batches(spark, sf001, tmp_path):
     paths, feed = _feed_folder(tmp_path, spark, sf001, "startup_log", parts=2)
     for i, p in enumerate(paths):
         _land(p, feed, i)
     counts = jobs.dau_count_table(spark, str(tmp_path / "counts"))
     q = jobs.dau_count_job(read_file_feed(spark, feed, schemas.STARTUP, max_files_per_trigger=1), counts,
-                           str(tmp_path / "ck"), ONCE, lateness_days=30)
+                           BatchLog(spark, str(tmp_path / "seen"), ["log_date"]), str(tmp_path / "ck"), ONCE)
     q.awaitTermination()
     assert q.exception() is None
     assert_same(counts.read().select("log_date", "dau"), sf001, qa.DAU_BY_DATE_SQL)
 
 
-def test_dau_counts_with_bounded_state_drop_rows_behind_the_watermark(spark, tmp_path):
+def test_dau_counts_include_very_late_startups(spark, tmp_path):
     import datetime as dt
 
     def ms(day):
@@ -328,8 +329,30 @@ def test_dau_counts_with_bounded_state_drop_rows_behind_the_watermark(spark, tmp
         _land(str(tmp_path / f"b{i}"), str(landing), i)
     counts = jobs.dau_count_table(spark, str(tmp_path / "counts"))
     q = jobs.dau_count_job(read_file_feed(spark, str(landing), schemas.STARTUP, max_files_per_trigger=1),
-                           counts, str(tmp_path / "ck"), ONCE, lateness_days=1)
+                           counts, BatchLog(spark, str(tmp_path / "seen"), ["log_date"]), str(tmp_path / "ck"), ONCE)
     q.awaitTermination()
     assert q.exception() is None
     got = {r["log_date"]: r["dau"] for r in counts.read().collect()}
-    assert got == {dt.date(2024, 1, 10): 3}
+    assert got == {dt.date(2024, 1, 10): 3, dt.date(2024, 1, 1): 1}
+
+
+def test_alert_job_survives_a_first_batch_without_good_events(spark, tmp_path):
+    import datetime as dt
+
+    arrived, start = dt.datetime(2024, 1, 2, 12), 1_704_168_000_000
+    names = schemas.EVENT.fieldNames()
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    bad = [dict(seq=1, arrival_ts=arrived, mid=None, uid="a", evid="coupon", ts=start)]
+    good = [dict(seq=i, arrival_ts=arrived, mid="m", uid=f"u{i}", evid="coupon", ts=start + i) for i in (2, 3, 4)]
+    for i, rows in enumerate((bad, good)):
+        df = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schemas.EVENT)
+        df.coalesce(1).write.parquet(str(tmp_path / f"b{i}"))
+        _land(str(tmp_path / f"b{i}"), str(landing), i)
+    alerts = jobs.alert_table(spark, str(tmp_path / "alerts"))
+    q = jobs.coupon_alert_job(read_file_feed(spark, str(landing), schemas.EVENT, max_files_per_trigger=1),
+                              BatchLog(spark, str(tmp_path / "events"), ["log_date"]), alerts,
+                              BatchLog(spark, str(tmp_path / "rejects")), str(tmp_path / "ck"), trigger=ONCE)
+    q.awaitTermination()
+    assert q.exception() is None
+    assert {r["mid"] for r in alerts.read().where("fired").collect()} == {"m"}
