@@ -33,7 +33,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Cuts a text only where SPLIT does too, so what stands between can be encoded once and remembered.
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Chunks and token pairs that an encoder remembers at most, each.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 class ByteBpe:
