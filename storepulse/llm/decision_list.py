@@ -133,7 +133,7 @@ def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
         s["n_dup_lines"].alias("n_dup_lines"), s["n_repeat_words"].alias("n_repeat_words"),
         base_failed(s).alias("base_failed"),
         (~base_failed(s) & rejected_by(rules, s).isNull()).alias("kept"), rejected_by(rules, s).alias("rule"),
-    )
+    )
 
 
 def keep_good_texts(docs: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -62,7 +62,7 @@ FOUND = T.StructType(
         T.StructField("score", T.DoubleType()),
         T.StructField("blocks", T.ArrayType(T.StructType([T.StructField("label", T.StringType()), T.StructField("start", T.LongType()), T.StructField("containment", T.DoubleType())]))),
     ]
-)
+)
 
 
 def _lower(text: str | None) -> bytes:
@@ -121,7 +121,7 @@ def scan(text: str | None, index: NoticeIndex) -> dict:
         "first_word": places[0] if places else None, "last_word": places[-1] if places else None,
         "base_labels": ",".join(sorted(base)), "labels": ",".join(sorted(labels)),
         "score": 1.0 if base else max((b["containment"] for b in blocks), default=0.0), "blocks": blocks,
-    }
+    }
 
 
 def notice_word_frequency(docs: DataFrame, notices: dict[str, str]) -> dict[bytes, int]:

@@ -153,7 +153,7 @@ LABELLED_BLOCKS = (
     (50, 0.0, 30, 0.0, 40, 0.0, 0, 0, 0, 1, 0), (7, 0.0, 4, 0.0, 60, 0.0, 0, 0, 1, 1, 0), (40, 0.0, 50, 0.0, 3, 0.0, 0, 0, 0, 0, 1),
     (1, 1.0, 1, 1.0, 0, 0.0, 0, 0, 0, 0, 0), (2, 1.0, 40, 0.0, 0, 0.0, 0, 0, 0, 0, 0), (3, 0.8, 60, 0.0, 30, 0.0, 0, 0, 0, 0, 0),
     (70, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0, 0, 1), (5, 0.0, 70, 0.0, 0, 0.0, 0, 0, 0, 0, 1), (9, 0.0, 0, 0.0, 25, 0.0, 0, 0, 0, 0, 1),
-)
+)
 
 
 def fit_tree(rows: np.ndarray, good: np.ndarray, depth: int = 6) -> tuple | float:

@@ -35,6 +35,8 @@ SKETCH_BITS = 1024
 REMEMBERED_WORDS = 400_000
 #: Standard errors of the sketch's estimate by which a pair may fall short and still be checked.
 MARGIN = 4
+#: Size of the bitmap that tells which documents may be needed; its broadcast table has at most a 64th as many rows.
+FILTER_BITS = 2**26
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(20)
@@ -113,10 +115,18 @@ def _difference(a: str, b: str) -> Column:
     return sum(bits[1:], bits[0])
 
 
+def _likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with an id in ``ids`` and some others, found without moving any text."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(place, 6).alias("word"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit")
+    marks = ids.select(word, bit).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("marks"))
+    return docs.select("*", word, bit).join(F.broadcast(marks), "word").filter(F.getbit("marks", F.col("bit")) == 1).select(docs.columns)
+
+
 def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """doc_id and full shingle set of the documents in ``ids``."""
     hashes = lambda texts: [shingles(t, size).view(np.int64) for t in texts]
-    wanted = docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = _likely_among(docs, ids).join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
     return stored(with_computed(wanted, "shingles", T.ArrayType(T.LongType()), ["text"], hashes).select("doc_id", "shingles"))
 
 

@@ -83,7 +83,7 @@ def text_stats(text: str | None) -> tuple:
         sum(x.count(" ") > 2 for x in lines) / len(lines),
         dup_lines / len(lines),
         chars / n,
-    )
+    )
 
 
 def with_text_stats(df: DataFrame, name: str, text_col: str = "text") -> DataFrame:

@@ -59,7 +59,7 @@ def write_archives(pages: DataFrame, path: str, *, written_at: str = "2024-01-01
             ">\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))).otherwise(F.lit("")),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length("record_body"), F.lit(END),
         F.col("record_body"),
-    )
+    )
     written = rows.withColumn("record_body", body).select(record.alias("value"))
     written.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
@@ -132,7 +132,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     segments = spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("at"), "value",
-    )
+    )
     parsed = _parsed(F.col("value"))
     heads = segments.select("file", "block", "at", F.octet_length("value").cast("long").alias("size"), *(c.alias(n) for n, c in parsed.items()))
     schema = ", ".join(f"{n} {k}" for n, k in heads.dtypes) + ", pieces array<long>"
