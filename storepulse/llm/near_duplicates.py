@@ -156,7 +156,8 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     placed = stored(placed.join(shared, "bucket"))
     weight = placed.groupBy("doc_id").agg(F.sum("members").alias("weight"))
     hubs = placed.join(weight, "doc_id").groupBy("bucket").agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("hub"))
-    sketches = heads.select("doc_id", "sketch", F.col("n_shingles").alias("n"))
+    tag = lambda bucket: bucket.bitwiseAND(F.lit(2**31 - 1)).cast("int")
+    sketches = heads.select("doc_id", "sketch", F.col("n_shingles").alias("n"), F.transform("bands", tag).alias("tags"))
 
     close = _difference("sketch_a", "sketch_b") <= differing_bits(percent / 100)
 
@@ -189,14 +190,17 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
         able = rest.join(known, "doc_id")
         if with_all:
             first = able.filter("component <> main")
+            # Of all buckets that a pair shares, only the first forms it, and from one side.
+            once = F.element_at(F.array_intersect("tags_a", "tags_b"), 1) == tag(F.col("bucket"))
+            once = once & ((F.col("component_b") == F.col("main_b")) | (F.col("doc_id_a") < F.col("doc_id_b")))
         else:
             central = able.groupBy("bucket").agg(F.min(F.struct(F.col("own") / F.col("n"), "doc_id"))["doc_id"].alias("central"))
-            first = able.join(central, "bucket").filter("doc_id = central")
-        columns = ("doc_id", "component", "sketch", "n", "own")
+            first, once = able.join(central, "bucket").filter("doc_id = central"), F.lit(True)
+        columns = ("doc_id", "component", "main", "sketch", "n", "own", "tags")
         first, second = (side.select("bucket", *(F.col(c).alias(f"{c}_{x}") for c in columns)) for side, x in ((first, "a"), (able, "b")))
         most = F.least(F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b"))
         possible = 100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)
-        pairs = first.join(second, "bucket").filter((F.col("component_a") != F.col("component_b")) & possible & close)
+        pairs = first.join(second, "bucket").filter((F.col("component_a") != F.col("component_b")) & possible & close & once)
         pairs = stored(pairs.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())
         more = stored(_confirmed(pairs, sets, percent))
         if not more.isEmpty():
