@@ -126,7 +126,8 @@ def _likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """doc_id and full shingle set of the documents in ``ids``."""
     hashes = lambda texts: [shingles(t, size).view(np.int64) for t in texts]
-    wanted = _likely_among(docs, ids).join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Not a semi-join: Spark would run that before the bitmap's join, on all texts.
+    wanted = _likely_among(docs, ids).join(ids.select("doc_id").distinct(), "doc_id")
     return stored(with_computed(wanted, "shingles", T.ArrayType(T.LongType()), ["text"], hashes).select("doc_id", "shingles"))
 
 
