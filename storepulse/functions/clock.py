@@ -116,7 +116,3 @@ def age_years(birthday: Column | str, as_of: Column | str) -> Column:
     """
     days = F.datediff(_col(as_of), strict_date(birthday))
     return F.floor(days / F.lit(365)).cast("int")
-
-
-def previous_day(day: Column | str) -> Column:
-    return F.date_sub(_col(day), 1)

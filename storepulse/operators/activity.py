@@ -206,11 +206,6 @@ def active_pairs(starts: DataFrame) -> DataFrame:
     return starts.select("log_date", "mid").distinct()
 
 
-def dau_by_date(starts: DataFrame) -> DataFrame:
-    """Active devices for every local date."""
-    return starts.groupBy("log_date").agg(F.count_distinct("mid").alias("dau"))
-
-
 def hourly_first_startups(starts: DataFrame) -> DataFrame:
     """(log_date, hour, devices): devices by the hour of their first startup of each date."""
     return (device_first_ts(starts)

@@ -60,7 +60,7 @@ def coupon_only_users(events: DataFrame, coupon: str = COUPON, click: str = CLIC
     many events a busy device sends.
     """
     n = _panes_per_window()
-    per_event = (events.repartition("mid", "uid", "pane")
+    per_event = (events.where(F.col("evid").isin(coupon, click)).repartition("mid", "uid", "pane")
                  .groupBy("mid", "uid", "pane", "seq")
                  .agg(F.max((F.col("evid") == coupon).cast("int")).alias("c"),
                       F.max((F.col("evid") == click).cast("int")).alias("k")))

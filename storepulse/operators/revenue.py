@@ -9,6 +9,9 @@ the reason, instead of stopping the job.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,9 +84,14 @@ def order_amounts(orders: DataFrame) -> DataFrame:
         *[F.max_by(c, "seq").alias(c) for c in ("total_amount", "create_date", "create_hour")])
 
 
-def created_on(orders: DataFrame, day: str) -> DataFrame:
-    """Orders whose creation time text starts with the day; the scan can skip on it."""
-    return orders.where(F.col("create_time").startswith(f"{day} "))
+def created_on(orders: DataFrame, *days: str) -> DataFrame:
+    """All deliveries of orders that have any delivery created on one of ``days``.
+
+    The ids are found with a prefix test that the scan can skip on, so the rest
+    of the order history never reaches the choice of latest deliveries.
+    """
+    on_day = reduce(or_, (F.col("create_time").startswith(f"{day} ") for day in days))
+    return orders.join(orders.where(on_day).select("id").distinct(), "id", "left_semi")
 
 
 def gmv_total(order_rows: DataFrame, day: str) -> DataFrame:

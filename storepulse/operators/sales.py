@@ -134,7 +134,10 @@ def pair_orders(order_deliveries: DataFrame, line_deliveries: DataFrame) -> Data
     orders = order_deliveries.select(F.col("id").alias("o_id")).distinct()
     firsts = latest_per_key(line_deliveries, ["id"], ["order_id"], order=[-F.col("seq")])
     lines = firsts.select(F.col("id").alias("order_detail_id"), F.col("order_id").alias("l_order_id"))
-    joined = lines.join(orders, lines["l_order_id"] == orders["o_id"], "full_outer")
+    # Lines without an order match nothing; in the join they would all meet in one task.
+    named, nameless = lines.where("l_order_id IS NOT NULL"), lines.where("l_order_id IS NULL")
+    joined = named.join(orders, named["l_order_id"] == orders["o_id"], "full_outer")
+    joined = joined.unionByName(nameless.withColumn("o_id", F.lit(None).cast("string")))
     status = (F.when(F.col("o_id").isNull(), "detail_only")
               .when(F.col("order_detail_id").isNull(), "order_only")
               .otherwise("matched"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators import activity as act
@@ -11,18 +13,20 @@ from storepulse.plans.common import DEFAULT_DAY
 from storepulse.sources.tables import order_info, startup_log
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return act.startups(startup_log(spark, data_dir)), rev.order_amounts(order_info(spark, data_dir))
+def _inputs(spark: SparkSession, data_dir: str, *days: str) -> tuple[DataFrame, DataFrame]:
+    """Startups, and the order amounts of ``days`` (none given: of all dates)."""
+    orders = order_info(spark, data_dir)
+    return act.startups(startup_log(spark, data_dir)), rev.order_amounts(rev.created_on(orders, *days) if days else orders)
 
 
 def realtime_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Active devices, new devices and order value of the date, as three rows."""
-    return rep.realtime_total(*_inputs(spark, data_dir), day)
+    return rep.realtime_total(*_inputs(spark, data_dir, day), day)
 
 
 def hourly_compare(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Hourly active devices and order value for the date and the day before."""
-    return rep.hourly_compare(*_inputs(spark, data_dir), day)
+    return rep.hourly_compare(*_inputs(spark, data_dir, day, str(date.fromisoformat(day) - timedelta(days=1))), day)
 
 
 def daily_totals_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ FROM c WHERE NOT (time_ok AND amount_ok)
 
 def gmv_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Order value created on the date, whatever the status; null when none."""
-    return rev.gmv_total(rev.order_amounts(order_info(spark, data_dir)), day)
+    return rev.gmv_total(rev.order_amounts(rev.created_on(order_info(spark, data_dir), day)), day)
 
 
 GMV_TOTAL_SQL = r"""
@@ -72,7 +72,7 @@ FROM v WHERE rn = 1 AND CAST(substr(create_time, 1, 10) AS DATE) = DATE '2024-03
 
 def gmv_hourly(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Order value of the date by creation hour."""
-    return rev.gmv_hourly(rev.order_amounts(order_info(spark, data_dir)), day)
+    return rev.gmv_hourly(rev.order_amounts(rev.created_on(order_info(spark, data_dir), day)), day)
 
 
 GMV_HOURLY_SQL = r"""

@@ -23,6 +23,16 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "_batch"
 
 
+def _written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The table at ``path``; ``None`` before its first row. Any other failure to read it is raised."""
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as failure:
+        if failure.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class KeyedTable:
     """A table keyed by ``keys``, optionally partitioned by one date column.
 
@@ -53,10 +63,7 @@ class KeyedTable:
 
     def raw(self) -> DataFrame | None:
         """All stored batches, unmerged; ``None`` before the first write."""
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        return _written(self.spark, self.path)
 
     def merge(self, stored: DataFrame) -> DataFrame:
         """One row per key by the table's rule."""
@@ -113,14 +120,9 @@ class BatchLog:
 
     def before(self, batch_id: int) -> DataFrame | None:
         """Rows of all earlier batches; ``None`` before the first write."""
-        try:
-            stored = self.spark.read.format(self.fmt).load(self.path)
-        except AnalysisException:
-            return None
-        return stored.where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
+        stored = _written(self.spark, self.path, self.fmt)
+        return None if stored is None else stored.where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
 
     def read(self) -> DataFrame | None:
-        try:
-            return self.spark.read.format(self.fmt).load(self.path).drop(BATCH_COLUMN)
-        except AnalysisException:
-            return None
+        stored = _written(self.spark, self.path, self.fmt)
+        return None if stored is None else stored.drop(BATCH_COLUMN)
