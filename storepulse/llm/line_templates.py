@@ -8,16 +8,17 @@ names, numbers and small edits don't hide a recurring line. What follows a token
 first digit counts as variable.
 
 Copies of whole documents repeat their lines too, but that is no reason to empty
-them. Only templates that recur in documents made up mostly of other text are
-dropped.
+them. Documents that share most of their text form a group, and a
+template is dropped only if it occurs in enough such groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.columns import free_name
+from storepulse.llm.components import connected_components
 from storepulse.llm.scratch import stored
 
 #: Leading or trailing tokens that choose a leaf.
@@ -28,62 +29,86 @@ MIN_TOKENS = 5
 MIN_VARYING_TOKENS = 16
 #: Share of places at which a line must agree with its template.
 AGREEMENT = 0.7
-#: A document of which a larger share of words recurs is a copy as a whole.
-COPY_SHARE = 0.5
-#: Least share of a template's documents that are not such copies.
-ORDINARY_SHARE = 0.2
+#: Documents are copies of each other if they share this part of all their different pairs of adjacent words.
+COPY_SIMILARITY = 0.7
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """doc_id, place (from 0) and tokens of every line; tokens are cut at their first digit, where a variable begins."""
+    """doc_id, place (from 0) and tokens of every line with text; tokens are cut at their first digit, where a variable begins."""
     masked = F.regexp_replace("text", r"[0-9]\S*", "<*>")
     # Tokens are made before lines are spread over rows, so that they are made once however often they are used.
     # The outer form is needed for that too: for the other, Spark adds a filter that computes the whole array again.
     tokens = F.transform(F.split(masked, "\n"), lambda line: F.split(F.trim(line), r"\s+"))
-    return docs.select("doc_id", F.posexplode_outer(tokens).alias("place", "tokens")).filter(F.size("tokens") >= MIN_TOKENS)
+    return docs.select("doc_id", F.posexplode_outer(tokens).alias("place", "tokens")).filter(F.array_join("tokens", "") != "")
 
 
-def recurring_lines(docs: DataFrame, *, min_docs: int = 3) -> DataFrame:
-    """doc_id, place (line number from 0) and template of every line to drop from ``docs`` (doc_id, text).
-
-    A template is dropped if it occurs in at least ``min_docs`` documents that
-    are not copies as a whole.
-    """
-    split = lines_of(docs)
-    size = F.size("tokens").alias("size")
-    leading, trailing = (F.xxhash64(F.lit(side), F.size("tokens"), F.slice("tokens", start, DEPTH)).alias(side) for side, start in (("head", 1), ("tail", -DEPTH)))
-    lines = stored(split.select("doc_id", "place", size, F.xxhash64("tokens").alias("line"), leading, trailing))
-
+def templates_of(lines: DataFrame) -> DataFrame:
+    """line, docs (how many have exactly this line) and templates (those with most documents first) of every different line that recurs, exactly or varied."""
     # Equal lines first: whatever follows sees each different line once, with the number of its documents.
-    same = [F.max(c).alias(c) for c in ("size", "head", "tail")]
-    different = stored(lines.groupBy("line", "doc_id").agg(*same).groupBy("line").agg(F.count("*").alias("docs"), *same))
-    long_lines = different.filter(F.col("size") >= MIN_VARYING_TOKENS).select("line", "docs", F.explode(F.array("head", "tail")).alias("leaf"))
-    shared = long_lines.groupBy("leaf").agg(F.sum("docs").alias("n"), F.count("*").alias("lines")).filter((F.col("n") >= min_docs) & (F.col("lines") > 1))
-    members = stored(long_lines.join(shared.select("leaf"), "leaf"))
-    # The tokens themselves are read again, only for the lines of shared leaves.
-    wanted = stored(members.select("line").distinct())
-    texts = split.filter(F.size("tokens") >= MIN_VARYING_TOKENS).withColumn("line", F.xxhash64("tokens")).join(wanted, "line", "left_semi")
-    texts = texts.select("line", F.transform("tokens", lambda t: F.xxhash64(t)).alias("tokens")).groupBy("line").agg(F.first("tokens").alias("tokens"))
-    members = stored(members.join(texts, "line"))
+    different = stored(lines.groupBy("line", "doc_id").agg(F.first("size").alias("size")).groupBy("line").agg(F.count("*").alias("docs"), F.first("size").alias("size")))
+    varying = lines.filter(F.col("size") >= MIN_VARYING_TOKENS).groupBy("line").agg(F.first("tokens").alias("tokens"))
+    varying = varying.join(different, "line").select("line", "docs", "size", "tokens")
+    leaves = [F.xxhash64(F.lit(side), "size", F.slice("tokens", start, DEPTH)) for side, start in (("head", 1), ("tail", -DEPTH))]
+    placed = stored(varying.select("line", "docs", "tokens", F.explode(F.array(*leaves)).alias("leaf")))
+    shared = placed.groupBy("leaf").agg(F.count("*").alias("lines")).filter("lines > 1").select("leaf")
+    members = stored(placed.join(shared, "leaf"))
     at_place = members.select("leaf", "docs", F.posexplode("tokens").alias("spot", "token")).groupBy("leaf", "spot", "token").agg(F.sum("docs").alias("n"))
     usual = at_place.groupBy("leaf", "spot").agg(F.max(F.struct("n", "token"))["token"].alias("token"))
     templates = usual.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("spot", "token")))["token"].alias("template"))
     agreeing = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda same: same))
-    varied = members.join(templates, "leaf").filter(agreeing >= AGREEMENT * F.size("tokens"))
-    varied = varied.groupBy("line").agg(F.max("leaf").alias("template"))
+    fitting = members.join(templates, "leaf").filter(agreeing >= AGREEMENT * F.size("tokens"))
+    # Leaves of one family of lines mostly have equal templates, which count as one.
+    fitting = stored(fitting.select("line", "docs", F.xxhash64("template").alias("template")).distinct())
+    often = fitting.groupBy("template").agg(F.sum("docs").alias("n")).filter("n > 1")
+    named = fitting.join(often, "template").groupBy("line").agg(F.sort_array(F.collect_set(F.struct("n", "template")), asc=False)["template"].alias("templates"))
     # A line outside every template is one of its own.
-    named = different.join(varied, "line", "left").select("line", "docs", F.coalesce("template", "line").alias("template"))
-    often = named.groupBy("template").agg(F.sum("docs").alias("n")).filter(F.col("n") >= min_docs).select("template")
-    repeated = stored(named.join(often, "template").select("line", "template"))
-
-    found = stored(lines.join(repeated, "line").select("doc_id", "place", "size", "template"))
-    total = lines.groupBy("doc_id").agg(F.sum("size").alias("words"))
-    again = found.groupBy("doc_id").agg(F.sum("size").alias("again"))
-    judged = again.join(total, "doc_id").select("doc_id", (F.col("again") < COPY_SHARE * F.col("words")).alias("ordinary"))
-    spread = found.select("template", "doc_id").distinct().join(judged, "doc_id")
-    spread = spread.groupBy("template").agg(F.count("*").alias("docs"), F.count_if("ordinary").alias("ordinary"))
-    dropped = stored(spread.filter((F.col("ordinary") >= min_docs) & (F.col("ordinary") >= ORDINARY_SHARE * F.col("docs"))).select("template"))
-    return found.join(dropped, "template").select("doc_id", "place", "template")
+    return stored(different.join(named, "line", "left").filter("templates IS NOT NULL OR docs > 1").select("line", "docs", F.coalesce("templates", F.array("line")).alias("templates")))
+
+
+def copied_documents(lines: DataFrame, found: DataFrame) -> DataFrame:
+    """doc_id and copy_of (equal within a group) of all documents with recurring lines.
+
+    ``lines`` has every line (doc_id, place, size, line, tokens), ``found`` the
+    recurring ones (doc_id, size, docs, templates).
+    """
+    whole = lines.groupBy("doc_id").agg(F.sum("size").alias("words"), F.expr("bit_xor(xxhash64(place, line))").alias("digest"))
+    again = found.groupBy("doc_id").agg(F.sum(F.col("size") * F.log("docs")).alias("again"))
+    # An original shares more lines to the letter than its altered copies do.
+    able = stored(whole.join(again, "doc_id").select("doc_id", "digest", (F.col("again") / F.col("words")).alias("central")))
+    equal = stored(able.groupBy("digest").agg(F.min("doc_id").alias("first")))
+    heads = able.join(equal.select(F.col("first").alias("doc_id")), "doc_id").select("doc_id", "central")
+    pairs_of_words = F.zip_with("tokens", F.slice("tokens", F.lit(2), F.size("tokens")), lambda a, b: F.hash(a, b))
+    sets = lines.join(heads.select("doc_id"), "doc_id", "left_semi").select("doc_id", pairs_of_words.alias("pairs"))
+    sets = stored(sets.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs")))
+    # Sizes of similar documents lie in the same band or in neighbouring ones.
+    band = F.floor(F.log(F.size("pairs")) / -F.log(F.lit(COPY_SIMILARITY))).alias("band")
+    placed = found.select("doc_id", F.col("templates")[0].alias("template")).distinct().join(heads, "doc_id")
+    placed = stored(placed.join(sets.select("doc_id", band), "doc_id"))
+    # For each of its templates, a document is compared with the most central one of about its length.
+    near = F.explode(F.array(*(F.col("band") + i for i in (-1, 0, 1)))).alias("band")
+    hubs = placed.select("template", near, "central", "doc_id").groupBy("template", "band").agg(F.max(F.struct("central", "doc_id"))["doc_id"].alias("b"))
+    likely = stored(placed.join(hubs, ["template", "band"]).filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct())
+    for side in "ab":
+        likely = likely.join(sets.select(F.col("doc_id").alias(side), F.col("pairs").alias(f"set_{side}")), side)
+    both = F.size(F.array_intersect("set_a", "set_b"))
+    groups = connected_components(stored(likely.filter(both >= COPY_SIMILARITY * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")))
+    joined = able.join(equal, "digest").join(groups.withColumnRenamed("id", "first"), "first", "left")
+    return stored(joined.select("doc_id", F.coalesce("component", "first").alias("copy_of")))
+
+
+def recurring_lines(docs: DataFrame, *, min_docs: int = 3) -> DataFrame:
+    """doc_id and place (line number from 0) of every line to drop from ``docs`` (doc_id, text).
+
+    A template is dropped if it occurs in at least ``min_docs`` documents, where
+    each group of copied documents counts once.
+    """
+    hashed = F.transform("tokens", lambda t: F.hash(t)).alias("tokens")
+    lines = stored(lines_of(docs).select("doc_id", "place", F.size("tokens").alias("size"), F.xxhash64("tokens").alias("line"), hashed))
+    found = stored(lines.filter(F.col("size") >= MIN_TOKENS).join(templates_of(lines), "line").select("doc_id", "place", "size", "docs", "templates"))
+    spread = found.select("doc_id", F.explode("templates").alias("template")).distinct().join(copied_documents(lines, found), "doc_id")
+    spread = spread.select("template", "copy_of").distinct().groupBy("template").agg(F.count("*").alias("sources"))
+    dropped = stored(spread.filter(F.col("sources") >= min_docs).select("template"))
+    return found.select("doc_id", "place", F.explode("templates").alias("template")).join(dropped, "template").select("doc_id", "place").distinct()
 
 
 def without_recurring_lines(docs: DataFrame, *, count_col: str | None = None, **options) -> DataFrame:

@@ -164,6 +164,15 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert without_recurring_lines(rows.limit(0)).count() == 0
 
 
+def test_copied_documents_count_once(spark):
+    notice, article = words(1, 60), f"{words(2, 60)}\n{words(3, 60)}\n{words(4, 60)}"
+    copies = [f"{article}\n{notice}"] * 30 + [f"{article}\n{notice}\n{words(i, 8)}" for i in range(50, 60)]
+    own = [words(i, 50) for i in range(100, 104)]  # fewer words than the notice has
+    rows = docs(spark, [*copies, *(f"{o}\n{notice}" for o in own), f"{words(5, 300)}\n{words(2, 60)}"])
+    found = [r["text"] for r in without_recurring_lines(rows).orderBy("doc_id").collect()]
+    assert found == [*(c.replace(f"\n{notice}", "") for c in copies), *own, f"{words(5, 300)}\n{words(2, 60)}"]
+
+
 def test_main_text_without_furniture(spark):
     page = """<html><head><title>No</title><script>x("</p>")</script></head><body><header>Site</header><nav><a href=1>Home</a></nav>
       <div class="cookie-notice">We use cookies</div><article><h1>A &amp; B</h1><p>First <b>bold</b>\n words.<p>Second.<aside>See also</aside></article>
