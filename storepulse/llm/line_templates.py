@@ -1,8 +1,9 @@
 """Removal of lines that recur across documents, found with a tree of line templates.
 
 A line goes down a tree of fixed depth: by its number of tokens, then by its
-leading tokens. A second tree uses the trailing tokens, for lines that vary at
-their start. In each leaf, the token most often seen at a place becomes part of
+leading tokens. Further trees use its trailing tokens and two runs of tokens in
+between, so lines that vary at their start are found, and families of lines that
+begin or end alike still get templates of their own. In each leaf, the token most often seen at a place becomes part of
 the leaf's template, and lines that agree with it at most places belong to it, so
 names, numbers and small edits don't hide a recurring line. What follows a token's
 first digit counts as variable.
@@ -21,7 +22,7 @@ from storepulse.llm.columns import free_name
 from storepulse.llm.components import connected_components
 from storepulse.llm.scratch import stored
 
-#: Leading or trailing tokens that choose a leaf.
+#: Adjacent tokens that choose a leaf.
 DEPTH = 3
 #: Shorter lines recur by chance; they are never templates.
 MIN_TOKENS = 5
@@ -48,8 +49,10 @@ def templates_of(lines: DataFrame) -> DataFrame:
     different = stored(lines.groupBy("line", "doc_id").agg(F.first("size").alias("size")).groupBy("line").agg(F.count("*").alias("docs"), F.first("size").alias("size")))
     varying = lines.filter(F.col("size") >= MIN_VARYING_TOKENS).groupBy("line").agg(F.first("tokens").alias("tokens"))
     varying = varying.join(different, "line").select("line", "docs", "size", "tokens")
-    leaves = [F.xxhash64(F.lit(side), "size", F.slice("tokens", start, DEPTH)) for side, start in (("head", 1), ("tail", -DEPTH))]
-    placed = stored(varying.select("line", "docs", "tokens", F.explode(F.array(*leaves)).alias("leaf")))
+    # The first, the last and two runs of tokens between them, evenly spaced.
+    starts = [F.floor((F.col("size") - DEPTH) * i / 3).cast("int") + 1 for i in range(4)]
+    leaves = [F.xxhash64("size", start, F.slice("tokens", start, F.lit(DEPTH))) for start in starts]
+    placed = stored(varying.select("line", "docs", "tokens", F.explode(F.array_distinct(F.array(*leaves))).alias("leaf")))
     shared = placed.groupBy("leaf").agg(F.count("*").alias("lines")).filter("lines > 1").select("leaf")
     members = stored(placed.join(shared, "leaf"))
     at_place = members.select("leaf", "docs", F.posexplode("tokens").alias("spot", "token")).groupBy("leaf", "spot", "token").agg(F.sum("docs").alias("n"))

@@ -173,6 +173,15 @@ def test_copied_documents_count_once(spark):
     assert found == [*(c.replace(f"\n{notice}", "") for c in copies), *own, f"{words(5, 300)}\n{words(2, 60)}"]
 
 
+def test_families_of_lines_that_begin_alike(spark):
+    start = words(1, 3)
+    large, small = (f"{start} {words(i, 14)}" for i in (2, 3))
+    own = [words(i, 90) for i in range(100, 116)]
+    varied = [f"{large if i < 10 else small} {words(i + 200, 3)}" for i in range(16)]
+    found = without_recurring_lines(docs(spark, [f"{o}\n{v}" for o, v in zip(own, varied, strict=True)])).orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == own
+
+
 def test_main_text_without_furniture(spark):
     page = """<html><head><title>No</title><script>x("</p>")</script></head><body><header>Site</header><nav><a href=1>Home</a></nav>
       <div class="cookie-notice">We use cookies</div><article><h1>A &amp; B</h1><p>First <b>bold</b>\n words.<p>Second.<aside>See also</aside></article>
