@@ -24,8 +24,10 @@ from storepulse.llm.scratch import stored
 
 #: Adjacent tokens that choose a leaf.
 DEPTH = 3
-#: Shorter lines recur by chance; they are never templates.
+#: Shorter lines must recur more often than their words let expect.
 MIN_TOKENS = 5
+#: Standard deviations by which they must exceed that number.
+BEYOND_CHANCE = 5
 #: Lines of fewer tokens must be equal but for variables; longer ones may deviate from their template.
 MIN_VARYING_TOKENS = 16
 #: Share of places at which a line must agree with its template.
@@ -68,6 +70,26 @@ def templates_of(lines: DataFrame) -> DataFrame:
     return stored(different.join(named, "line", "left").filter("templates IS NOT NULL OR docs > 1").select("line", "docs", F.coalesce("templates", F.array("line")).alias("templates")))
 
 
+def chance_of_short_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """template and chance (the number of documents expected to have it by chance) of lines under ``MIN_TOKENS``.
+
+    Words of a phrase attract each other, so a line counts as likely as its
+    rarest word. Case, punctuation and numbers don't matter; a line without words
+    is always likely.
+    """
+    words_in = lambda text: F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}]+"), "")
+    words = docs.select(F.explode_outer(words_in(F.col("text"))).alias("word")).filter("word IS NOT NULL").groupBy("word").agg(F.count("*").alias("n"))
+    words = stored(words)
+    total = words.agg(F.sum("n").alias("total"))
+    short = lines.filter(F.col("size") < MIN_TOKENS)
+    as_long = short.groupBy("size").agg(F.count("*").alias("as_long"))
+    different = short.groupBy("line").agg(F.count("*").alias("n"), F.first("size").alias("size"), F.first("short").alias("short")).filter("n > 1")
+    parts = different.select("line", "size", F.explode_outer(words_in(F.col("short"))).alias("word"))
+    rarest = parts.join(words, "word", "left").groupBy("line", "size").agg(F.min("n").alias("n"))
+    share = F.coalesce(F.col("n") / F.col("total"), F.lit(1.0))
+    return rarest.join(F.broadcast(as_long), "size").join(F.broadcast(total)).select(F.col("line").alias("template"), (F.col("as_long") * share).alias("chance"))
+
+
 def copied_documents(lines: DataFrame, found: DataFrame) -> DataFrame:
     """doc_id and copy_of (equal within a group) of all documents with recurring lines.
 
@@ -103,14 +125,18 @@ def recurring_lines(docs: DataFrame, *, min_docs: int = 3) -> DataFrame:
     """doc_id and place (line number from 0) of every line to drop from ``docs`` (doc_id, text).
 
     A template is dropped if it occurs in at least ``min_docs`` documents, where
-    each group of copied documents counts once.
+    each group of copied documents counts once. Lines of a few words need more, by
+    as many as have them by chance.
     """
     hashed = F.transform("tokens", lambda t: F.hash(t)).alias("tokens")
-    lines = stored(lines_of(docs).select("doc_id", "place", F.size("tokens").alias("size"), F.xxhash64("tokens").alias("line"), hashed))
-    found = stored(lines.filter(F.col("size") >= MIN_TOKENS).join(templates_of(lines), "line").select("doc_id", "place", "size", "docs", "templates"))
+    short = F.when(F.size("tokens") < MIN_TOKENS, F.array_join("tokens", " ")).alias("short")
+    lines = stored(lines_of(docs).select("doc_id", "place", F.size("tokens").alias("size"), F.xxhash64("tokens").alias("line"), hashed, short))
+    found = stored(lines.join(templates_of(lines), "line").select("doc_id", "place", "size", "docs", "templates"))
     spread = found.select("doc_id", F.explode("templates").alias("template")).distinct().join(copied_documents(lines, found), "doc_id")
     spread = spread.select("template", "copy_of").distinct().groupBy("template").agg(F.count("*").alias("sources"))
-    dropped = stored(spread.filter(F.col("sources") >= min_docs).select("template"))
+    chance = F.coalesce("chance", F.lit(0.0))
+    enough = F.col("sources") >= min_docs + chance + BEYOND_CHANCE * F.sqrt(chance)
+    dropped = stored(spread.join(chance_of_short_lines(docs, lines), "template", "left").filter(enough).select("template"))
     return found.select("doc_id", "place", F.explode("templates").alias("template")).join(dropped, "template").select("doc_id", "place").distinct()
 
 

@@ -182,6 +182,13 @@ def test_families_of_lines_that_begin_alike(spark):
     assert [r["text"] for r in found] == own
 
 
+def test_short_lines_beyond_chance(spark):
+    own = [f"{words(i, 90)}\n{words(i + 500, 1)}." for i in range(100, 220)]  # the last line is any of 40 frequent words
+    marked = [f"{o}\nAll rights reserved." if i < 6 else o for i, o in enumerate(own)]
+    found = without_recurring_lines(docs(spark, marked)).orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == own
+
+
 def test_main_text_without_furniture(spark):
     page = """<html><head><title>No</title><script>x("</p>")</script></head><body><header>Site</header><nav><a href=1>Home</a></nav>
       <div class="cookie-notice">We use cookies</div><article><h1>A &amp; B</h1><p>First <b>bold</b>\n words.<p>Second.<aside>See also</aside></article>
