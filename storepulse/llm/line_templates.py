@@ -28,10 +28,10 @@ DEPTH = 3
 MIN_TOKENS = 5
 #: Standard deviations by which they must exceed that number.
 BEYOND_CHANCE = 5
-#: Lines of fewer tokens must be equal but for variables; longer ones may deviate from their template.
-MIN_VARYING_TOKENS = 16
 #: Share of places at which a line must agree with its template.
 AGREEMENT = 0.7
+#: Lines of fewer tokens may deviate at one place, from 7 tokens on at two.
+LONG_LINE = 16
 #: Documents are copies of each other if they share this part of all their different pairs of adjacent words.
 COPY_SIMILARITY = 0.7
 
@@ -49,7 +49,7 @@ def templates_of(lines: DataFrame) -> DataFrame:
     """line, docs (how many have exactly this line) and templates (those with most documents first) of every different line that recurs, exactly or varied."""
     # Equal lines first: whatever follows sees each different line once, with the number of its documents.
     different = stored(lines.groupBy("line", "doc_id").agg(F.first("size").alias("size")).groupBy("line").agg(F.count("*").alias("docs"), F.first("size").alias("size")))
-    varying = lines.filter(F.col("size") >= MIN_VARYING_TOKENS).groupBy("line").agg(F.first("tokens").alias("tokens"))
+    varying = lines.filter(F.col("size") >= MIN_TOKENS).groupBy("line").agg(F.first("tokens").alias("tokens"))
     varying = varying.join(different, "line").select("line", "docs", "size", "tokens")
     # The first, the last and two runs of tokens between them, evenly spaced.
     starts = [F.floor((F.col("size") - DEPTH) * i / 3).cast("int") + 1 for i in range(4)]
@@ -61,7 +61,9 @@ def templates_of(lines: DataFrame) -> DataFrame:
     usual = at_place.groupBy("leaf", "spot").agg(F.max(F.struct("n", "token"))["token"].alias("token"))
     templates = usual.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("spot", "token")))["token"].alias("template"))
     agreeing = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda same: same))
-    fitting = members.join(templates, "leaf").filter(agreeing >= AGREEMENT * F.size("tokens"))
+    size = F.size("tokens")
+    least = F.when(size >= LONG_LINE, AGREEMENT * size).otherwise(size - F.when(size < 7, 1).otherwise(2))
+    fitting = members.join(templates, "leaf").filter(agreeing >= least)
     # Leaves of one family of lines mostly have equal templates, which count as one.
     fitting = stored(fitting.select("line", "docs", F.xxhash64("template").alias("template")).distinct())
     often = fitting.groupBy("template").agg(F.sum("docs").alias("n")).filter("n > 1")

@@ -189,6 +189,13 @@ def test_short_lines_beyond_chance(spark):
     assert [r["text"] for r in found] == own
 
 
+def test_short_lines_may_vary_in_a_name(spark):
+    own = [words(i, 90) for i in range(100, 108)]
+    names = ["Ann Lee", "Bo Diaz", "Cy Roth", "Di Moss", "Ed", "Flo", "Gus", "Hal"]
+    found = without_recurring_lines(docs(spark, [f"{o}\nRead more articles written by {n}" for o, n in zip(own, names, strict=True)])).orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == own
+
+
 def test_main_text_without_furniture(spark):
     page = """<html><head><title>No</title><script>x("</p>")</script></head><body><header>Site</header><nav><a href=1>Home</a></nav>
       <div class="cookie-notice">We use cookies</div><article><h1>A &amp; B</h1><p>First <b>bold</b>\n words.<p>Second.<aside>See also</aside></article>
