@@ -34,9 +34,14 @@ INLINE = frozenset(
 )
 #: Elements that hold a page's furniture, and words in class, id or role that mark it.
 FURNITURE_TAGS = frozenset("nav footer aside form menu dialog".split())
+_FURNITURE_WORD = (
+    r"(?:nav|navbar|navigation|menu|breadcrumbs?|footer|sidebar|aside|ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|"
+    r"subscribe|social|share|sharing|related|recommended|comments?|disqus|replies|reply|login|signup|search|pagination|pager|toolbar|masthead|site-?header|page-?header|copyright|legal|complementary|contentinfo)"
+)
+#: Whole names only: "has-sidebar" tells of a layout, "site-footer" and "cookie-notice" name the part itself.
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|breadcrumbs?|footer|sidebar|aside|ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|"
-    r"subscribe|social|share|sharing|related|recommended|comments?|disqus|replies|reply|login|signup|search|pagination|pager|toolbar|masthead|site-?header|page-?header|copyright|legal|complementary|contentinfo)(?:$|[\s_-])",
+    rf"(?<!\S)(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary)[_-])*{_FURNITURE_WORD}"
+    rf"(?:[_-](?:{_FURNITURE_WORD}|bar|box|list|links?|section|area|block|widget|form|posts?|articles?|\d+))*(?!\S)",
     re.IGNORECASE,
 )
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -61,9 +66,9 @@ def blocks_of(page: str | None) -> list[Block]:
     """The text blocks of a page, in order. Unclosed and stray tags are tolerated."""
     page = page or ""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, furniture, article
+    open_tags: list[tuple[str, int, bool]] = []  # tag, furniture (1 by its name only, 2 for certain), article
     parts: list[str] = []
-    linked, in_link, heading, at = 0, False, False, 0
+    linked, in_link, heading, at, had_article = 0, False, False, 0, False
 
     def end_block() -> None:
         nonlocal linked
@@ -71,8 +76,8 @@ def blocks_of(page: str | None) -> list[Block]:
         parts.clear()
         if text:
             n = text.count(" ") + 1
-            _, furniture, article = open_tags[-1] if open_tags else ("", False, False)
-            blocks.append(Block(text, n, min(1.0, linked / n), furniture, article, heading))
+            _, furniture, article = open_tags[-1] if open_tags else ("", 0, False)
+            blocks.append(Block(text, n, min(1.0, linked / n), furniture > 0, article, heading))
         linked = 0
 
     def add(text: str) -> None:
@@ -107,11 +112,18 @@ def blocks_of(page: str | None) -> list[Block]:
             continue
         if tag == "p" and open_tags and open_tags[-1][0] == "p":
             open_tags.pop()
-        _, furniture, article = open_tags[-1] if open_tags else ("", False, False)
+        _, furniture, article = open_tags[-1] if open_tags else ("", 0, False)
         names = " ".join("".join(n) for n in NAMED.findall(match["attributes"]))
         header = not article and (tag == "header" or names.lower() == "header")
-        frame = tag in FURNITURE_TAGS or header or bool(FURNITURE_NAMES.search(names)) or bool(HIDDEN.search(match["attributes"]))
-        open_tags.append((tag, furniture or (frame and tag not in ("body", "html", "article", "main")), article or tag in ARTICLE_TAGS))
+        if tag in ARTICLE_TAGS:
+            # A name around the page's article is that of a layout; later articles in such places are comments or teasers.
+            if furniture == 1 and (tag == "main" or not had_article):
+                furniture = 0
+            had_article = True
+        elif tag not in ("body", "html"):
+            certain = tag in FURNITURE_TAGS or header or bool(HIDDEN.search(match["attributes"]))
+            furniture = max(furniture, 2 if certain else int(bool(FURNITURE_NAMES.search(names))))
+        open_tags.append((tag, furniture, article or tag in ARTICLE_TAGS))
         heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
     add(page[at:])
     end_block()

@@ -205,6 +205,15 @@ def test_main_text_without_furniture(spark):
     assert found == {1: ("A & B First bold words. Second.", 31), 2: ("", 0), 3: ("", 0), 4: ("Never closed <b", 15)}
 
 
+def test_main_text_inside_named_layouts(spark):
+    article = "<article><p>The text of the article.</p></article>"
+    comments = '<div id="comments"><article><p>A comment on it.</p></article></div>'
+    layouts = ['class="layout has-sidebar"', 'class="no-sidebar"', 'id="search"', 'class="legal-texts"']
+    htmls = [f'<div {names}>{article}</div><div class="site-footer">Us</div>{comments}' for names in layouts]
+    pages = spark.createDataFrame([(i, "u", h) for i, h in enumerate(htmls)], "page_id long, url string, html string")
+    assert [r["text"] for r in extract_main_text(pages).collect()] == ["The text of the article."] * 4
+
+
 def test_license_phrases_and_notices(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files\n" \
         "(the Software), to deal in the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, " \
