@@ -47,16 +47,19 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 def templates_of(lines: DataFrame) -> DataFrame:
     """line, docs (how many have exactly this line) and templates (those with most documents first) of every different line that recurs, exactly or varied."""
-    # Equal lines first: whatever follows sees each different line once, with the number of its documents.
-    different = stored(lines.groupBy("line", "doc_id").agg(F.first("size").alias("size")).groupBy("line").agg(F.count("*").alias("docs"), F.first("size").alias("size")))
-    varying = lines.filter(F.col("size") >= MIN_TOKENS).groupBy("line").agg(F.first("tokens").alias("tokens"))
-    varying = varying.join(different, "line").select("line", "docs", "size", "tokens")
     # The first, the last and two runs of tokens between them, evenly spaced.
     starts = [F.floor((F.col("size") - DEPTH) * i / 3).cast("int") + 1 for i in range(4)]
-    leaves = [F.xxhash64("size", start, F.slice("tokens", start, F.lit(DEPTH))) for start in starts]
-    placed = stored(varying.select("line", "docs", "tokens", F.explode(F.array_distinct(F.array(*leaves))).alias("leaf")))
+    leaves = F.array_distinct(F.array(*(F.xxhash64("size", start, F.slice("tokens", start, F.lit(DEPTH))) for start in starts)))
+    # Equal lines first: whatever follows sees each different line once, with the number of its documents.
+    placed = lines.select("line", "doc_id", F.when(F.col("size") >= MIN_TOKENS, leaves).alias("leaves"))
+    once = placed.groupBy("line", "doc_id").agg(F.first("leaves").alias("leaves"))
+    different = stored(once.groupBy("line").agg(F.count("*").alias("docs"), F.first("leaves").alias("leaves")))
+    placed = different.select("line", "docs", F.explode("leaves").alias("leaf"))
     shared = placed.groupBy("leaf").agg(F.count("*").alias("lines")).filter("lines > 1").select("leaf")
     members = stored(placed.join(shared, "leaf"))
+    # Only lines of shared leaves need their tokens.
+    tokens = lines.join(members.select("line").distinct(), "line", "left_semi").groupBy("line").agg(F.first("tokens").alias("tokens"))
+    members = stored(members.join(tokens, "line"))
     at_place = members.select("leaf", "docs", F.posexplode("tokens").alias("spot", "token")).groupBy("leaf", "spot", "token").agg(F.sum("docs").alias("n"))
     usual = at_place.groupBy("leaf", "spot").agg(F.max(F.struct("n", "token"))["token"].alias("token"))
     templates = usual.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("spot", "token")))["token"].alias("template"))
