@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 ROWS_AT_ONCE = 512
+#: For functions that keep to Arrow, which need far less memory a row.
+ROWS_AS_ARRAY = 4096
 
 
 def workers_import_library(df: DataFrame) -> DataFrame:
@@ -71,3 +73,16 @@ def share_of(df: DataFrame, key: str, rows: int) -> DataFrame:
 def key_remainder(key: str | Column, divisor: int) -> Column:
     """Remainder of the CRC-32 of a key written as text: splits rows into folds that never change."""
     return F.pmod(F.crc32(F.col(key).cast("string") if isinstance(key, str) else key.cast("string")), F.lit(divisor))
+
+
+def with_array(df: DataFrame, name: str, kind: T.DataType, source: str, compute: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """As ``with_computed``, for functions that take one column as an Arrow array and return another."""
+    schema, at = T.StructType([*df.schema.fields, T.StructField(name, kind)]), df.columns.index(source)
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AS_ARRAY):
+                part = batch.slice(start, ROWS_AS_ARRAY)
+                yield pa.RecordBatch.from_arrays([*part.columns, compute(part.column(at))], schema.names)
+
+    return workers_import_library(df).mapInArrow(run, schema)

@@ -18,9 +18,11 @@ from storepulse.llm.near_duplicates import near_duplicates
 from storepulse.llm.pu_quality import learn_quality, score_quality
 from storepulse.llm.scratch import scratch_folder
 from storepulse.llm.toxicity import learn_toxicity, score_toxicity
+from storepulse.llm.trie_bpe import decode_to_text, encode_by_trie, read_tokenizer
 from storepulse.llm.warc import ID_PREFIX, read_archives, write_archives
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,3 +103,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that recur across documents, and how many those were."""
     return without_recurring_lines(_table(spark, data_dir, "documents").select("doc_id", "text"), count_col="n_dropped_lines")
+
+
+def tokenizer_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of the token ids that a tokenizer file gives every document, and the digest of the text they decode to."""
+    bpe = read_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER))
+    encoded = encode_by_trie(_table(spark, data_dir, "documents").select("doc_id", "text"), bpe)
+    digests = encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        "ids",
+    )
+    return decode_to_text(digests, bpe).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
