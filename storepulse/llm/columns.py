@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 ROWS_AT_ONCE = 512
 #: For functions that keep to Arrow, which need far less memory a row.
-ROWS_AS_ARRAY = 4096
+ROWS_AS_ARRAY = 1024
 
 
 def workers_import_library(df: DataFrame) -> DataFrame:

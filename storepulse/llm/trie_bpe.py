@@ -194,17 +194,22 @@ class TrieBpe:
         return pa.ListArray.from_arrays(pa.array(of_row), placed.values)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
-        """The text that each list of ids stands for; bytes that are no UTF-8 become U+FFFD, null lists empty texts."""
-        rows = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
-        parts = pa.array(self.bytes, pa.binary()).take(ids.flatten())
-        if not len(parts):
-            return pa.array([""] * len(ids), pa.string())
-        places = np.frombuffer(parts.buffers()[1], np.int32)[parts.offset :][rows]
-        joined = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(places), parts.buffers()[2]])
-        try:
-            return joined.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([b.decode(errors="replace") for b in joined.to_pylist()], pa.string())
+        """The text that each list of ids stands for."""
+        return joined_tokens(pa.array(self.bytes, pa.binary()), ids)
+
+
+def joined_tokens(tokens: pa.BinaryArray, ids: pa.ListArray) -> pa.StringArray:
+    """For each list of ids, the bytes of its tokens as text; what is no UTF-8 becomes U+FFFD, null lists empty texts."""
+    rows = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
+    parts = tokens.take(ids.flatten())
+    if not len(parts):
+        return pa.array([""] * len(ids), pa.string())
+    places = np.frombuffer(parts.buffers()[1], np.int32)[parts.offset :][rows]
+    joined = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(places), parts.buffers()[2]])
+    try:
+        return joined.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([b.decode(errors="replace") for b in joined.to_pylist()], pa.string())
 
 
 class _Computed(dict):
@@ -251,5 +256,5 @@ def encode_by_trie(docs: DataFrame, bpe: TrieBpe, *, text_col: str = "text", ids
 
 def decode_to_text(encoded: DataFrame, bpe: TrieBpe, *, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """``encoded`` with a column of the text that its ids stand for; null ids give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(bpe)
-    return with_array(encoded, text_col, T.StringType(), ids_col, lambda ids: shared.value.decode(ids))
+    tokens = pa.array(bpe.bytes, pa.binary())  # all that workers need of the encoder
+    return with_array(encoded, text_col, T.StringType(), ids_col, lambda ids: joined_tokens(tokens, ids))
