@@ -14,12 +14,14 @@ from storepulse.llm.decision_list import judge_quality, learn_quality_rules
 from storepulse.llm.license_scan import scan_licenses
 from storepulse.llm.line_templates import without_recurring_lines
 from storepulse.llm.main_text import extract_main_text
+from storepulse.llm.merkle import folded, merkle_manifest, row_digest
 from storepulse.llm.near_duplicates import near_duplicates
 from storepulse.llm.pu_quality import learn_quality, score_quality
 from storepulse.llm.scratch import scratch_folder
 from storepulse.llm.toxicity import learn_toxicity, score_toxicity
 from storepulse.llm.trie_bpe import decode_to_text, encode_by_trie, read_tokenizer
 from storepulse.llm.warc import ID_PREFIX, read_archives, write_archives
+from storepulse.llm.whitening import whiten
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER = "byte_bpe_50k.json"
@@ -116,3 +118,32 @@ def tokenizer_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
         "ids",
     )
     return decode_to_text(digests, bpe).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle manifest of the documents, and whether each still folds to its root.
+
+    As a trial, texts of a third of the documents lose their capital letters before
+    they are checked, so exactly those that had some must fail.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    seen = F.when(key_remainder("doc_id", 3) == 0, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    manifest = merkle_manifest(_table(spark, data_dir, "documents"), columns, more={"seen_leaf": row_digest([*columns[:-1], seen])})
+    siblings = F.array_join(F.transform("steps", lambda step: F.concat(step["before"], step["after"])), "")
+    found = manifest.withColumn("folded_root", folded("seen_leaf", "steps"))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """The first whitened coordinates of every embedding, a row for each, with what their components explain."""
+    rows, model = whiten(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), components=components)
+    n, explained, error = (model.n, model.explained.tolist(), model.error) if model else (0, [], 0.0)
+    shares = F.array(*map(F.lit, explained)).cast("array<double>")
+    each = rows.select("vec_id", F.col("whitened.deviation").cast("long").alias("deviation"), F.posexplode("whitened.values").alias("i", "whitened"))
+    return each.select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation",
+        "whitened", F.get(shares, F.col("i")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
