@@ -32,6 +32,8 @@ BEYOND_CHANCE = 5
 AGREEMENT = 0.7
 #: Lines of fewer tokens may deviate at one place, from 7 tokens on at two.
 LONG_LINE = 16
+#: Different lines in a leaf from which on they are counted in several tasks.
+LARGE_LEAF = 20_000
 #: Documents are copies of each other if they share this part of all their different pairs of adjacent words.
 COPY_SIMILARITY = 0.7
 
@@ -45,6 +47,17 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode_outer(tokens).alias("place", "tokens")).filter(F.array_join("tokens", "") != "")
 
 
+def lines_like_their_leaf(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` (leaf, docs, tokens and others) that agree with the template of their leaf, which is added."""
+    at_place = members.select("leaf", "docs", F.posexplode("tokens").alias("spot", "token")).groupBy("leaf", "spot", "token").agg(F.sum("docs").alias("n"))
+    usual = at_place.groupBy("leaf", "spot").agg(F.max(F.struct("n", "token"))["token"].alias("token"))
+    templates = usual.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("spot", "token")))["token"].alias("template"))
+    agreeing = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda same: same))
+    size = F.size("tokens")
+    least = F.when(size >= LONG_LINE, AGREEMENT * size).otherwise(size - F.when(size < 7, 1).otherwise(2))
+    return members.join(templates, "leaf").filter(agreeing >= least)
+
+
 def templates_of(lines: DataFrame) -> DataFrame:
     """line, docs (how many have exactly this line) and templates (those with most documents first) of every different line that recurs, exactly or varied."""
     # The first, the last and two runs of tokens between them, evenly spaced.
@@ -53,20 +66,16 @@ def templates_of(lines: DataFrame) -> DataFrame:
     # Equal lines first: whatever follows sees each different line once, with the number of its documents.
     placed = lines.select("line", "doc_id", F.when(F.col("size") >= MIN_TOKENS, leaves).alias("leaves"))
     once = placed.groupBy("line", "doc_id").agg(F.first("leaves").alias("leaves"))
-    different = stored(once.groupBy("line").agg(F.count("*").alias("docs"), F.first("leaves").alias("leaves")))
-    placed = different.select("line", "docs", F.explode("leaves").alias("leaf"))
-    shared = placed.groupBy("leaf").agg(F.count("*").alias("lines")).filter("lines > 1").select("leaf")
+    different = stored(once.groupBy("line").agg(F.count("*").alias("docs"), F.min("doc_id").alias("doc_id"), F.first("leaves").alias("leaves")))
+    placed = different.select("line", "docs", "doc_id", F.explode("leaves").alias("leaf"))
+    shared = placed.groupBy("leaf").agg(F.count("*").alias("lines")).filter("lines > 1")
     members = stored(placed.join(shared, "leaf"))
-    # Only lines of shared leaves need their tokens.
-    tokens = lines.join(members.select("line").distinct(), "line", "left_semi").groupBy("line").agg(F.first("tokens").alias("tokens"))
-    members = stored(members.join(tokens, "line"))
-    at_place = members.select("leaf", "docs", F.posexplode("tokens").alias("spot", "token")).groupBy("leaf", "spot", "token").agg(F.sum("docs").alias("n"))
-    usual = at_place.groupBy("leaf", "spot").agg(F.max(F.struct("n", "token"))["token"].alias("token"))
-    templates = usual.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("spot", "token")))["token"].alias("template"))
-    agreeing = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda same: same))
-    size = F.size("tokens")
-    least = F.when(size >= LONG_LINE, AGREEMENT * size).otherwise(size - F.when(size < 7, 1).otherwise(2))
-    fitting = members.join(templates, "leaf").filter(agreeing >= least)
+    # Only lines of shared leaves need their tokens, and only from one of their documents.
+    tokens = lines.join(members.select("line", "doc_id").distinct(), ["line", "doc_id"], "left_semi").groupBy("line").agg(F.first("tokens").alias("tokens"))
+    members = stored(members.drop("doc_id").join(tokens, "line"))
+    # Lines are dealt out by leaf before their tokens are spread over rows, which then stay where they are.
+    small, large = members.filter(F.col("lines") < LARGE_LEAF).repartition("leaf"), members.filter(F.col("lines") >= LARGE_LEAF)
+    fitting = lines_like_their_leaf(small).union(lines_like_their_leaf(large))
     # Leaves of one family of lines mostly have equal templates, which count as one.
     fitting = stored(fitting.select("line", "docs", F.xxhash64("template").alias("template")).distinct())
     often = fitting.groupBy("template").agg(F.sum("docs").alias("n")).filter("n > 1")
