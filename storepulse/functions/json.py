@@ -23,7 +23,9 @@ def encode(*columns: str) -> Column:
 def hour_map(hour: Column | str, value: Column | str) -> Column:
     """Aggregate: (hour, value) rows folded into a map keyed by the unpadded hour.
 
-    Use inside ``agg``; a group with no rows gives no map, so callers wanting
-    ``{}`` for an empty day coalesce with an empty map.
+    Hours ascend; those without a value are left out. Use inside ``agg``: a group
+    with no rows gives no map, so callers wanting ``{}`` for an empty day coalesce
+    with an empty map.
     """
-    return F.map_from_entries(F.collect_list(F.struct(_col(hour).cast("string"), _col(value))))
+    found = F.when(_col(value).isNotNull(), F.struct(_col(hour).cast("int").alias("hour"), _col(value).alias("value")))
+    return F.map_from_entries(F.transform(F.array_sort(F.collect_list(found)), lambda x: F.struct(x["hour"].cast("string"), x["value"])))

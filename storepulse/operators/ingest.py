@@ -34,6 +34,8 @@ def _body_object() -> Column:
 
 def classify_logs(raw: DataFrame) -> DataFrame:
     """Adds ``_fields`` (the body's fields) and ``reason`` (null for a good body)."""
+    # An object may repeat a field name; the last one counts.
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Text after it breaks one of these two wrappers, or adds an element.
     listed = F.expr("try_variant_get(try_parse_json(concat('[', body, ']')), '$', 'array<variant>')")
     parsed = F.when(F.expr("try_parse_json(concat('{\"v\":', body, '}'))").isNotNull() & (F.size(listed) == 1), F.lit(True))

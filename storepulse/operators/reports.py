@@ -79,6 +79,30 @@ def hourly_all_dates(starts: DataFrame, order_rows: DataFrame) -> DataFrame:
                       F.col("order_amount").cast(TOTAL_TYPE).alias("order_amount"))
 
 
+def dashboard(active: DataFrame, order_rows: DataFrame) -> DataFrame:
+    """Totals and hour maps of every date, from the stored first startups and orders.
+
+    ``active`` has a row for each device and date (log_date, mid, log_hour),
+    ``order_rows`` one for each order (create_date, create_hour, total_amount). The
+    maps lead from an hour to active devices (by their first startup) and to order
+    value; a date with only one of the two has an empty map for the other.
+    """
+    firsts = (active.groupBy("mid").agg(F.min("log_date").alias("log_date"))
+              .groupBy("log_date").agg(F.count("*").alias("new_mid")))
+    devices = active.groupBy("log_date", F.col("log_hour").alias("hour")).agg(F.count("*").alias("n"))
+    devices = devices.groupBy("log_date").agg(F.sum("n").alias("dau"), hour_map("hour", "n").alias("dau_by_hour"))
+    value = rev.gmv_by_hour(order_rows).groupBy(F.col("create_date").alias("log_date")).agg(
+        F.sum("order_amount").alias("order_amount"), hour_map("hour", "order_amount").alias("amount_by_hour"))
+    out = devices.join(firsts, "log_date", "left").join(value, "log_date", "full_outer")
+    none = F.create_map()
+    return out.select(
+        "log_date", F.coalesce("dau", F.lit(0)).cast("long").alias("dau"),
+        F.coalesce("new_mid", F.lit(0)).cast("long").alias("new_mid"),
+        F.col("order_amount").cast(TOTAL_TYPE).alias("order_amount"),
+        F.coalesce("dau_by_hour", none.cast("map<string,bigint>")).alias("dau_by_hour"),
+        F.coalesce("amount_by_hour", none.cast("map<string,decimal(38,2)>")).alias("amount_by_hour"))
+
+
 def hourly_maps(hourly: DataFrame) -> DataFrame:
     """The report's map form: per (metric, day) an object of hour to value."""
     return hourly.groupBy("metric", "day").agg(hour_map("hour", "value").alias("hours"))

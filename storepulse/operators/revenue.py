@@ -52,10 +52,14 @@ def order_rejects(orders: DataFrame) -> DataFrame:
             .select("seq", "id", "create_time", "total_amount", "reason"))
 
 
+def order_valid() -> Column:
+    """Whether a delivery's creation time and amount can be read."""
+    return order_time_valid("create_time") & amount_valid("total_amount")
+
+
 def valid_order_deliveries(orders: DataFrame) -> DataFrame:
     """All valid deliveries, typed: amount as decimal, creation date and hour."""
-    ok = order_time_valid("create_time") & amount_valid("total_amount")
-    return (orders.where(ok)
+    return (orders.where(order_valid())
             .withColumn("total_amount", to_amount("total_amount"))
             .withColumn("create_date", order_date("create_time"))
             .withColumn("create_hour", order_hour("create_time")))

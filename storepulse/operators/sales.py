@@ -60,7 +60,7 @@ def _line_side(lines: DataFrame) -> DataFrame:
 
 def pair_sales(order_deliveries: DataFrame, line_deliveries: DataFrame,
                tolerance_s: int | None = DEFAULT_TOLERANCE_S) -> DataFrame:
-    """One row per line id paired with its valid order, without the buyer.
+    """One row per line id paired with its valid order, and the ``seq`` of both, without the buyer.
 
     With a tolerance, a line qualifies when some delivery of it arrives within
     ``tolerance_s`` seconds (inclusive, either side) of some valid delivery of
@@ -83,7 +83,7 @@ def pair_sales(order_deliveries: DataFrame, line_deliveries: DataFrame,
                 & (ln["l_arr"] >= o["o_arr"] - tol) & (ln["l_arr"] <= o["o_arr"] + tol))
     joined = ln.join(o, cond, "inner")
     fields = ["order_id", "order_status", "create_time", "user_id", "sku_id",
-              "sku_price", "sku_name", "dt"]
+              "sku_price", "sku_name", "dt", "o_seq", "l_seq"]
     if tolerance_s is None:
         # Both sides are already one row per key, so each line joins once.
         return joined.select("order_detail_id", *fields)
@@ -164,12 +164,13 @@ def lines_within(order_deliveries: DataFrame, line_deliveries: DataFrame,
 
 def unmatched_details(order_deliveries: DataFrame, line_deliveries: DataFrame,
                       tolerance_s: int = DEFAULT_TOLERANCE_S) -> DataFrame:
-    """Order lines with no delivery within the tolerance of a valid order delivery.
+    """Order lines with no valid delivery within the tolerance of a valid order delivery.
 
-    The reason is the first that applies: ``no_order`` (no such order id),
-    ``order_rejected`` (the order never had a valid delivery), ``bad_price``
-    (the line's price is unreadable), else ``too_far`` with the smallest
-    arrival gap in whole seconds.
+    These are the lines that never reach the sale table. The reason is the first
+    that applies: ``no_order`` (no such order id), ``order_rejected`` (the order
+    never had a valid delivery), ``bad_price`` (no delivery of the line has a
+    readable price), else ``too_far`` with the smallest arrival gap between valid
+    deliveries in whole seconds.
     """
     all_ids = order_deliveries.select(F.col("id").alias("o_id")).distinct()
     valid = valid_order_deliveries(order_deliveries).select(
@@ -178,12 +179,12 @@ def unmatched_details(order_deliveries: DataFrame, line_deliveries: DataFrame,
         F.col("id").alias("order_detail_id"), "order_id", "price_ok", "seq",
         arrival_millis("arrival_ts").alias("l_arr"))
 
-    gaps = (lines.join(valid, lines["order_id"] == valid["v_id"], "inner")
+    gaps = (lines.where("price_ok").join(valid, F.col("order_id") == F.col("v_id"), "inner")
             .groupBy("order_detail_id")
             .agg(F.min(F.abs(F.col("l_arr") - F.col("o_arr"))).alias("gap")))
     per_line = lines.groupBy("order_detail_id").agg(
         F.min(F.struct("seq", "order_id")).alias("first"),
-        F.min(F.col("price_ok").cast("int")).alias("price_ok"))
+        F.max(F.col("price_ok").cast("int")).alias("price_ok"))
     per_line = per_line.select("order_detail_id", F.col("first.order_id").alias("order_id"), "price_ok")
 
     tol = tolerance_s * 1000

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.plans import activity, alerts, backfills, ingest, reports, revenue, sales, search, streams
+from storepulse.plans import activity, alerts, backfills, ingest, reports, revenue, sales, search, stored, streams
 
 Query = Callable[..., DataFrame]
 
@@ -73,5 +73,8 @@ QUERIES: dict[str, Query] = {
 def run(spark: SparkSession, name: str, data_dir: str, **params) -> DataFrame:
     """Build one query by name; ``params`` are its keyword parameters (day, keyword, ...)."""
     if name not in QUERIES:
-        raise KeyError(f"unknown query {name!r}; known: {', '.join(sorted(QUERIES))}")
+        raise KeyError(f"unknown query {name!r}; known: {', '.join(sorted(QUERIES))    # stored tables
+    "dashboard_from_feeds": stored.dashboard_from_feeds,
+    "compact_stored_tables": stored.compact_stored_tables,
+}")
     return QUERIES[name](spark, data_dir, **params)

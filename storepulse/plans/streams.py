@@ -9,24 +9,29 @@ functions with a Kafka or file feed and the default 10-second trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storepulse import schemas
+from storepulse.operators import activity as act
+from storepulse.operators import alerts as al
+from storepulse.operators import ingest as ing
+from storepulse.operators import revenue as rev
+from storepulse.operators import sales as sal
 from storepulse.operators.activity import DAILY_ACTIVE_COLUMNS
-from storepulse.operators.revenue import ORDER_TABLE_COLUMNS
-from storepulse.operators.sales import SALE_COLUMNS, USER_COLUMNS
 from storepulse.session import run_folder
 from storepulse.sources.feeds import read_landed_stream
 from storepulse.sources.sinks import BatchLog
-from storepulse.sources.tables import user_info
+from storepulse.sources.tables import db_changes, event_log, order_detail, order_info, raw_logs, startup_log, user_info
 from storepulse.streaming import jobs
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _finish(*queries: StreamingQuery) -> None:
+def finish(*queries: StreamingQuery) -> None:
     for q in queries:
         q.awaitTermination()
         err = q.exception()
@@ -34,28 +39,35 @@ def _finish(*queries: StreamingQuery) -> None:
             raise err
 
 
-def _feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     return read_landed_stream(spark, data_dir, name, schemas.BY_TABLE[name], files_per_batch)
 
 
+def stored_or_empty(rows: DataFrame | None, in_batch: Callable[[], DataFrame]) -> DataFrame:
+    """What a job has stored; if that is nothing, no rows with the columns of the same table made in batch."""
+    return in_batch().limit(0) if rows is None else rows
+
+
 def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamped and routed app logs, after archiving them per local date."""
     root = run_folder(spark, "log_ingest")
     feeds = BatchLog(spark, f"{root}/feeds", partition_by=["topic"])
     archive = BatchLog(spark, f"{root}/archive", partition_by=["log_date"], fmt="text")
     rejects = BatchLog(spark, f"{root}/rejects")
-    _finish(jobs.log_ingest_job(_feed(spark, data_dir, "raw_logs"), feeds, archive, rejects,
+    finish(jobs.log_ingest_job(feed(spark, data_dir, "raw_logs"), feeds, archive, rejects,
                                 f"{root}/checkpoint", AVAILABLE_NOW))
-    return feeds.read().select("log_id", "topic", "ts", "log_date", "value")
+    stored = stored_or_empty(feeds.read(), lambda: ing.stamp_and_route(raw_logs(spark, data_dir)))
+    return stored.select("log_id", "topic", "ts", "log_date", "value")
 
 
 def change_ingest(spark: SparkSession, data_dir: str, user_updates: bool = False) -> DataFrame:
     """Flattened row changes per topic from the database change feed."""
     root = run_folder(spark, "change_ingest")
     feeds = BatchLog(spark, f"{root}/feeds", partition_by=["topic"])
-    _finish(jobs.change_ingest_job(_feed(spark, data_dir, "db_changes"), feeds, f"{root}/checkpoint",
+    finish(jobs.change_ingest_job(feed(spark, data_dir, "db_changes"), feeds, f"{root}/checkpoint",
                                    user_updates, AVAILABLE_NOW))
-    out = feeds.read().select("seq", "row_no", "topic", "operation", "value")
+    stored = stored_or_empty(feeds.read(), lambda: ing.change_records(db_changes(spark, data_dir)))
+    out = stored.select("seq", "row_no", "topic", "operation", "value")
     return out if user_updates else out.drop("operation")
 
 
@@ -67,10 +79,11 @@ def change_ingest_with_user_updates(spark: SparkSession, data_dir: str) -> DataF
 def _daily_active(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     root = run_folder(spark, f"daily_active_{mode}")
     table = jobs.daily_active_table(spark, f"{root}/table", mode)
-    _finish(jobs.daily_active_job(_feed(spark, data_dir, "startup_log"), table,
+    finish(jobs.daily_active_job(feed(spark, data_dir, "startup_log"), table,
                                   BatchLog(spark, f"{root}/rejects"), BatchLog(spark, f"{root}/metrics"),
                                   f"{root}/checkpoint", mode, AVAILABLE_NOW))
-    return table.read()
+    pick = act.first_startups if mode == "earliest" else act.first_arrivals
+    return stored_or_empty(table.read(), lambda: pick(act.startups(startup_log(spark, data_dir))))
 
 
 def daily_active_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,27 +102,28 @@ def dau_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "dau_counts")
     counts = jobs.dau_count_table(spark, f"{root}/counts")
     seen = BatchLog(spark, f"{root}/seen", partition_by=["log_date"])
-    _finish(jobs.dau_count_job(_feed(spark, data_dir, "startup_log"), counts, seen, f"{root}/checkpoint",
+    finish(jobs.dau_count_job(feed(spark, data_dir, "startup_log"), counts, seen, f"{root}/checkpoint",
                                AVAILABLE_NOW))
-    return counts.read().select("log_date", F.col("dau").cast("long").alias("dau"))
+    stored = stored_or_empty(counts.read(), lambda: act.startups(startup_log(spark, data_dir)).groupBy("log_date").agg(F.count("*").alias("dau")))
+    return stored.select("log_date", F.col("dau").cast("long").alias("dau"))
 
 
 def order_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned order table as the streaming job leaves it."""
     root = run_folder(spark, "order_store")
     table = jobs.order_table(spark, f"{root}/table")
-    _finish(jobs.order_store_job(_feed(spark, data_dir, "order_info"), table,
+    finish(jobs.order_store_job(feed(spark, data_dir, "order_info"), table,
                                  BatchLog(spark, f"{root}/rejects"), f"{root}/checkpoint", AVAILABLE_NOW))
-    return table.read().select(*ORDER_TABLE_COLUMNS)
+    return stored_or_empty(table.read(), lambda: rev.order_table(order_info(spark, data_dir))).select(*rev.ORDER_TABLE_COLUMNS)
 
 
 def user_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension as the streaming job leaves it."""
     root = run_folder(spark, "user_dimension")
     table = jobs.user_table(spark, f"{root}/table")
-    _finish(jobs.user_dimension_job(_feed(spark, data_dir, "user_info"), table, f"{root}/checkpoint",
+    finish(jobs.user_dimension_job(feed(spark, data_dir, "user_info"), table, f"{root}/checkpoint",
                                     AVAILABLE_NOW))
-    return table.read().select(*USER_COLUMNS, "seq")
+    return stored_or_empty(table.read(), lambda: sal.user_dimension(user_info(spark, data_dir))).select(*sal.USER_COLUMNS, "seq")
 
 
 def coupon_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,25 +131,21 @@ def coupon_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "coupon_alerts")
     alerts = jobs.alert_table(spark, f"{root}/alerts")
     history = BatchLog(spark, f"{root}/events", partition_by=["log_date"])
-    _finish(jobs.coupon_alert_job(_feed(spark, data_dir, "event_log"), history, alerts,
+    finish(jobs.coupon_alert_job(feed(spark, data_dir, "event_log"), history, alerts,
                                   BatchLog(spark, f"{root}/rejects"), f"{root}/checkpoint",
                                   trigger=AVAILABLE_NOW))
-    stored = alerts.read()
-    cols = ["alert_id", "mid", "uids", "item_ids", "events", "ts", "alert_date"]
-    if stored is None:
-        return spark.createDataFrame(
-            [], "alert_id string, mid string, uids array<string>, item_ids array<string>, "
-                "events array<string>, ts bigint, alert_date date")
-    return stored.where("fired").select(*cols)
+    stored = stored_or_empty(alerts.read(), lambda: al.coupon_alerts(event_log(spark, data_dir)).withColumn("fired", F.lit(True)))
+    return stored.where("fired").select("alert_id", "mid", "uids", "item_ids", "events", "ts", "alert_date")
 
 
 def sale_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sale table as the streaming join leaves it."""
+    """The sale table as the streaming join leaves it, with buyers from the stored user dimension."""
     root = run_folder(spark, "sale_detail")
-    table = jobs.sale_table(spark, f"{root}/table")
-    queries = jobs.sale_detail_job(
-        _feed(spark, data_dir, "order_info"), _feed(spark, data_dir, "order_detail"),
-        lambda: user_info(spark, data_dir), table, BatchLog(spark, f"{root}/line_rejects"),
-        f"{root}/checkpoint", trigger=AVAILABLE_NOW)
-    _finish(*queries)
-    return table.read().select(*SALE_COLUMNS)
+    users, table = jobs.user_table(spark, f"{root}/users"), jobs.sale_table(spark, f"{root}/table")
+    finish(jobs.user_dimension_job(feed(spark, data_dir, "user_info"), users, f"{root}/users_checkpoint", AVAILABLE_NOW))
+    orders, lines = (BatchLog(spark, f"{root}/{name}", ["arrival_date"]) for name in ("orders", "lines"))
+    finish(jobs.sale_detail_job(
+        feed(spark, data_dir, "order_info"), feed(spark, data_dir, "order_detail"), users.read, table,
+        orders, lines, BatchLog(spark, f"{root}/line_rejects"), f"{root}/checkpoint", trigger=AVAILABLE_NOW))
+    in_batch = lambda: sal.sale_details(order_info(spark, data_dir), order_detail(spark, data_dir), user_info(spark, data_dir))
+    return stored_or_empty(table.read(), in_batch).select(*sal.SALE_COLUMNS)

@@ -18,14 +18,15 @@ them to the landed tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from storepulse import schemas
 from storepulse.functions.clock import HOUR_MS, LOCAL_OFFSET_HOURS, local_date, local_minute_label
-from storepulse.functions.money import amount_valid, to_amount
+from storepulse.functions.money import amount_valid
 from storepulse.functions.text import mask_phone
 from storepulse.operators import activity as act
 from storepulse.operators import alerts as al
@@ -74,6 +75,12 @@ def log_ingest_job(raw_stream: DataFrame, feeds: BatchLog, archive: BatchLog, re
     return _start(raw_stream, handle, checkpoint, "log_ingest", trigger)
 
 
+def quarantine_job(records: DataFrame, rejects: BatchLog, checkpoint: str, name: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Keep the records of a topic that could not be decoded, with the reason."""
+    return _start(records.where("reason IS NOT NULL"), rejects.append, checkpoint, name, trigger)
+
+
 def change_ingest_job(change_stream: DataFrame, feeds: BatchLog, checkpoint: str,
                       user_updates: bool = False, trigger: dict | None = None) -> StreamingQuery:
     """Route the database change feed: one JSON record per changed row, per topic."""
@@ -204,19 +211,25 @@ def dau_count_table(spark, path: str) -> KeyedTable:
 
 def order_store_job(order_stream: DataFrame, table: KeyedTable, rejects: BatchLog,
                     checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Clean orders and upsert one row per id (latest delivery); quarantine the rest."""
+    """Clean orders and upsert one row per id (latest delivery); quarantine the rest.
+
+    The table's own order decides which delivery is the latest: ``seq``, and
+    ``row_no`` where one record of the feed held several orders.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         rejects.append(rev.order_rejects(batch), batch_id)
         valid = rev.valid_order_deliveries(batch).withColumn("consignee_tel", mask_phone("consignee_tel"))
-        rows = rev.latest_per_key(valid, ["id"], [c for c in rev.ORDER_TABLE_COLUMNS if c != "id"] + ["seq"])
+        latest = [c for c in ("seq", "row_no") if c in batch.columns]
+        rows = rev.latest_per_key(valid.where("id IS NOT NULL"), ["id"],
+                                  [c for c in rev.ORDER_TABLE_COLUMNS if c != "id"] + latest, [F.col(c) for c in latest])
         table.upsert(rows, batch_id)
 
     return _start(order_stream, handle, checkpoint, "order_store", trigger)
 
 
-def order_table(spark, path: str) -> KeyedTable:
-    # Keyed by id alone: a later delivery wins even if it moved the date.
-    return KeyedTable(spark, path, ["id"], partition_by="create_date", order=["seq"], keep="max")
+def order_table(spark, path: str, order: Sequence[str] = ("seq",)) -> KeyedTable:
+    # The latest delivery wins even if it moved the order to another date.
+    return KeyedTable(spark, path, ["id"], partition_by="create_date", order=order, keep="max")
 
 
 def user_dimension_job(user_stream: DataFrame, table: KeyedTable, checkpoint: str,
@@ -237,47 +250,55 @@ def sale_table(spark, path: str) -> KeyedTable:
                       order=["o_seq", "l_seq"], keep="max")
 
 
-def sale_detail_job(order_stream: DataFrame, line_stream: DataFrame, users: Callable[[], DataFrame],
-                    table: KeyedTable, line_rejects: BatchLog, checkpoint: str,
-                    tolerance_s: int = sal.DEFAULT_TOLERANCE_S, watermark: str = "10 minutes",
-                    trigger: dict | None = None) -> list[StreamingQuery]:
+SALE_ORDER_FIELDS = ["seq", "arrival_ts", "id", "order_status", "create_time", "user_id", "total_amount"]
+SALE_LINE_FIELDS = ["seq", "arrival_ts", "id", "order_id", "sku_id", "sku_name", "order_price"]
+
+
+def sale_detail_job(order_stream: DataFrame, line_stream: DataFrame, users: Callable[[], DataFrame | None],
+                    table: KeyedTable, orders: BatchLog, lines: BatchLog, line_rejects: BatchLog,
+                    checkpoint: str, tolerance_s: int = sal.DEFAULT_TOLERANCE_S,
+                    trigger: dict | None = None) -> StreamingQuery:
     """Join order lines to orders arriving within ``tolerance_s`` and add the buyer.
 
-    A stream-stream interval join on arrival time; both sides keep state only
-    for ``tolerance_s`` plus the watermark delay. ``users`` is called in every
-    batch so the buyer comes from the current user dimension. Returns the
-    join query and the line-rejects query.
+    Valid deliveries are kept in ``orders`` and ``lines``, partitioned by
+    ``arrival_date``. Each batch pairs the orders that it touches again, from what
+    arrived on its dates and the tolerance around them. So the query keeps no state,
+    and a pair is found in whichever order and however late its batches come.
+    ``users`` gives the current user dimension (or ``None`` before its first row)
+    and is called in every batch.
     """
-    orders = (rev.valid_order_deliveries(order_stream)
-              .select(F.col("id").alias("order_id"), "order_status", "create_time", "user_id",
-                      F.col("create_date").alias("dt"), F.col("seq").alias("o_seq"),
-                      F.col("arrival_ts").alias("o_arr"))
-              .withWatermark("o_arr", watermark))
-    lines = (line_stream.where(amount_valid("order_price"))
-             .select(F.col("id").alias("order_detail_id"), F.col("order_id").alias("l_order_id"),
-                     "sku_id", "sku_name", to_amount("order_price").alias("sku_price"),
-                     F.col("seq").alias("l_seq"), F.col("arrival_ts").alias("l_arr"))
-             .withWatermark("l_arr", watermark))
-    tol = F.expr(f"INTERVAL {int(tolerance_s)} SECONDS")
-    joined = lines.join(orders, (F.col("l_order_id") == F.col("order_id"))
-                        & (F.col("l_arr") >= F.col("o_arr") - tol)
-                        & (F.col("l_arr") <= F.col("o_arr") + tol), "inner")
+    kinds = order_stream.withColumn("is_order", F.lit(True)).unionByName(
+        line_stream.withColumn("is_order", F.lit(False)), allowMissingColumns=True)
+    arrival_date = F.col("arrival_ts").cast("date")
+    reach = F.expr(f"INTERVAL {int(tolerance_s)} SECONDS")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fields = ["order_id", "order_status", "create_time", "user_id", "sku_id", "sku_price",
-                  "sku_name", "dt", "o_seq", "l_seq"]
-        pairs = rev.latest_per_key(batch, ["order_detail_id"], fields,
-                                   order=[F.col("o_seq"), F.col("l_seq")])
+        new_lines = batch.where(~F.col("is_order")).select(*line_stream.columns)
+        line_rejects.append(sal.line_rejects(new_lines), batch_id)
+        valid = [(orders, batch.where("is_order").where(rev.order_valid()).select(*SALE_ORDER_FIELDS), "id"),
+                 (lines, new_lines.where(amount_valid("order_price")).select(*SALE_LINE_FIELDS), "order_id")]
+        for history, rows, _ in valid:
+            history.append(rows.withColumn("arrival_date", arrival_date), batch_id)
+        edges = F.explode(F.array((F.col("arrival_ts") - reach).cast("date"), (F.col("arrival_ts") + reach).cast("date")))
+        dates = _distinct_values(batch.select(edges.alias("arrival_date")), "arrival_date")
+        touched = valid[0][1].select(F.col("id").alias("touched")).union(valid[1][1].select("order_id")).distinct()
+        known = []
+        for history, rows, key in valid:
+            stored = history.read()
+            if stored is None:  # no pair without an order and a line
+                return
+            near = stored.where(F.col("arrival_date").isin(*dates))
+            known.append(near.join(touched, F.col(key) == F.col("touched"), "left_semi").select(*rows.columns))
+        pairs = sal.pair_sales(*known, tolerance_s)
+        dimension = users()
+        if dimension is None:
+            dimension = batch.sparkSession.createDataFrame([], schemas.USER)
         # Only the buyers of this batch are resolved, not the whole dimension.
         buyers = pairs.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-        rows = sal.enrich_users(pairs, sal.user_dimension(users().join(buyers, "id", "left_semi")))
+        rows = sal.enrich_users(pairs, sal.user_dimension(dimension.join(buyers, "id", "left_semi")))
         table.upsert(rows.select(*sal.SALE_COLUMNS, "o_seq", "l_seq"), batch_id)
 
-    def handle_rejects(batch: DataFrame, batch_id: int) -> None:
-        line_rejects.append(sal.line_rejects(batch), batch_id)
-
-    return [_start(joined, handle, f"{checkpoint}/join", "sale_detail", trigger),
-            _start(line_stream, handle_rejects, f"{checkpoint}/rejects", "sale_line_rejects", trigger)]
+    return _start(kinds, handle, checkpoint, "sale_detail", trigger)
 
 
 # --- coupon alerts ------------------------------------------------------------
@@ -310,7 +331,7 @@ BUCKET_PANES = 36
 def alert_table(spark, path: str) -> KeyedTable:
     # The alert id names its minute, so the date is part of the key; keeping it
     # among the keys lets a date filter on the merged table prune folders.
-    return KeyedTable(spark, path, ["alert_date", "alert_id"], partition_by="alert_date")
+    return KeyedTable(spark, path, ["alert_date", "alert_id"], partition_by="alert_date", live="fired")
 
 
 def coupon_alert_job(event_stream: DataFrame, history: BatchLog, alerts: KeyedTable,

@@ -172,14 +172,13 @@ def test_sale_join_across_batches(spark, sf001, tmp_path):
     for i, p in enumerate(l_paths):
         _land(p, l_feed, i)
     table = jobs.sale_table(spark, str(tmp_path / "sales"))
-    qs_ = jobs.sale_detail_job(read_file_feed(spark, o_feed, schemas.ORDER, max_files_per_trigger=1),
-                               read_file_feed(spark, l_feed, schemas.DETAIL, max_files_per_trigger=1),
-                               lambda: read_table(spark, sf001, "user_info"), table,
-                               BatchLog(spark, str(tmp_path / "rej")), str(tmp_path / "ck"),
-                               watermark="4 days", trigger=ONCE)
-    for q in qs_:
-        q.awaitTermination()
-        assert q.exception() is None
+    query = jobs.sale_detail_job(read_file_feed(spark, o_feed, schemas.ORDER, max_files_per_trigger=1),
+                                 read_file_feed(spark, l_feed, schemas.DETAIL, max_files_per_trigger=1),
+                                 lambda: read_table(spark, sf001, "user_info"), table,
+                                 *[BatchLog(spark, str(tmp_path / n), ["arrival_date"]) for n in ("orders", "lines")],
+                                 BatchLog(spark, str(tmp_path / "rej")), str(tmp_path / "ck"), trigger=ONCE)
+    query.awaitTermination()
+    assert query.exception() is None
     assert_same(table.read().select(*sal.SALE_COLUMNS), sf001, qs.SALE_TABLE_SQL)
 
 
