@@ -211,3 +211,18 @@ def hourly_first_startups(starts: DataFrame) -> DataFrame:
     return (device_first_ts(starts)
             .groupBy("log_date", local_hour("first_ts").alias("hour"))
             .agg(F.count("*").alias("dau")))
+
+
+def device_retention(starts: DataFrame) -> DataFrame:
+    """Per first active date and days since, the devices active again and their share of the cohort.
+
+    Every device is reduced to one row for each active date first.
+    """
+    days = active_pairs(starts)
+    cohorts = days.groupBy("mid").agg(F.min("log_date").alias("first_date"))
+    back = (days.join(cohorts, "mid")
+            .groupBy("first_date", F.datediff("log_date", "first_date").alias("day_offset"))
+            .agg(F.count("*").alias("devices")))
+    size = cohorts.groupBy("first_date").agg(F.count("*").alias("size"))
+    return back.join(size, "first_date").select(
+        "first_date", "day_offset", "devices", (F.col("devices") / F.col("size")).alias("share"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.clock import arrival_millis, local_date, local_minute_label
+from storepulse.functions.graph import connected_groups
 
 PANE_MS = 10_000
 WINDOW_MS = 300_000
@@ -102,7 +103,8 @@ def alert_evidence(events: DataFrame, only: DataFrame, chosen: DataFrame,
 
     Each chosen window is spread over its 30 panes and joined to the events
     on (device, user, pane), so an event meets only the few chosen windows
-    that contain it.
+    that contain it. Events may have a column ``since``: the first window (by its
+    number, in panes) that knew them.
     """
     n = _panes_per_window()
     users = only.join(chosen.select("mid", "window_start"), ["mid", "window_start"], "inner")
@@ -110,10 +112,11 @@ def alert_evidence(events: DataFrame, only: DataFrame, chosen: DataFrame,
     user_panes = users.select(
         "mid", F.col("uid").alias("q_uid"), "window_start",
         F.explode(F.sequence(first_pane, first_pane + (n - 1))).alias("pane"))
-    ev = events.select(F.col("mid").alias("e_mid"), F.col("uid").alias("uid"),
+    since = F.col("since") if "since" in events.columns else F.col("pane") - n
+    ev = events.select(F.col("mid").alias("e_mid"), F.col("uid").alias("uid"), since.alias("since"),
                        F.col("pane").alias("e_pane"), "t", "evid", "itemid", "seq")
     cond = ((F.col("mid") == F.col("e_mid")) & F.col("q_uid").eqNullSafe(F.col("uid"))
-            & (F.col("pane") == F.col("e_pane")))
+            & (F.col("pane") == F.col("e_pane")) & (F.col("since") <= F.col("window_start") / PANE_MS))
     hits = user_panes.join(ev, cond, "inner").select(
         "mid", "window_start", "uid", "t", "evid", "itemid", "seq")
     # Copies of an event are equal structs, so array_distinct keeps one.
@@ -144,3 +147,76 @@ def coupon_alerts(log: DataFrame, min_users: int = 3, time: Column | None = None
 def coupon_alerts_on_arrival(log: DataFrame, min_users: int = 3) -> DataFrame:
     """The same rule with windows on arrival time, for feeds whose event times are not trusted."""
     return coupon_alerts(log, min_users, time=arrival_millis("arrival_ts"))
+
+
+def _same_user(left: DataFrame, right: DataFrame, *columns: str) -> Column:
+    same = (left["mid"] == right["mid"]) & left["uid"].eqNullSafe(right["uid"])
+    for c in columns:
+        same = same & (left[c] == right[c])
+    return same
+
+
+def coupon_only_when_raised(events: DataFrame) -> DataFrame:
+    """As ``coupon_only_users``, from what each window knew when it ended.
+
+    ``events`` has ``since``, the first window that knew the event. Few events are
+    late, so the usual search runs on those in time. Windows of late coupons are
+    added unless an item was clicked in time, and windows of late clicks taken out.
+    """
+    n = _panes_per_window()
+    acts = events.where(F.col("evid").isin(COUPON, CLICK))
+    in_time, late = acts.where(F.col("since") <= F.col("pane") - (n - 1)), acts.where(
+        (F.col("since") > F.col("pane") - (n - 1)) & (F.col("since") <= F.col("pane")))
+    only = coupon_only_users(in_time).select((F.col("window_start") / PANE_MS).cast("long").alias("w"), "mid", "uid")
+    spread = late.select("mid", "uid", "evid", F.explode(F.sequence("since", "pane")).alias("w")).distinct()
+    late_coupons, late_clicks = spread.where(F.col("evid") == COUPON), spread.where(F.col("evid") == CLICK)
+    clicks = in_time.where(F.col("evid") == CLICK)
+    clicks = clicks.join(late_coupons, _same_user(clicks, late_coupons), "left_semi")
+    clicked = clicks.select("mid", "uid", F.explode(F.sequence(F.col("pane") - (n - 1), F.col("pane"))).alias("w"))
+    added = late_coupons.join(clicked, _same_user(late_coupons, clicked, "w"), "left_anti").select("w", "mid", "uid")
+    both = only.union(added).distinct()
+    left = both.join(late_clicks, _same_user(both, late_clicks, "w"), "left_anti")
+    return left.select((F.col("w") * PANE_MS).alias("window_start"), "mid", "uid")
+
+
+def alert_retractions(log: DataFrame, grace_s: int = 10, min_users: int = 3) -> DataFrame:
+    """Alerts that a late click or coupon changed or withdrew after they were raised.
+
+    A window is judged twice: by all events, and without the coupons and clicks that
+    arrived more than ``grace_s`` seconds after its end. Only devices with such late
+    events can differ, so only theirs are read on.
+    """
+    late_enough = arrival_millis("arrival_ts") - (grace_s * 1000 + WINDOW_MS)
+    known = F.when(F.col("evid").isin(COUPON, CLICK), F.ceil(late_enough / PANE_MS).cast("long"))
+    pane = F.floor(F.col("ts") / PANE_MS).cast("long")
+    since = F.greatest(pane - _panes_per_window(), F.coalesce(known, pane - _panes_per_window()))
+    marked = log.withColumn("since", since)
+    touched = marked.where(F.col("since") > pane - (_panes_per_window() - 1)).select("mid").distinct()
+    marked = marked.join(touched, "mid", "left_semi")
+    final = coupon_alerts(marked, min_users)
+    events = (marked.where(F.col("ts").isNotNull())
+              .select("seq", "mid", "uid", "evid", "itemid", F.col("ts").alias("t"), pane.alias("pane"), "since"))
+    only = coupon_only_when_raised(events)
+    raised = alert_evidence(events, only, throttle(suspect_devices(only, min_users)))
+    content = ["ts", "uids", "item_ids", "events"]
+    final = final.select("alert_id", F.struct(*content).alias("final"))
+    both = raised.select("alert_id", "mid", "alert_date", F.struct(*content).alias("raised")).join(final, "alert_id", "left")
+    return both.where(~F.col("raised").eqNullSafe(F.col("final"))).select(
+        "alert_id", "mid", "alert_date", F.when(F.col("final").isNull(), "retracted").otherwise("changed").alias("outcome"),
+        F.col("raised.ts").alias("raised_ts"), F.col("raised.uids").alias("raised_uids"),
+        F.col("final.ts").alias("final_ts"), F.col("final.uids").alias("final_uids"))
+
+
+def coupon_rings(alerts: DataFrame) -> DataFrame:
+    """uid, ring_id, accounts and devices of every account in ``alerts`` (alert_id, mid, uids).
+
+    Accounts that an alert names together belong to one ring, and so do rings that
+    share an account. A ring is named after its smallest account.
+    """
+    named = alerts.select("mid", F.array_min("uids").alias("first"), F.explode("uids").alias("uid")).where("uid IS NOT NULL")
+    rings = connected_groups(named.select(F.col("uid").alias("a"), F.col("first").alias("b")))
+    sizes = rings.groupBy("group").agg(F.count("*").alias("accounts"))
+    devices = (named.join(rings, named["uid"] == rings["id"]).select("group", "mid").distinct()
+               .groupBy("group").agg(F.count("*").alias("devices")))
+    return (rings.join(sizes, "group").join(devices, "group")
+            .select(F.col("id").alias("uid"), F.col("group").alias("ring_id"), "accounts", "devices"))

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.clock import local_day_bounds, local_hour
+from storepulse.functions.clock import DAY_MS, HOUR_MS, LOCAL_OFFSET_HOURS, arrival_millis, local_day_bounds, local_hour
 from storepulse.functions.json import hour_map
 from storepulse.functions.money import TOTAL_TYPE
 from storepulse.operators import activity as act
@@ -106,3 +106,38 @@ def dashboard(active: DataFrame, order_rows: DataFrame) -> DataFrame:
 def hourly_maps(hourly: DataFrame) -> DataFrame:
     """The report's map form: per (metric, day) an object of hour to value."""
     return hourly.groupBy("metric", "day").agg(hour_map("hour", "value").alias("hours"))
+
+
+def late_data_restatement(starts: DataFrame, order_deliveries: DataFrame) -> DataFrame:
+    """Each date's active devices and order value as known at its end, beside the final figures.
+
+    What was known is what had arrived before the next local midnight. So an order
+    whose later delivery changed its amount, or moved it to another date, counts at
+    the close of a date as its latest delivery by then.
+    """
+    def closed(day: str, arrival: str) -> Column:
+        end = (F.unix_date(day) + 1).cast("long") * DAY_MS - LOCAL_OFFSET_HOURS * HOUR_MS
+        return F.col(arrival) < end
+
+    seen = starts.groupBy("log_date", "mid").agg(F.min(arrival_millis("arrival_ts")).alias("arrival"))
+    devices = seen.groupBy("log_date").agg(
+        F.count_if(closed("log_date", "arrival")).alias("dau_at_close"), F.count("*").alias("dau"))
+
+    valid = rev.valid_order_deliveries(order_deliveries).where("id IS NOT NULL").select(
+        "id", "seq", arrival_millis("arrival_ts").alias("arrival"), "create_date", "total_amount")
+    # For each date that some delivery puts an order on, its latest delivery in the end and at the close.
+    dates = valid.select("id", F.col("create_date").alias("log_date")).distinct()
+    latest = lambda column, known: F.max_by(column, F.when(known, F.col("seq")))
+    in_time = closed("log_date", "arrival")
+    orders = valid.join(dates, "id").groupBy("id", "log_date").agg(
+        latest("create_date", F.lit(True)).alias("date"), latest("total_amount", F.lit(True)).alias("amount"),
+        latest("create_date", in_time).alias("date_then"), latest("total_amount", in_time).alias("amount_then"))
+    value = orders.groupBy("log_date").agg(
+        F.sum(F.when(F.col("date_then") == F.col("log_date"), F.col("amount_then"))).alias("amount_at_close"),
+        F.sum(F.when(F.col("date") == F.col("log_date"), F.col("amount"))).alias("order_amount"),
+        F.count_if(F.col("date") == F.col("log_date")).alias("orders"))
+    # A date that all its orders have left in the end has no order.
+    value = value.where("orders > 0 OR amount_at_close IS NOT NULL")
+    return devices.join(value, "log_date", "full_outer").select(
+        "log_date", F.coalesce("dau_at_close", F.lit(0)).alias("dau_at_close"), F.coalesce("dau", F.lit(0)).alias("dau"),
+        F.col("amount_at_close").cast(TOTAL_TYPE).alias("amount_at_close"), F.col("order_amount").cast(TOTAL_TYPE).alias("order_amount"))

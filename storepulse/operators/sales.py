@@ -218,3 +218,23 @@ def sale_details_on(order_deliveries: DataFrame, line_deliveries: DataFrame, use
     lines = line_deliveries.join(ids.withColumnRenamed("id", "order_id"), "order_id", "left_semi")
     return (sale_details(orders, lines, users, tolerance_s)
             .where(F.col("dt") == F.lit(day).cast("date")))
+
+
+def bought_together(baskets: DataFrame, block: int = 500) -> DataFrame:
+    """Pairs of items that share an order, with the orders that hold both and each.
+
+    ``baskets`` has order_id and sku_id. A basket is cut into blocks of about
+    ``block`` items, and each two blocks meet on their own, so the pairs of a very
+    large basket spread over many tasks. Every pair of different items is returned.
+    """
+    items = baskets.where("order_id IS NOT NULL AND sku_id IS NOT NULL").select("order_id", "sku_id").distinct()
+    counts = items.groupBy("sku_id").agg(F.count("*").alias("n"))
+    sizes = items.groupBy("order_id").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")).where("blocks > 0")
+    cut = items.join(sizes, "order_id").withColumn("mine", F.pmod(F.hash("sku_id"), F.col("blocks")))
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = cut.select("order_id", F.col("sku_id").alias("item_a"), F.col("mine").alias("i"), others.alias("j"))
+    right = cut.select("order_id", F.col("sku_id").alias("item_b"), others.alias("i"), F.col("mine").alias("j"))
+    pairs = (left.join(right, ["order_id", "i", "j"]).where("item_a < item_b")
+             .groupBy("item_a", "item_b").agg(F.count("*").alias("orders_both")))
+    of = lambda item: counts.select(F.col("sku_id").alias(f"item_{item}"), F.col("n").alias(f"orders_{item}"))
+    return pairs.join(of("a"), "item_a").join(of("b"), "item_b").select("item_a", "item_b", "orders_both", "orders_a", "orders_b")

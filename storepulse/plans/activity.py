@@ -191,3 +191,18 @@ SELECT DATE '1970-01-01' + CAST((ts + 28800000) // 86400000 AS INTEGER) AS log_d
        count(DISTINCT mid) AS dau
 FROM startup_log WHERE mid IS NOT NULL AND ts IS NOT NULL GROUP BY 1
 """
+
+
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many devices of each first active date come back on every later day."""
+    return act.device_retention(act.startups(startup_log(spark, data_dir)))
+
+
+DEVICE_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT mid, DATE '1970-01-01' + CAST((ts + 28800000) // 86400000 AS INTEGER) AS d
+           FROM startup_log WHERE mid IS NOT NULL AND ts IS NOT NULL),
+f AS (SELECT mid, min(d) AS f FROM d GROUP BY mid),
+n AS (SELECT f, count(*) AS n FROM f GROUP BY f),
+b AS (SELECT f.f, CAST(d.d - f.f AS INTEGER) AS o, count(*) AS c FROM d JOIN f ON d.mid = f.mid GROUP BY 1, 2)
+SELECT b.f AS first_date, b.o AS day_offset, b.c AS devices, b.c / CAST(n.n AS DOUBLE) AS share FROM b JOIN n ON b.f = n.f
+"""

@@ -103,3 +103,38 @@ SELECT strftime(local_minute, '%Y-%m-%d %H:%M') || '_' || mid AS alert_id, mid,
        w * 10000 + 300000 AS ts
 FROM a
 """
+
+
+def alert_retractions(spark: SparkSession, data_dir: str, grace_s: int = 10) -> DataFrame:
+    """Alerts that late clicks or coupons changed or withdrew after they were first raised."""
+    return al.alert_retractions(event_log(spark, data_dir), grace_s)
+
+
+ALERT_RETRACTIONS_SQL = """
+WITH ev AS (SELECT DISTINCT seq, mid, uid, evid, itemid, ts AS t, epoch_ms(arrival_ts) AS a FROM event_log
+            WHERE mid IS NOT NULL AND ts IS NOT NULL),
+k AS (SELECT *, unnest(range(t // 10000 - 29, t // 10000 + 1)) AS w FROM ev),
+wv AS (SELECT 0 AS raised, * FROM k
+       UNION ALL SELECT 1, * FROM k WHERE evid NOT IN ('coupon', 'clickItem') OR evid IS NULL OR a <= w * 10000 + 310000),
+cu AS (SELECT raised, w, mid, uid FROM wv GROUP BY ALL
+       HAVING count(*) FILTER (WHERE evid = 'coupon') > 0 AND count(*) FILTER (WHERE evid = 'clickItem') = 0),
+s AS (SELECT raised, mid, w FROM cu GROUP BY raised, mid, w HAVING count(*) >= 3),
+th AS (SELECT raised, mid, max(w) AS w FROM s GROUP BY raised, mid, (w * 10000 + 300000) // 60000),
+e AS (SELECT wv.* FROM th JOIN cu ON cu.raised = th.raised AND cu.mid = th.mid AND cu.w = th.w
+      JOIN wv ON wv.raised = cu.raised AND wv.mid = cu.mid AND wv.w = cu.w AND wv.uid IS NOT DISTINCT FROM cu.uid),
+x AS (SELECT raised, mid, w, make_timestamp(((w * 10000 + 300000) // 60000 * 60000 + 28800000) * 1000) AS m,
+             coalesce(list_sort(list_distinct(list(uid))), []) AS uids,
+             coalesce(list_sort(list_distinct(list(itemid) FILTER (WHERE evid = 'coupon'))), []) AS item_ids,
+             list(evid ORDER BY t, uid NULLS FIRST, evid) AS events
+      FROM e GROUP BY raised, mid, w)
+SELECT strftime(r.m, '%Y-%m-%d %H:%M') || '_' || r.mid AS alert_id, r.mid, CAST(r.m AS DATE) AS alert_date,
+       CASE WHEN f.mid IS NULL THEN 'retracted' ELSE 'changed' END AS outcome,
+       r.w * 10000 + 300000 AS raised_ts, r.uids AS raised_uids, f.w * 10000 + 300000 AS final_ts, f.uids AS final_uids
+FROM (SELECT * FROM x WHERE raised = 1) r LEFT JOIN (SELECT * FROM x WHERE raised = 0) f ON f.mid = r.mid AND f.m = r.m
+WHERE f.mid IS NULL OR f.w <> r.w OR f.uids <> r.uids OR f.item_ids <> r.item_ids OR f.events <> r.events
+"""
+
+
+def coupon_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts behind coupon alerts, grouped by appearing in the same ones."""
+    return al.coupon_rings(al.coupon_alerts(event_log(spark, data_dir)))

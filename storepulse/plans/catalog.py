@@ -70,6 +70,13 @@ QUERIES: dict[str, Query] = {
     # stored tables
     "dashboard_from_feeds": stored.dashboard_from_feeds,
     "compact_stored_tables": stored.compact_stored_tables,
+    "daily_active_batch_metrics": stored.daily_active_batch_metrics,
+    # audits and audience
+    "device_retention": activity.device_retention,
+    "late_data_restatement": reports.late_data_restatement,
+    "alert_retractions": alerts.alert_retractions,
+    "coupon_rings": alerts.coupon_rings,
+    "bought_together": sales.bought_together,
 }
 
 

@@ -95,3 +95,32 @@ k AS (SELECT d, h FROM a UNION SELECT d, h FROM g)
 SELECT k.d AS log_date, k.h AS hour, coalesce(dau, 0) AS dau, order_amount
 FROM k LEFT JOIN a USING (d, h) LEFT JOIN g USING (d, h)
 """
+
+
+def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the live dashboard was off at the end of each date."""
+    return rep.late_data_restatement(act.startups(startup_log(spark, data_dir)), order_info(spark, data_dir))
+
+
+LATE_DATA_RESTATEMENT_SQL = r"""
+WITH s AS (SELECT mid, epoch_ms(arrival_ts) AS a, DATE '1970-01-01' + CAST((ts + 28800000) // 86400000 AS INTEGER) AS d
+           FROM startup_log WHERE mid IS NOT NULL AND ts IS NOT NULL),
+v AS (SELECT id, seq, epoch_ms(arrival_ts) AS a, CAST(substr(create_time, 1, 10) AS DATE) AS d,
+             CAST(regexp_replace(total_amount, '^\s+|\s+$', '', 'g') AS DECIMAL(18,2)) AS amt
+      FROM order_info
+      WHERE id IS NOT NULL
+        AND regexp_matches(create_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+        AND try_strptime(create_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+        AND regexp_matches(regexp_replace(total_amount, '^\s+|\s+$', '', 'g'), '^-?[0-9]+(\.[0-9]{1,2})?$')),
+days AS (SELECT d, (epoch_ms(CAST(d AS TIMESTAMP)) + 86400000 - 28800000) AS e FROM (SELECT d FROM s UNION SELECT d FROM v)),
+u AS (SELECT days.d, count(DISTINCT mid) FILTER (WHERE a < e) AS dau_at_close, count(DISTINCT mid) AS dau
+      FROM days JOIN s ON s.d = days.d GROUP BY days.d),
+c AS (SELECT days.d, v.id, arg_max(v.d, seq) AS od, arg_max(amt, seq) AS amt FROM days JOIN v ON v.a < days.e GROUP BY 1, 2),
+cs AS (SELECT d, sum(amt) AS x FROM c WHERE od = d GROUP BY d),
+f AS (SELECT id, arg_max(d, seq) AS d, arg_max(amt, seq) AS amt FROM v GROUP BY id),
+fs AS (SELECT d, sum(amt) AS x FROM f GROUP BY d)
+SELECT days.d AS log_date, coalesce(dau_at_close, 0) AS dau_at_close, coalesce(dau, 0) AS dau,
+       CAST(cs.x AS DECIMAL(38,2)) AS amount_at_close, CAST(fs.x AS DECIMAL(38,2)) AS order_amount
+FROM days LEFT JOIN u ON u.d = days.d LEFT JOIN cs ON cs.d = days.d LEFT JOIN fs ON fs.d = days.d
+WHERE u.d IS NOT NULL OR cs.d IS NOT NULL OR fs.d IS NOT NULL
+"""

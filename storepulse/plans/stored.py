@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storepulse import schemas
+from storepulse.functions.clock import arrival_millis, local_date
 from storepulse.operators import activity as act
 from storepulse.operators import reports as rep
 from storepulse.operators import revenue as rev
@@ -107,3 +108,34 @@ def compact_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         if rows is not None:
             counts.append(rows.groupBy(F.lit(name).alias("table_name"), F.col(table.partition_by).alias("partition_date")).agg(F.count("*").alias("row_count")))
     return reduce(DataFrame.unionByName, counts)
+
+
+def daily_active_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the daily active job reports of each batch when the startups of one arrival date at a time are replayed."""
+    root, log = run_folder(spark, "batch_metrics"), startup_log(spark, data_dir)
+    landed = log.withColumn("arrival_date", local_date(arrival_millis("arrival_ts")))
+    landed.hint("rebalance", F.col("arrival_date")).write.partitionBy("arrival_date").parquet(f"{root}/landed")
+    landed = spark.read.parquet(f"{root}/landed")
+    table, metrics = jobs.daily_active_table(spark, f"{root}/table"), BatchLog(spark, f"{root}/metrics")
+    for day, in landed.select("arrival_date").distinct().orderBy("arrival_date").collect():  # a row for each date
+        landed.where(F.col("arrival_date") == F.lit(day)).select(*log.columns).write.mode("append").parquet(f"{root}/feed")
+        finish(jobs.daily_active_job(read_file_feed(spark, f"{root}/feed", schemas.STARTUP), table, BatchLog(spark, f"{root}/rejects"),
+                                     metrics, f"{root}/checkpoint", trigger=AVAILABLE_NOW))
+    stored = stored_or_empty(metrics.read(), lambda: spark.createDataFrame([], "last_arrival timestamp, read long, in_batch long, new long"))
+    return stored.select(local_date(arrival_millis("last_arrival")).alias("batch_date"), "read", "in_batch", F.col("new").alias("changed"))
+
+
+DAILY_ACTIVE_BATCH_METRICS_SQL = """
+WITH r AS (SELECT *, DATE '1970-01-01' + CAST((epoch_ms(arrival_ts) + 28800000) // 86400000 AS INTEGER) AS b,
+                  DATE '1970-01-01' + CAST((ts + 28800000) // 86400000 AS INTEGER) AS d FROM startup_log),
+f AS (SELECT b, d, mid, ts, uid, seq, row_number() OVER (PARTITION BY b, d, mid ORDER BY ts, uid NULLS LAST, seq) AS rn
+      FROM r WHERE mid IS NOT NULL AND ts IS NOT NULL),
+g AS (SELECT b, row_number() OVER (PARTITION BY d, mid ORDER BY ts, uid NULLS LAST, seq, b) AS best_of_all,
+             d, mid, ts, uid, seq FROM f WHERE rn = 1),
+c AS (SELECT x.b, count(*) AS n FROM g x WHERE NOT EXISTS (
+        SELECT 1 FROM g y WHERE y.d = x.d AND y.mid = x.mid AND y.b < x.b AND y.best_of_all < x.best_of_all) GROUP BY x.b),
+i AS (SELECT b, count(*) AS n FROM g GROUP BY b),
+n AS (SELECT b, count(*) AS n FROM r GROUP BY b)
+SELECT n.b AS batch_date, n.n AS read, coalesce(i.n, 0) AS in_batch, coalesce(c.n, 0) AS changed
+FROM n LEFT JOIN i ON i.b = n.b LEFT JOIN c ON c.b = n.b
+"""

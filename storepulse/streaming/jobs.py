@@ -129,7 +129,8 @@ def daily_active_job(startup_stream: DataFrame, table: KeyedTable, rejects: Batc
     fields = act.STARTUP_FIELDS + ["ts", "seq", "log_date", "log_hour"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        read = batch.count()
+        arrival = F.max("arrival_ts") if "arrival_ts" in batch.columns else F.lit(None).cast("timestamp")
+        read, last_arrival = batch.agg(F.count("*"), arrival).first()
         bad = batch.where(F.col("mid").isNull() | F.col("ts").isNull())
         rejects.append(bad.withColumn("reason", F.when(F.col("mid").isNull(), "no_device")
                                       .otherwise("no_time")), batch_id)
@@ -154,8 +155,8 @@ def daily_active_job(startup_stream: DataFrame, table: KeyedTable, rejects: Batc
         else:
             changed, new = firsts, in_batch
         table.upsert(changed, batch_id)
-        metrics.append(spark.createDataFrame([(int(batch_id), read, in_batch, new)],
-                                             "batch long, read long, in_batch long, new long"),
+        metrics.append(spark.createDataFrame([(int(batch_id), read, in_batch, new, last_arrival)],
+                                             "batch long, read long, in_batch long, new long, last_arrival timestamp"),
                        batch_id)
         firsts.unpersist()
 
