@@ -25,7 +25,7 @@ from storepulse.llm.columns import with_computed, workers_import_library
 #: Lower-case ASCII letters, digits and all characters beyond ASCII, as UTF-8.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 #: A block ends at an empty line or with a line that ends a sentence or a heading.
-BLOCK_END = re.compile(rb"\n\s*\n|(?<=[.:!?;])\s*\n")
+BLOCK_END = re.compile(rb"\n\s*\n|(?<=[.:!?])\s*\n")
 
 PHRASES = {
     "gnu general public license": "gpl",
@@ -104,17 +104,18 @@ def scan(text: str | None, index: NoticeIndex) -> dict:
     """The fields of ``FOUND`` for one text."""
     lower = _lower(text)
     words = WORD.findall(lower)
-    places, base = [], set()
+    places, base, before, counted = [], set(), 0, 0
     for match in _PHRASE.finditer(lower):
-        places.append(len(WORD.findall(lower, 0, match.start())))
+        before, counted = before + len(WORD.findall(lower, counted, match.start())), match.start()
+        places.append(before)
         base.add(_PHRASE_LABELS[match.lastindex - 1])
     blocks = []
     if not index.prefixes.keys().isdisjoint(words):
-        start = 0
+        start = characters = 0
         for end in [*(m.end() for m in BLOCK_END.finditer(lower)), len(lower)]:
             for label, containment in index.matches(lower[start:end]):
-                blocks.append({"label": label, "start": len(lower[:start].decode()), "containment": containment})
-            start = end
+                blocks.append({"label": label, "start": characters, "containment": containment})
+            characters, start = characters + len(lower[start:end].decode()), end
     labels = base | {b["label"] for b in blocks}
     return {
         "n_words": len(words), "n_base": len(places),

@@ -104,7 +104,7 @@ def reachable(successor: np.ndarray) -> np.ndarray:
 
 
 def _chain(file: pd.DataFrame) -> pd.DataFrame:
-    """Keep the candidates of one file that are records, each with its segments' numbers in order."""
+    """Keep the candidates of one file that are records, each with the hashes of its segments in order."""
     file = file.sort_values(["block", "at"], kind="stable").reset_index(drop=True)
     # The first segment stands before the first magic: empty in a sound archive. Starts are offsets in the file.
     starts = file["size"].to_numpy().cumsum() + len(MAGIC) * np.arange(len(file))
@@ -117,8 +117,8 @@ def _chain(file: pd.DataFrame) -> pd.DataFrame:
     sound = (successor < len(starts)) & (starts[np.minimum(successor, len(starts) - 1)] == ends)
     # The place after the last segment is the end of the file, and a sound last record's successor.
     records = np.flatnonzero(reachable(np.where(sound, successor, len(nodes))) & sound)
-    at = nodes["at"].to_numpy()
-    return nodes.iloc[records].assign(pieces=[at[i : successor[i]] for i in records])
+    hashes = nodes["hash"].to_numpy()
+    return nodes.iloc[records].assign(pieces=[hashes[i : successor[i]] for i in records])
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -131,16 +131,19 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     segments = spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("at"), "value",
+        F.monotonically_increasing_id().alias("at"), F.xxhash64("value").alias("hash"), "value",
     )
     parsed = _parsed(F.col("value"))
-    heads = segments.select("file", "block", "at", F.octet_length("value").cast("long").alias("size"), *(c.alias(n) for n, c in parsed.items()))
+    heads = segments.select("file", "block", "at", "hash", F.octet_length("value").cast("long").alias("size"), *(c.alias(n) for n, c in parsed.items()))
     schema = ", ".join(f"{n} {k}" for n, k in heads.dtypes) + ", pieces array<long>"
     records = stored(workers_import_library(heads).groupBy("file").applyInPandas(_chain, schema))
     result = ["record_id", "record_type", "refers_to", "payload_bytes", "stated_digest", "digits"]
-    # Payloads that contain the magic were cut there: put their pieces together again.
-    cut = stored(records.filter("size(pieces) > 1").select(F.col("at").alias("record"), F.posexplode("pieces").alias("place", "at")))
-    parts = segments.join(cut, "at").groupBy("record").agg(F.array_sort(F.collect_list(F.struct("place", "value"))).alias("parts"))
+    # Payloads that contain the magic were cut there: put their pieces together again. The archives are read a second
+    # time for that, perhaps in other splits, so pieces are known by their content; equal ones are moved once.
+    cut = stored(records.filter("size(pieces) > 1").select("file", F.col("at").alias("record"), F.posexplode("pieces").alias("place", "hash")))
+    pieces = segments.select("file", "hash", "value").join(cut.select("file", "hash").distinct(), ["file", "hash"], "left_semi")
+    pieces = pieces.groupBy("file", "hash").agg(F.first("value").alias("value"))
+    parts = cut.join(pieces, ["file", "hash"]).groupBy("record").agg(F.array_sort(F.collect_list(F.struct("place", "value"))).alias("parts"))
     whole = parts.select(F.array_join("parts.value", MAGIC).alias("value")).select(*(parsed[n].alias(n) for n in result))
     digest = F.when(F.col("record_type") == "revisit", F.col("stated_digest")).otherwise(base32_of(F.col("digits")))
     return records.filter("size(pieces) = 1").select(result).unionByName(whole).select(*result[:4], digest.alias("payload_digest"))
