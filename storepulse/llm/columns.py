@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 ROWS_AT_ONCE = 512
+#: Size of a bitmap of keys; its table has at most a 64th as many rows.
+FILTER_BITS = 2**26
 #: For functions that keep to Arrow, which need far less memory a row.
 ROWS_AS_ARRAY = 1024
 
@@ -70,6 +72,17 @@ def share_of(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * rows / total))
 
 
+def likely_among(rows: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of ``rows`` whose ``columns`` are in ``keys`` and some others, found without a shuffle of ``rows``.
+
+    The keys' hashes set bits of a bitmap of ``FILTER_BITS``, which bounds what is broadcast.
+    """
+    place = F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(place, 6).alias("word_"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit_")
+    marks = keys.select(word, bit).groupBy("word_").agg(F.expr("bit_or(shiftleft(1L, bit_))").alias("marks_"))
+    return rows.select("*", word, bit).join(F.broadcast(marks), "word_").filter(F.getbit("marks_", F.col("bit_")) == 1).select(rows.columns)
+
+
 def key_remainder(key: str | Column, divisor: int) -> Column:
     """Remainder of the CRC-32 of a key written as text: splits rows into folds that never change."""
     return F.pmod(F.crc32(F.col(key).cast("string") if isinstance(key, str) else key.cast("string")), F.lit(divisor))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.columns import free_name
+from storepulse.llm.columns import free_name, likely_among
 from storepulse.llm.components import connected_components
 from storepulse.llm.scratch import stored
 
@@ -71,7 +71,9 @@ def templates_of(lines: DataFrame) -> DataFrame:
     shared = placed.groupBy("leaf").agg(F.count("*").alias("lines")).filter("lines > 1")
     members = stored(placed.join(shared, "leaf"))
     # Only lines of shared leaves need their tokens, and only from one of their documents.
-    tokens = lines.join(members.select("line", "doc_id").distinct(), ["line", "doc_id"], "left_semi").groupBy("line").agg(F.first("tokens").alias("tokens"))
+    chosen, keys = members.select("line", "doc_id").distinct(), ["line", "doc_id"]
+    tokens = likely_among(lines.select(*keys, "tokens"), chosen, keys).groupBy(*keys).agg(F.first("tokens").alias("tokens"))
+    tokens = tokens.join(chosen, keys).select("line", "tokens")
     members = stored(members.drop("doc_id").join(tokens, "line"))
     # Lines are dealt out by leaf before their tokens are spread over rows, which then stay where they are.
     small, large = members.filter(F.col("lines") < LARGE_LEAF).repartition("leaf"), members.filter(F.col("lines") >= LARGE_LEAF)
@@ -92,13 +94,15 @@ def chance_of_short_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     is always likely.
     """
     words_in = lambda text: F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}]+"), "")
-    words = docs.select(F.explode_outer(words_in(F.col("text"))).alias("word")).filter("word IS NOT NULL").groupBy("word").agg(F.count("*").alias("n"))
+    words = docs.select(F.explode_outer(words_in(F.col("text"))).alias("word")).filter("word IS NOT NULL")
+    words = words.groupBy(F.xxhash64("word").alias("word")).agg(F.count("*").alias("n"))
     words = stored(words)
     total = words.agg(F.sum("n").alias("total"))
     short = lines.filter(F.col("size") < MIN_TOKENS)
     as_long = short.groupBy("size").agg(F.count("*").alias("as_long"))
     different = short.groupBy("line").agg(F.count("*").alias("n"), F.first("size").alias("size"), F.first("short").alias("short")).filter("n > 1")
     parts = different.select("line", "size", F.explode_outer(words_in(F.col("short"))).alias("word"))
+    parts = parts.withColumn("word", F.when(F.col("word").isNotNull(), F.xxhash64("word")))
     rarest = parts.join(words, "word", "left").groupBy("line", "size").agg(F.min("n").alias("n"))
     share = F.coalesce(F.col("n") / F.col("total"), F.lit(1.0))
     return rarest.join(F.broadcast(as_long), "size").join(F.broadcast(total)).select(F.col("line").alias("template"), (F.col("as_long") * share).alias("chance"))
