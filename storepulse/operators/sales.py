@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.clock import age_years, arrival_millis, order_date, order_time_valid
+from storepulse.functions.clock import age_years, arrival_millis, local_date, order_date, order_time_valid
 from storepulse.functions.money import amount_valid, to_amount
 from storepulse.operators.revenue import latest_per_key, valid_order_deliveries
 
@@ -238,3 +238,20 @@ def bought_together(baskets: DataFrame, block: int = 500) -> DataFrame:
              .groupBy("item_a", "item_b").agg(F.count("*").alias("orders_both")))
     of = lambda item: counts.select(F.col("sku_id").alias(f"item_{item}"), F.col("n").alias(f"orders_{item}"))
     return pairs.join(of("a"), "item_a").join(of("b"), "item_b").select("item_a", "item_b", "orders_both", "orders_a", "orders_b")
+
+
+def item_conversion(events: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per date and item, the accounts that clicked it, put it in the cart and bought it.
+
+    ``sales`` has dt, sku_id and user_id. Each account is reduced to one row per date
+    and item before accounts are counted, so a popular item doesn't meet in one task.
+    """
+    seen = events.where("itemid IS NOT NULL AND uid IS NOT NULL AND ts IS NOT NULL AND evid IN ('clickItem', 'addCart')").select(
+        local_date("ts").alias("log_date"), F.col("itemid").alias("item_id"), F.col("uid").alias("account"), F.col("evid").alias("act"))
+    bought = sales.where("sku_id IS NOT NULL AND user_id IS NOT NULL").select(
+        F.col("dt").alias("log_date"), F.col("sku_id").alias("item_id"), F.col("user_id").alias("account"), F.lit("buy").alias("act"))
+    did = lambda act: F.max(F.col("act") == act)
+    accounts = seen.union(bought).groupBy("log_date", "item_id", "account").agg(
+        did("clickItem").alias("clicked"), did("addCart").alias("carted"), did("buy").alias("bought"))
+    return accounts.groupBy("log_date", "item_id").agg(
+        F.count_if("clicked").alias("clickers"), F.count_if("carted").alias("carters"), F.count_if("bought").alias("buyers"))

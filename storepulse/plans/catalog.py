@@ -77,6 +77,8 @@ QUERIES: dict[str, Query] = {
     "alert_retractions": alerts.alert_retractions,
     "coupon_rings": alerts.coupon_rings,
     "bought_together": sales.bought_together,
+    "item_conversion": sales.item_conversion,
+    "sales_from_changes": stored.sales_from_changes,
 }
 
 

@@ -17,12 +17,14 @@ from storepulse.functions.clock import arrival_millis, local_date
 from storepulse.operators import activity as act
 from storepulse.operators import reports as rep
 from storepulse.operators import revenue as rev
-from storepulse.operators.ingest import STARTUP_TOPIC, decode_records
+from storepulse.operators import sales as sal
+from storepulse.operators.ingest import STARTUP_TOPIC, change_records, decode_records
+from storepulse.plans.backfills import overwrite_partitions
 from storepulse.plans.streams import AVAILABLE_NOW, feed, finish, stored_or_empty
 from storepulse.session import run_folder
 from storepulse.sources.feeds import read_file_feed
 from storepulse.sources.sinks import BatchLog, KeyedTable
-from storepulse.sources.tables import order_info, read_table, startup_log
+from storepulse.sources.tables import db_changes, order_info, read_table, startup_log
 from storepulse.streaming import jobs
 
 STARTUP_RECORD = T.StructType([f for f in schemas.STARTUP.fields if f.name not in ("seq", "arrival_ts")])
@@ -139,3 +141,28 @@ n AS (SELECT b, count(*) AS n FROM r GROUP BY b)
 SELECT n.b AS batch_date, n.n AS read, coalesce(i.n, 0) AS in_batch, coalesce(c.n, 0) AS changed
 FROM n LEFT JOIN i ON i.b = n.b LEFT JOIN c ON c.b = n.b
 """
+
+
+def sales_from_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """First load of the sale table from the change feed alone: routed, decoded, joined and stored in one run.
+
+    Of several valid images with one id the latest change counts, whenever it
+    arrived. Unreadable orders and lines are kept beside the table with the reason.
+    A rerun into the same ``root`` gives the same table.
+    """
+    root = root or run_folder(spark, "sales_from_changes")
+    change_records(db_changes(spark, data_dir)).write.mode("overwrite").partitionBy("topic").parquet(f"{root}/messages")
+    messages = spark.read.schema(f"seq long, row_no int, {MESSAGE}").parquet(f"{root}/messages")
+
+    def images(topic: str) -> DataFrame:
+        feed_schema = schemas.BY_TABLE[topic]
+        record = T.StructType([f for f in feed_schema.fields if f.name not in ("seq", "arrival_ts")])
+        rows = decode_records(messages.where(F.col("topic") == topic).drop("topic"), record).where("reason IS NULL AND id IS NOT NULL")
+        return rows.withColumn("seq", F.struct("seq", "row_no")).withColumn("arrival_ts", F.lit(None).cast("timestamp")).drop("row_no", "reason")
+
+    orders, lines = images("order_info"), images("order_detail")
+    rev.order_rejects(orders).write.mode("overwrite").parquet(f"{root}/order_rejects")
+    sal.line_rejects(lines).write.mode("overwrite").parquet(f"{root}/line_rejects")
+    rows = sal.sale_details(orders, lines, images("user_info"), tolerance_s=None)
+    dates = rev.valid_order_deliveries(orders).select("create_date")
+    return stored_or_empty(overwrite_partitions(rows, f"{root}/sales", "dt", dates) if not rows.isEmpty() else None, lambda: rows)

@@ -17,6 +17,7 @@ CASES = [
     (reports.late_data_restatement, reports.LATE_DATA_RESTATEMENT_SQL),
     (alerts.alert_retractions, alerts.ALERT_RETRACTIONS_SQL),
     (sales.bought_together, sales.BOUGHT_TOGETHER_SQL),
+    (sales.item_conversion, sales.ITEM_CONVERSION_SQL),
     (stored.daily_active_batch_metrics, stored.DAILY_ACTIVE_BATCH_METRICS_SQL),
 ]
 

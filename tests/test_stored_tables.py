@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import json
 import os
+import re
 import shutil
 from collections import Counter, defaultdict
 
@@ -180,7 +181,7 @@ def test_repeated_field_names_are_no_reason_to_reject(spark):
 
 JOBS = [streams.log_ingest, streams.change_ingest, streams.change_ingest_with_user_updates, streams.daily_active_job, streams.daily_active_arrival_order,
         streams.dau_stream_counts, streams.order_store_job, streams.user_dimension_job, streams.coupon_alert_job, streams.sale_detail_job,
-        stored.dashboard_from_feeds]
+        stored.dashboard_from_feeds, stored.sales_from_changes]
 
 
 def test_empty_feeds_give_empty_tables(spark, sf0001, tmp_path):
@@ -188,3 +189,27 @@ def test_empty_feeds_give_empty_tables(spark, sf0001, tmp_path):
         read_table(spark, sf0001, name).where(F.lit(False)).coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
     for job in JOBS:
         assert job(spark, str(tmp_path)).collect() == [], job.__name__
+
+
+def _readable(text, pattern):
+    return re.fullmatch(pattern, (text or "").strip(" \t\n\r\f\v")) is not None
+
+
+def test_first_load_of_sales_from_changes(spark, sf0001, tmp_path):
+    images = defaultdict(dict)
+    for seq, row_no, topic, text in sorted(duck_rows(sf0001, qi.CHANGE_RECORDS_SQL)):
+        row, amount = json.loads(text), r"-?[0-9]+(\.[0-9]{1,2})?"
+        valid = {"order_info": re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", row.get("create_time") or "") and _readable(row.get("total_amount"), amount),
+                 "order_detail": _readable(row.get("order_price"), amount), "user_info": True}[topic]
+        if valid and row.get("id") is not None and not (row.get("create_time") or "").startswith("0000"):
+            images[topic][row["id"]] = row
+    expected = {}
+    for line in images["order_detail"].values():
+        order = images["order_info"].get(line.get("order_id"))
+        if order:
+            buyer = images["user_info"].get(order.get("user_id"), {})
+            expected[line["id"]] = (order["id"], order["create_time"], buyer.get("gender"), buyer.get("user_level"), decimal.Decimal(line["order_price"].strip()))
+    for _ in range(2):  # a rerun gives the same table
+        rows = stored.sales_from_changes(spark, sf0001, str(tmp_path)).collect()
+        assert {r["order_detail_id"]: (r["order_id"], r["create_time"], r["user_gender"], r["user_level"], r["sku_price"]) for r in rows} == expected
+        assert len(rows) == len(expected) > 0
