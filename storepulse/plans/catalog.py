@@ -63,6 +63,7 @@ QUERIES: dict[str, Query] = {
     "daily_active_job": streams.daily_active_job,
     "daily_active_arrival_order": streams.daily_active_arrival_order,
     "dau_stream_counts": streams.dau_stream_counts,
+    "dau_counts_bounded": streams.dau_counts_bounded,
     "order_store_job": streams.order_store_job,
     "user_dimension_job": streams.user_dimension_job,
     "coupon_alert_job": streams.coupon_alert_job,

@@ -97,17 +97,25 @@ def daily_active_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily_active(spark, data_dir, "arrival").select(*cols)
 
 
-def dau_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active devices per date, as the streaming count table holds them."""
+def _dau_counts(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], **options) -> DataFrame:
     root = run_folder(spark, "dau_counts")
     counts = jobs.dau_count_table(spark, f"{root}/counts")
     seen = BatchLog(spark, f"{root}/seen", partition_by=["log_date"])
-    finish(jobs.dau_count_job(feed(spark, data_dir, "startup_log"), counts, seen, f"{root}/checkpoint",
-                               AVAILABLE_NOW))
+    finish(job(feed(spark, data_dir, "startup_log"), counts, seen, f"{root}/checkpoint", trigger=AVAILABLE_NOW, **options))
     stored = stored_or_empty(counts.read(), lambda: act.startups(startup_log(spark, data_dir)).groupBy("log_date").agg(F.count("*").alias("dau")))
     return stored.select("log_date", F.col("dau").cast("long").alias("dau"))
 
 
+def dau_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active devices per date, as the streaming count table holds them."""
+    return _dau_counts(spark, data_dir, jobs.dau_count_job)
+
+
+def dau_counts_bounded(spark: SparkSession, data_dir: str, keep_days: int = 3) -> DataFrame:
+    """Active devices per date, from a stream that remembers ``keep_days`` days and looks older ones up."""
+    return _dau_counts(spark, data_dir, jobs.bounded_dau_count_job, keep_days=keep_days)
+
+
 def order_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned order table as the streaming job leaves it."""
     root = run_folder(spark, "order_store")

@@ -10,6 +10,7 @@ them to the landed tables.
 - ``change_ingest_job``: filter the change feed and flatten rows per topic.
 - ``daily_active_job``: first startup per device and local date.
 - ``dau_count_job``: active devices per date, kept current in a small table.
+- ``bounded_dau_count_job``: the same counts, from state that holds recent days only.
 - ``order_store_job``: cleaned orders, one row per id, plus rejects.
 - ``user_dimension_job``: the latest record per user id.
 - ``coupon_alert_job``: coupon-abuse alerts, exact for late events.
@@ -23,6 +24,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from storepulse import schemas
 from storepulse.functions.clock import HOUR_MS, LOCAL_OFFSET_HOURS, local_date, local_minute_label
@@ -191,18 +193,79 @@ def dau_count_job(startup_stream: DataFrame, counts: KeyedTable, seen: BatchLog,
             known = known.where(F.col("log_date").isin(*dates))
             pairs = pairs.join(known, ["log_date", "mid"], "left_anti")
         fresh = pairs.checkpoint(eager=True)
-        totals = fresh.groupBy("log_date").agg(F.count("*").alias("dau"))
-        stored = counts.raw()
-        if stored is not None:
-            before = counts.merge(stored.where(F.col("_batch") < batch_id)).withColumnRenamed("dau", "had")
-            totals = (totals.join(before, "log_date", "left")
-                      .select("log_date", (F.coalesce("had", F.lit(0)) + F.col("dau")).alias("dau")))
-        counts.upsert(totals.checkpoint(eager=True), batch_id)
+        _add_to_counts(counts, fresh, batch_id)
         seen.append(fresh, batch_id)
 
     return _start(startup_stream, handle, checkpoint, "dau_counts", trigger)
 
 
+def _add_to_counts(counts: KeyedTable, fresh: DataFrame, batch_id: int) -> None:
+    """Add newly counted (date, device) pairs to the stored counts, as earlier batches left them."""
+    totals = fresh.groupBy("log_date").agg(F.count("*").alias("dau"))
+    stored = counts.raw()
+    if stored is not None:
+        before = counts.merge(stored.where(F.col("_batch") < batch_id)).withColumnRenamed("dau", "had")
+        totals = (totals.join(before, "log_date", "left")
+                  .select("log_date", (F.coalesce("had", F.lit(0)) + F.col("dau")).alias("dau")))
+    counts.upsert(totals.checkpoint(eager=True), batch_id)
+
+
+def newly_active(starts: DataFrame, keep_days: int, groups: int = 64) -> DataFrame:
+    """Stream of (log_date, mid, certain): device days not in the state, which holds ``keep_days`` days back from the latest.
+
+    ``certain`` is false for days that the state has given up: such a pair may have
+    been counted before. Devices are dealt over ``groups`` by hash, and each group
+    forgets old days by the latest date that it has seen itself, so the state grows
+    neither with the number of past days nor with repeated startups. More groups
+    make each one's state smaller.
+    """
+    def remember(key, batches, state):
+        import pandas as pd
+
+        latest, days, mids = state.get if state.exists else (None, [], [])
+        known, incoming = set(zip(days, mids)), set()
+        for rows in batches:
+            incoming.update(zip(rows["day"].tolist(), rows["mid"].tolist()))
+        oldest = None if latest is None else latest - keep_days
+        new = sorted(incoming - known)
+        latest = max([day for day, _ in incoming] + ([] if latest is None else [latest]))
+        kept = [pair for pair in known | incoming if pair[0] >= latest - keep_days]
+        state.update((latest, [day for day, _ in kept], [mid for _, mid in kept]))
+        yield pd.DataFrame({"day": [day for day, _ in new], "mid": [mid for _, mid in new],
+                            "certain": [oldest is None or day >= oldest for day, _ in new]})
+
+    pairs = starts.select(F.pmod(F.xxhash64("mid"), F.lit(groups)).alias("group"), F.unix_date("log_date").alias("day"), "mid")
+    found = pairs.groupBy("group").applyInPandasWithState(
+        remember, "day int, mid string, certain boolean", "latest int, days array<int>, mids array<string>",
+        "append", GroupStateTimeout.NoTimeout)
+    return found.select(F.date_from_unix_date("day").alias("log_date"), "mid", "certain")
+
+
+def bounded_dau_count_job(startup_stream: DataFrame, counts: KeyedTable, seen: BatchLog, checkpoint: str,
+                          keep_days: int = 3, trigger: dict | None = None) -> StreamingQuery:
+    """Active devices per local date, with state for the last ``keep_days`` days only.
+
+    Startups of recent days are told apart by the state alone. Those of older days
+    are looked up among the stored pairs of their own dates (``seen``, by date) and
+    correct the stored counts, so the table doesn't depend on ``keep_days`` or on
+    how the stream is cut into batches.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        found = batch.persist()
+        late = found.where("NOT certain").drop("certain")
+        dates = _distinct_values(late, "log_date")
+        known = seen.before(batch_id) if dates else None
+        if known is not None:
+            late = late.join(known.where(F.col("log_date").isin(*dates)), ["log_date", "mid"], "left_anti")
+        fresh = found.where("certain").drop("certain").union(late).checkpoint(eager=True)
+        if not fresh.isEmpty():
+            _add_to_counts(counts, fresh, batch_id)
+            seen.append(fresh, batch_id)
+        found.unpersist()
+
+    return _start(newly_active(act.startups(startup_stream), keep_days), handle, checkpoint, "bounded_dau_counts", trigger)
+
+
 def dau_count_table(spark, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["log_date"])
 

@@ -30,6 +30,7 @@ STREAM_CASES = [
     ("daily_active_job", st.daily_active_job, qa.DAILY_ACTIVE_SQL),
     ("daily_active_arrival_order", st.daily_active_arrival_order, qa.DAILY_ACTIVE_ARRIVAL_SQL),
     ("dau_stream_counts", st.dau_stream_counts, qa.DAU_BY_DATE_SQL),
+    ("dau_counts_bounded", st.dau_counts_bounded, qa.DAU_BY_DATE_SQL),
     ("order_store_job", st.order_store_job, qr.ORDER_TABLE_SQL),
     ("user_dimension_job", st.user_dimension_job, qs.USER_DIMENSION_SQL),
     ("coupon_alert_job", st.coupon_alert_job, qal.COUPON_ALERTS_SQL),
@@ -355,3 +356,35 @@ def test_alert_job_survives_a_first_batch_without_good_events(spark, tmp_path):
     q.awaitTermination()
     assert q.exception() is None
     assert {r["mid"] for r in alerts.read().where("fired").collect()} == {"m"}
+
+
+@pytest.mark.parametrize("keep_days", [0, 3, 1000])
+def test_bounded_counts_take_startups_of_any_age_once(spark, tmp_path, keep_days):
+    import datetime as dt
+
+    def ms(day):
+        return int(dt.datetime(2024, 1, day, 12, tzinfo=dt.timezone(dt.timedelta(hours=8))).timestamp() * 1000)
+
+    # Days and devices of each batch: old days come back after newer ones, with known and with new devices.
+    batches = [[(10, "a"), (2, "a"), (10, "b"), (10, "a")], [(20, "a"), (20, "b"), (19, "c")],
+               [(2, "a"), (2, "c"), (10, "b"), (10, "c"), (20, "a"), (None, "a"), (20, None)], [(2, "c"), (10, "a"), (21, "a")]]
+    arrived, landing = dt.datetime(2024, 1, 22), tmp_path / "landing"
+    landing.mkdir()
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame([(10 * i + k, arrived, mid, "u", None, None, None, None, "startup", None, day and ms(day))
+                                    for k, (day, mid) in enumerate(rows)], schemas.STARTUP)
+        df.coalesce(1).write.parquet(str(tmp_path / f"b{i}"))
+        _land(str(tmp_path / f"b{i}"), str(landing), i)
+    counts, checkpoint = jobs.dau_count_table(spark, str(tmp_path / "counts")), str(tmp_path / "ck")
+    for redelivered in (False, True):
+        if redelivered:
+            _rerun_last_batch(checkpoint)
+        q = jobs.bounded_dau_count_job(read_file_feed(spark, str(landing), schemas.STARTUP, max_files_per_trigger=1), counts,
+                                       BatchLog(spark, str(tmp_path / "seen"), ["log_date"]), checkpoint, keep_days, ONCE)
+        st.finish(q)
+        expected = {(day, mid) for rows in batches for day, mid in rows if day and mid}
+        assert {r["log_date"].day: r["dau"] for r in counts.read().collect()} == {
+            day: sum(d == day for d, _ in expected) for day, _ in expected}
+    # The state holds no day further back than asked for.
+    state = spark.read.format("statestore").load(checkpoint).select(F.explode("value.groupState.days").alias("day"), "value.groupState.latest")
+    assert state.where(F.col("day") < F.col("latest") - keep_days).count() == 0 < state.count()
