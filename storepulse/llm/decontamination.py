@@ -20,9 +20,17 @@ BLOCKS = RADIUS + 1
 BITS = 64
 
 
+#: Scripts written without spaces between words.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
 def _words(text: Column) -> Column:
-    """Lower-case runs of letters and digits; an empty word stands before or after signs at the text's ends."""
-    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    """Lower-case runs of letters and digits, and single letters of scripts without spaces.
+
+    An empty word stands before or after signs at the text's ends.
+    """
+    spaced = F.regexp_replace(F.lower(text), UNSPACED, " $1 ")
+    return F.split(spaced, r"[^\p{L}\p{N}]+")
 
 
 def _shingles(words: Column, step: int = 1) -> Column:
@@ -65,7 +73,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, percent: int = 80) -> D
     Returns one row per document and item: doc_id, item_id, start_word and
     n_words of the best window, and its similarity (shared shingles over all
     shingles, counted with repeats), at least ``percent`` per cent. Null texts
-    and items of fewer than five words match nothing.
+    and items of fewer than five words match nothing; in scripts without spaces
+    between words, each letter counts as a word.
     """
     items = benchmark.select("item_id", F.array_remove(_words(F.col("text")), "").alias("words")).filter(F.size("words") >= SHINGLE)
     items = stored(items.dropDuplicates(["item_id"]).select("item_id", "words", F.size("words").alias("length"), _shingles(F.col("words")).alias("shingles")))

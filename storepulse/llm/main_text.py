@@ -25,12 +25,14 @@ MARKUP = re.compile(
     re.DOTALL,
 )
 #: Elements whose content is never text to read.
-SKIPPED = frozenset("script style noscript template svg math iframe object head title select textarea button".split())
+SKIPPED = frozenset("script style noscript template svg iframe object head title select textarea button annotation annotation-xml".split())
 #: Their content is not markup, so it ends only at their own end tag.
 RAW = frozenset("script style textarea title iframe".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img"
+    # Formulas stand inside sentences.
+    " math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle merror mpadded mphantom msub msup msubsup munder mover munderover mmultiscripts mtable mtr mtd".split()
 )
 #: Elements that hold a page's furniture, and words in class, id or role that mark it.
 FURNITURE_TAGS = frozenset("nav footer aside form menu dialog".split())
@@ -38,10 +40,15 @@ _FURNITURE_WORD = (
     r"(?:nav|navbar|navigation|menu|breadcrumbs?|footer|sidebar|aside|ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|"
     r"subscribe|social|share|sharing|related|recommended|comments?|disqus|replies|reply|login|signup|search|pagination|pager|toolbar|masthead|site-?header|page-?header|copyright|legal|complementary|contentinfo)"
 )
+#: Words that may stand before and after those: where the part is, whose it is, and what of it an element holds.
+_BEFORE = r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|header|footer|inline|sticky|mobile|desktop|article|post|entry|blog|user|reader|guest)"
+_AFTER = (
+    r"(?:bars?|box|boxes|list|links?|section|area|block|widget|form|posts?|articles?|container|wrapper|wrap|inner|outer|slot|unit|zone|label|message|msg|text|title|body|content|"
+    r"header|items?|entry|author|meta|thread|overlay|dialog|panel|buttons?|\d+)"
+)
 #: Whole names only: "has-sidebar" tells of a layout, "site-footer" and "cookie-notice" name the part itself.
 FURNITURE_NAMES = re.compile(
-    rf"(?<!\S)(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary)[_-])*{_FURNITURE_WORD}"
-    rf"(?:[_-](?:{_FURNITURE_WORD}|bar|box|list|links?|section|area|block|widget|form|posts?|articles?|\d+))*(?!\S)",
+    rf"(?<!\S)(?:{_BEFORE}[_-]+)*{_FURNITURE_WORD}(?:[_-]+(?:{_FURNITURE_WORD}|{_AFTER}))*(?!\S)",
     re.IGNORECASE,
 )
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -134,14 +141,20 @@ FEATURES = ("words", "link_density", "words_before", "links_before", "words_afte
 
 
 def features(blocks: list[Block]) -> np.ndarray:
-    """One row of ``FEATURES`` per block; beyond the page's ends stand empty blocks."""
+    """One row per block, of link runs and ``FEATURES``; beyond the page's ends stand empty blocks."""
     if not blocks:
-        return np.zeros((0, len(FEATURES)))
+        return np.zeros((0, len(FEATURES) + 1))
     words = np.array([0, *(b.words for b in blocks), 0], float)
     links = np.array([0, *(b.link_density for b in blocks), 0], float)
     marks = np.array([(b.furniture, b.article, b.heading, False) for b in blocks], float)
     marks[:, 3] = marks[:, 1].any()
-    return np.column_stack([words[1:-1], links[1:-1], words[:-2], links[:-2], words[2:], links[2:], marks])
+    return with_link_runs(np.column_stack([words[1:-1], links[1:-1], words[:-2], links[:-2], words[2:], links[2:], marks]))
+
+
+def with_link_runs(rows: np.ndarray) -> np.ndarray:
+    """``rows`` of ``FEATURES`` with one more: how far a block and one of its neighbours both consist of links."""
+    own, before, after = (rows[:, FEATURES.index(name)] for name in ("link_density", "links_before", "links_after"))
+    return np.column_stack([np.minimum(own, np.maximum(before, after)), rows])
 
 
 #: Labelled blocks: FEATURES in order, then 1 for article text. Written by hand after common page layouts.
@@ -164,6 +177,9 @@ LABELLED_BLOCKS = (
     (6, 0.0, 30, 0.0, 35, 0.0, 1, 0, 1, 0, 0), (15, 0.0, 3, 1.0, 70, 0.0, 1, 0, 0, 0, 0), (25, 0.0, 10, 0.0, 80, 0.0, 0, 0, 0, 1, 0),
     (50, 0.0, 30, 0.0, 40, 0.0, 0, 0, 0, 1, 0), (7, 0.0, 4, 0.0, 60, 0.0, 0, 0, 1, 1, 0), (40, 0.0, 50, 0.0, 3, 0.0, 0, 0, 0, 0, 1),
     (1, 1.0, 1, 1.0, 0, 0.0, 0, 0, 0, 0, 0), (2, 1.0, 40, 0.0, 0, 0.0, 0, 0, 0, 0, 0), (3, 0.8, 60, 0.0, 30, 0.0, 0, 0, 0, 0, 0),
+    # Inside articles, runs of links are lists of other pages; a link between paragraphs belongs to the text.
+    (6, 1.0, 7, 1.0, 5, 1.0, 0, 1, 0, 1, 0), (4, 1.0, 5, 1.0, 8, 1.0, 0, 1, 0, 1, 0), (9, 1.0, 3, 1.0, 4, 1.0, 0, 1, 0, 1, 0), (2, 1.0, 2, 1.0, 2, 1.0, 0, 1, 0, 1, 0),
+    (12, 1.0, 40, 0.0, 30, 0.1, 0, 1, 0, 1, 1), (5, 1.0, 25, 0.2, 60, 0.0, 0, 1, 0, 1, 1), (30, 0.3, 6, 1.0, 50, 0.0, 0, 1, 0, 1, 1), (15, 0.2, 5, 1.0, 4, 1.0, 0, 1, 0, 1, 1),
     (70, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0, 0, 1), (5, 0.0, 70, 0.0, 0, 0.0, 0, 0, 0, 0, 1), (9, 0.0, 0, 0.0, 25, 0.0, 0, 0, 0, 0, 1),
 )
 
@@ -201,6 +217,6 @@ def main_text(page: str | None, tree: tuple | float) -> str:
 def extract_main_text(pages: DataFrame, labelled_blocks=LABELLED_BLOCKS) -> DataFrame:
     """page_id, url, text and n_chars (code points) of every page; null and empty pages have an empty text."""
     table = np.array(labelled_blocks, float)
-    tree = fit_tree(table[:, :-1], table[:, -1])
+    tree = fit_tree(with_link_runs(table[:, :-1]), table[:, -1])
     found = with_computed(pages.select("page_id", "url", "html"), "text", T.StringType(), ["html"], lambda pages: [main_text(p, tree) for p in pages])
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

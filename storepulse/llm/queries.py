@@ -16,8 +16,8 @@ from storepulse.llm.line_templates import without_recurring_lines
 from storepulse.llm.main_text import extract_main_text
 from storepulse.llm.merkle import folded, merkle_manifest, row_digest
 from storepulse.llm.near_duplicates import near_duplicates
-from storepulse.llm.pu_quality import learn_quality, score_quality
-from storepulse.llm.scratch import scratch_folder
+from storepulse.llm.pu_quality import learn_quality, quality_stats, score_quality
+from storepulse.llm.scratch import scratch_folder, stored
 from storepulse.llm.toxicity import learn_toxicity, score_toxicity
 from storepulse.llm.trie_bpe import decode_to_text, encode_by_trie, read_tokenizer
 from storepulse.llm.warc import ID_PREFIX, read_archives, write_archives
@@ -47,8 +47,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; a third of the documents is held out from training and marked so."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    model = learn_quality(docs, labels.filter(key_remainder("doc_id", 3) != 1))
-    scored = score_quality(docs, model)
+    stats = stored(quality_stats(docs))  # each text is read once
+    model = learn_quality(stats, labels.filter(key_remainder("doc_id", 3) != 1))
+    scored = score_quality(stats, model)
     return scored.select("doc_id", (key_remainder("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
 
 

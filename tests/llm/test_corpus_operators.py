@@ -20,7 +20,7 @@ from storepulse.llm.license_scan import scan_licenses
 from storepulse.llm.line_templates import without_recurring_lines
 from storepulse.llm.main_text import extract_main_text
 from storepulse.llm.near_duplicates import keep_one_of_each, near_duplicates
-from storepulse.llm.pu_quality import score_quality, train_quality
+from storepulse.llm.pu_quality import learn_quality, quality_stats, score_quality, train_quality
 from storepulse.llm.queries import vocabulary_path
 from storepulse.llm.text_stats import WORD, text_stats
 from storepulse.llm.toxicity import score_toxicity, train_toxicity
@@ -78,10 +78,24 @@ def test_quality_from_positive_and_unlabelled_rows(spark):
     stats = lambda texts: np.array([text_stats(t)[5:] for t in texts], float)
     model = train_quality(stats(good[:300]), stats(good[300:] + junk), 0.75)
     rows = docs(spark, [good[0], junk[0], None, ""])
-    found = {r["doc_id"]: r for r in score_quality(rows, model).collect()}
+    found = {r["doc_id"]: r for r in score_quality(quality_stats(rows), model).collect()}
     assert found[0]["predicted"] == 1 and found[1]["predicted"] == 0 and all(0 <= r["score"] <= 1 for r in found.values())
 
 
+@pytest.mark.parametrize("bad_share", [0.1, 0.5])
+def test_quality_learns_from_good_labels_alone(spark, bad_share):
+    texts = [words(i, 80).capitalize() + "." for i in range(1000)]
+    bad = [i % 100 < 100 * bad_share for i in range(1000)]
+    texts = [" ".join(f"{w}###" for w in t.split()) if b else t for t, b in zip(texts, bad, strict=True)]
+    stats = quality_stats(docs(spark, [*texts, None, ""]))
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 1000, 3) if not bad[i]], "doc_id long, quality int")
+    found = [r["predicted"] for r in score_quality(stats, learn_quality(stats, labels)).orderBy("doc_id").collect()]
+    assert np.mean([p != b for p, b in zip(found[:1000], bad, strict=True)]) > 0.97
+    unknown = score_quality(stats, learn_quality(stats, labels.limit(0))).select("score").distinct().collect()
+    assert [r["score"] for r in unknown] == [0.5]
+    assert score_quality(stats.limit(0), learn_quality(stats.limit(0), labels)).count() == 0
+
+
 @pytest.fixture(scope="module")
 def bpe():
     if not os.environ.get("TOKENIZER_DIR"):
@@ -214,6 +228,22 @@ def test_main_text_inside_named_layouts(spark):
     assert [r["text"] for r in extract_main_text(pages).collect()] == ["The text of the article."] * 4
 
 
+def test_main_text_without_named_parts_and_link_lists(spark):
+    names = ["ad-container", "ad-slot", "cookie-message", "comment-body", "user-comments"]
+    parts = [f'<div class="{name}"><p>Not part of what the article has to say.</p></div>' for name in names]
+    parts += ["<ul>" + "".join(f"<li><a href='/{i}'>Another page to read</a></li>" for i in range(4)) + "</ul>"]
+    page = "<article><p>First <a href='/x'>linked</a> words.</p>{}<p>Here <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>"
+    pages = spark.createDataFrame([(i, "u", page.format(part)) for i, part in enumerate(parts)], "page_id long, url string, html string")
+    assert [r["text"] for r in extract_main_text(pages).orderBy("page_id").collect()] == ["First linked words. Here x=2 holds."] * 6
+
+
+def test_benchmark_items_without_spaces(spark):
+    item = "今天的天气非常好我们去公园散步"  # made up for the test
+    benchmark = spark.createDataFrame([(1, item), (2, "天气")], "item_id long, text string")
+    rows = docs(spark, [f"前面还有别的话。{item}。后面也有。", "今天我们在家里看书没有去公园", item[:14] + "走", words(1, 50)])
+    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(rows, benchmark).collect()} == {(0, 1), (2, 1)}
+
+
 def test_license_phrases_and_notices(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files\n" \
         "(the Software), to deal in the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, " \
