@@ -15,7 +15,7 @@ template is dropped only if it occurs in enough such groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.columns import free_name, likely_among
@@ -36,15 +36,35 @@ LONG_LINE = 16
 LARGE_LEAF = 20_000
 #: Documents are copies of each other if they share this part of all their different pairs of adjacent words.
 COPY_SIMILARITY = 0.7
+#: Hashes by which that part is estimated before whole sets are fetched. Documents are compared
+#: from half the similarity on, which a pair of copies misses once in ten million times.
+SKETCH_SIZE = 48
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """doc_id, place (from 0) and tokens of every line with text; tokens are cut at their first digit, where a variable begins."""
+def lines_and_pairs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of all texts, and each text's set of adjacent words; both are read from one stored table.
+
+    Lines with text have doc_id, place (from 0), size, line (a hash), tokens
+    (hashes) and, if they are short, their text; tokens are cut at their first
+    digit, where a variable begins. Sets have doc_id, size and pairs (ascending
+    hashes). A set is made where its text is read, so it needs no shuffle.
+    """
     masked = F.regexp_replace("text", r"[0-9]\S*", "<*>")
     # Tokens are made before lines are spread over rows, so that they are made once however often they are used.
     # The outer form is needed for that too: for the other, Spark adds a filter that computes the whole array again.
     tokens = F.transform(F.split(masked, "\n"), lambda line: F.split(F.trim(line), r"\s+"))
-    return docs.select("doc_id", F.posexplode_outer(tokens).alias("place", "tokens")).filter(F.array_join("tokens", "") != "")
+    hashes = F.transform("tokens", lambda line: F.transform(line, lambda token: F.hash(token)))
+    adjacent = F.transform("hashes", lambda line: F.zip_with(line, F.slice(line, F.lit(2), F.size(line)), lambda a, b: F.hash(a, b)))
+    pairs = F.sort_array(F.array_distinct(F.flatten(adjacent)))
+    rows = docs.select("doc_id", tokens.alias("tokens")).withColumn("hashes", hashes)
+    # The set has a row of its own before the first line.
+    after_set = [F.concat(F.array(F.lit(None)), c).alias(c) for c in ("hashes", "tokens")]
+    rows = rows.withColumn("pairs", F.array(pairs)).select("doc_id", *after_set, "pairs").withColumn("rows", F.arrays_zip("hashes", "tokens", "pairs"))
+    rows = rows.select("doc_id", F.posexplode_outer("rows").alias("row", "of")).select("doc_id", (F.col("row") - 1).alias("place"), "of.*")
+    short = F.when(F.size("tokens") < MIN_TOKENS, F.array_join("tokens", " ")).alias("short")
+    table = stored(rows.filter("place < 0 OR array_max(tokens) <> ''").select(
+        "doc_id", "place", F.size(F.coalesce("hashes", "pairs")).alias("size"), F.xxhash64("tokens").alias("line"), F.col("hashes").alias("tokens"), short, "pairs"))
+    return table.filter("place >= 0").drop("pairs"), table.filter("place < 0").select("doc_id", "size", "pairs")
 
 
 def lines_like_their_leaf(members: DataFrame) -> DataFrame:
@@ -52,7 +72,7 @@ def lines_like_their_leaf(members: DataFrame) -> DataFrame:
     at_place = members.select("leaf", "docs", F.posexplode("tokens").alias("spot", "token")).groupBy("leaf", "spot", "token").agg(F.sum("docs").alias("n"))
     usual = at_place.groupBy("leaf", "spot").agg(F.max(F.struct("n", "token"))["token"].alias("token"))
     templates = usual.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("spot", "token")))["token"].alias("template"))
-    agreeing = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda same: same))
+    agreeing = F.size(F.array_remove(F.zip_with("tokens", "template", lambda a, b: a.eqNullSafe(b)), False))
     size = F.size("tokens")
     least = F.when(size >= LONG_LINE, AGREEMENT * size).otherwise(size - F.when(size < 7, 1).otherwise(2))
     return members.join(templates, "leaf").filter(agreeing >= least)
@@ -108,11 +128,17 @@ def chance_of_short_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return rarest.join(F.broadcast(as_long), "size").join(F.broadcast(total)).select(F.col("line").alias("template"), (F.col("as_long") * share).alias("chance"))
 
 
-def copied_documents(lines: DataFrame, found: DataFrame) -> DataFrame:
+def shared_part(a: str, b: str) -> Column:
+    """Estimated similarity of two sets from their ``SKETCH_SIZE`` smallest hashes."""
+    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH_SIZE)
+    return F.size(F.array_intersect(smallest, F.array_intersect(a, b))) / F.size(smallest)
+
+
+def copied_documents(lines: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
     """doc_id and copy_of (equal within a group) of all documents with recurring lines.
 
-    ``lines`` has every line (doc_id, place, size, line, tokens), ``found`` the
-    recurring ones (doc_id, size, docs, templates).
+    ``lines`` and ``sets`` are those of ``lines_and_pairs``, ``found`` has the
+    recurring lines (doc_id, size, docs, templates).
     """
     whole = lines.groupBy("doc_id").agg(F.sum("size").alias("words"), F.expr("bit_xor(xxhash64(place, line))").alias("digest"))
     again = found.groupBy("doc_id").agg(F.sum(F.col("size") * F.log("docs")).alias("again"))
@@ -120,19 +146,23 @@ def copied_documents(lines: DataFrame, found: DataFrame) -> DataFrame:
     able = stored(whole.join(again, "doc_id").select("doc_id", "digest", (F.col("again") / F.col("words")).alias("central")))
     equal = stored(able.groupBy("digest").agg(F.min("doc_id").alias("first")))
     heads = able.join(equal.select(F.col("first").alias("doc_id")), "doc_id").select("doc_id", "central")
-    pairs_of_words = F.zip_with("tokens", F.slice("tokens", F.lit(2), F.size("tokens")), lambda a, b: F.hash(a, b))
-    sets = lines.join(heads.select("doc_id"), "doc_id", "left_semi").select("doc_id", pairs_of_words.alias("pairs"))
-    sets = stored(sets.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs")))
     # Sizes of similar documents lie in the same band or in neighbouring ones.
-    band = F.floor(F.log(F.size("pairs")) / -F.log(F.lit(COPY_SIMILARITY))).alias("band")
+    band = F.floor(F.log("size") / -F.log(F.lit(COPY_SIMILARITY))).alias("band")
     placed = found.select("doc_id", F.col("templates")[0].alias("template")).distinct().join(heads, "doc_id")
     placed = stored(placed.join(sets.select("doc_id", band), "doc_id"))
     # For each of its templates, a document is compared with the most central one of about its length.
     near = F.explode(F.array(*(F.col("band") + i for i in (-1, 0, 1)))).alias("band")
     hubs = placed.select("template", near, "central", "doc_id").groupBy("template", "band").agg(F.max(F.struct("central", "doc_id"))["doc_id"].alias("b"))
     likely = stored(placed.join(hubs, ["template", "band"]).filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct())
+    # Small parts of the sets tell most pairs apart; only the others' sets are fetched whole.
+    compared = likely_among(sets, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), ["doc_id"])
+    parts = stored(compared.select("doc_id", F.slice("pairs", 1, SKETCH_SIZE).alias("part")))
+    for side in "ab":
+        likely = likely.join(parts.select(F.col("doc_id").alias(side), F.col("part").alias(f"part_{side}")), side)
+    likely = stored(likely.filter(shared_part("part_a", "part_b") >= COPY_SIMILARITY / 2).select("a", "b").distinct())
+    compared = likely_among(sets, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), ["doc_id"])
     for side in "ab":
-        likely = likely.join(sets.select(F.col("doc_id").alias(side), F.col("pairs").alias(f"set_{side}")), side)
+        likely = likely.join(compared.select(F.col("doc_id").alias(side), F.col("pairs").alias(f"set_{side}")), side)
     both = F.size(F.array_intersect("set_a", "set_b"))
     groups = connected_components(stored(likely.filter(both >= COPY_SIMILARITY * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")))
     joined = able.join(equal, "digest").join(groups.withColumnRenamed("id", "first"), "first", "left")
@@ -146,11 +176,9 @@ def recurring_lines(docs: DataFrame, *, min_docs: int = 3) -> DataFrame:
     each group of copied documents counts once. Lines of a few words need more, by
     as many as have them by chance.
     """
-    hashed = F.transform("tokens", lambda t: F.hash(t)).alias("tokens")
-    short = F.when(F.size("tokens") < MIN_TOKENS, F.array_join("tokens", " ")).alias("short")
-    lines = stored(lines_of(docs).select("doc_id", "place", F.size("tokens").alias("size"), F.xxhash64("tokens").alias("line"), hashed, short))
+    lines, sets = lines_and_pairs(docs)
     found = stored(lines.join(templates_of(lines), "line").select("doc_id", "place", "size", "docs", "templates"))
-    spread = found.select("doc_id", F.explode("templates").alias("template")).distinct().join(copied_documents(lines, found), "doc_id")
+    spread = found.select("doc_id", F.explode("templates").alias("template")).distinct().join(copied_documents(lines, sets, found), "doc_id")
     spread = spread.select("template", "copy_of").distinct().groupBy("template").agg(F.count("*").alias("sources"))
     chance = F.coalesce("chance", F.lit(0.0))
     enough = F.col("sources") >= min_docs + chance + BEYOND_CHANCE * F.sqrt(chance)
