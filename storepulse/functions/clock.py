@@ -116,3 +116,10 @@ def age_years(birthday: Column | str, as_of: Column | str) -> Column:
     """
     days = F.datediff(_col(as_of), strict_date(birthday))
     return F.floor(days / F.lit(365)).cast("int")
+
+
+def order_millis(text: Column | str, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
+    """Epoch milliseconds of a valid local ``yyyy-MM-dd HH:mm:ss``, whatever the session's time zone."""
+    part = lambda start: F.substring(_col(text), start, 2).cast("long")
+    seconds = part(12) * 3600 + part(15) * 60 + part(18)
+    return F.unix_date(order_date(text)).cast("long") * DAY_MS + seconds * 1000 - offset_hours * HOUR_MS

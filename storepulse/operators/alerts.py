@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions.clock import arrival_millis, local_date, local_minute_label
+from storepulse.functions.clock import arrival_millis, local_date, local_minute_label, order_millis
 from storepulse.functions.graph import connected_groups
 
 PANE_MS = 10_000
@@ -220,3 +220,36 @@ def coupon_rings(alerts: DataFrame) -> DataFrame:
                .groupBy("group").agg(F.count("*").alias("devices")))
     return (rings.join(sizes, "group").join(devices, "group")
             .select(F.col("id").alias("uid"), F.col("group").alias("ring_id"), "accounts", "devices"))
+
+
+def orders_after_coupon(orders: DataFrame, log: DataFrame, alerts: DataFrame, hours: int = 24) -> DataFrame:
+    """Orders whose buyer took a coupon at most ``hours`` before, with the last such coupon.
+
+    ``orders`` is the cleaned order table and ``alerts`` has mid, uids and ts.
+    ``alerted`` tells whether the coupon lies in the window of an alert that names
+    the buyer. Time is cut into spans of ``hours``: the coupon sought is the last
+    one before the order in its own span, or else the last of the span before, so
+    no task sorts more than one span of an account.
+    """
+    span_ms = hours * 60 * MINUTE_MS
+    span = F.floor(F.col("t") / span_ms).alias("span")
+    coupon = F.struct(F.col("ts").alias("coupon_ts"), "seq", F.col("mid").alias("coupon_mid"), F.col("itemid").alias("coupon_item"))
+    taken = (log.where((F.col("evid") == COUPON) & F.col("mid").isNotNull() & F.col("uid").isNotNull() & F.col("ts").isNotNull())
+             .select("uid", F.col("ts").alias("t"), coupon.alias("coupon")))
+    placed = orders.where("user_id IS NOT NULL").select(F.col("user_id").alias("uid"), order_millis("create_time").alias("t"), F.struct("id", "total_amount").alias("order"))
+    both = taken.withColumn("order", F.lit(None).cast(placed.schema["order"].dataType)).unionByName(
+        placed.withColumn("coupon", F.lit(None).cast(taken.schema["coupon"].dataType))).withColumn("span", span)
+    # A coupon taken in the very moment of the order counts, so coupons come first.
+    so_far = Window.partitionBy("uid", "span").orderBy("t", F.col("order").isNotNull(), "coupon.seq").rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("same_span", F.last("coupon", ignorenulls=True).over(so_far)).where("order IS NOT NULL")
+    last = taken.select("uid", (span + 1).alias("span"), "coupon").groupBy("uid", "span").agg(F.max("coupon").alias("span_before"))
+    found = (found.join(last, ["uid", "span"], "left").withColumn("coupon", F.coalesce("same_span", "span_before"))
+             .where(F.col("coupon.coupon_ts") >= F.col("t") - span_ms)
+             .select("order.*", "uid", "coupon.*", F.floor(F.col("coupon.coupon_ts") / PANE_MS).alias("pane")))
+    first = F.floor((F.col("ts") - WINDOW_MS) / PANE_MS)
+    suspected = (alerts.select(F.col("mid").alias("coupon_mid"), F.explode("uids").alias("uid"), first.alias("first"))
+                 .select("coupon_mid", "uid", F.explode(F.sequence("first", F.col("first") + (_panes_per_window() - 1))).alias("pane"))
+                 .distinct().withColumn("alerted", F.lit(True)))
+    return found.join(suspected, ["coupon_mid", "uid", "pane"], "left").select(
+        F.col("id").alias("order_id"), F.col("uid").alias("user_id"), "total_amount", "coupon_ts", "coupon_mid", "coupon_item",
+        F.coalesce("alerted", F.lit(False)).alias("alerted"))

@@ -9,7 +9,7 @@ level and age 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.clock import age_years, arrival_millis, local_date, order_date, order_time_valid
@@ -255,3 +255,20 @@ def item_conversion(events: DataFrame, sales: DataFrame) -> DataFrame:
         did("clickItem").alias("clicked"), did("addCart").alias("carted"), did("buy").alias("bought"))
     return accounts.groupBy("log_date", "item_id").agg(
         F.count_if("clicked").alias("clickers"), F.count_if("carted").alias("carters"), F.count_if("bought").alias("buyers"))
+
+
+def buyer_recommendations(sales: DataFrame, pairs: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` items to offer each buyer in ``sales`` (user_id, sku_id): user_id, rank, item_id and score.
+
+    ``pairs`` are those of ``bought_together``. An item scores the sum of its ties to
+    all items that the buyer has, where a tie is the orders with both items over the
+    geometric mean of the orders with each. Equal scores (to six decimals) go by item id.
+    """
+    owned = sales.where("user_id IS NOT NULL AND sku_id IS NOT NULL").select("user_id", "sku_id").distinct()
+    tie = (F.col("orders_both") / F.sqrt(F.col("orders_a") * F.col("orders_b"))).alias("tie")
+    ties = pairs.select(F.col("item_a").alias("sku_id"), F.col("item_b").alias("item_id"), tie).union(
+        pairs.select(F.col("item_b").alias("sku_id"), F.col("item_a").alias("item_id"), tie))
+    scored = owned.join(ties, "sku_id").groupBy("user_id", "item_id").agg(F.round(F.sum("tie"), 6).alias("score"))
+    new = scored.join(owned.withColumnRenamed("sku_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
+    return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select("user_id", "rank", "item_id", "score")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators import alerts as al
-from storepulse.sources.tables import event_log
+from storepulse.operators import revenue as rev
+from storepulse.plans.revenue import ORDER_TABLE_SQL
+from storepulse.sources.tables import event_log, order_info
 
 
 def coupon_only_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +140,21 @@ WHERE f.mid IS NULL OR f.w <> r.w OR f.uids <> r.uids OR f.item_ids <> r.item_id
 def coupon_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts behind coupon alerts, grouped by appearing in the same ones."""
     return al.coupon_rings(al.coupon_alerts(event_log(spark, data_dir)))
+
+
+def orders_after_coupon(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Orders that followed a coupon of their buyer, and whether an alert names that coupon's taker."""
+    log = event_log(spark, data_dir)
+    return al.orders_after_coupon(rev.order_table(order_info(spark, data_dir)), log, al.coupon_alerts(log), hours)
+
+
+ORDERS_AFTER_COUPON_SQL = "WITH orders AS (" + ORDER_TABLE_SQL + "), alerts AS (" + COUPON_ALERTS_SQL + """),
+o AS (SELECT *, epoch_ms(CAST(create_time AS TIMESTAMP)) - 28800000 AS t FROM orders),
+c AS (SELECT DISTINCT seq, mid, uid, itemid, ts FROM event_log
+      WHERE evid = 'coupon' AND mid IS NOT NULL AND uid IS NOT NULL AND ts IS NOT NULL),
+p AS (SELECT o.id, o.user_id, o.total_amount, c.*, row_number() OVER (PARTITION BY o.id ORDER BY c.ts DESC, c.seq DESC) AS rn
+      FROM o JOIN c ON o.user_id = c.uid AND c.ts BETWEEN o.t - 86400000 AND o.t)
+SELECT id AS order_id, user_id, total_amount, ts AS coupon_ts, mid AS coupon_mid, itemid AS coupon_item,
+       EXISTS (SELECT 1 FROM alerts a WHERE a.mid = p.mid AND list_contains(a.uids, p.uid) AND p.ts >= a.ts - 300000 AND p.ts < a.ts) AS alerted
+FROM p WHERE rn = 1
+"""

@@ -80,6 +80,9 @@ QUERIES: dict[str, Query] = {
     "bought_together": sales.bought_together,
     "item_conversion": sales.item_conversion,
     "sales_from_changes": stored.sales_from_changes,
+    "feed_health": reports.feed_health,
+    "orders_after_coupon": alerts.orders_after_coupon,
+    "buyer_recommendations": sales.buyer_recommendations,
 }
 
 

@@ -7,10 +7,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators import activity as act
+from storepulse.operators import health
 from storepulse.operators import reports as rep
 from storepulse.operators import revenue as rev
 from storepulse.plans.common import DEFAULT_DAY
-from storepulse.sources.tables import order_info, startup_log
+from storepulse.plans.revenue import ORDER_REJECTS_SQL
+from storepulse.plans.sales import LINE_REJECTS_SQL
+from storepulse.sources.tables import event_log, order_detail, order_info, startup_log, user_info
 
 
 def _inputs(spark: SparkSession, data_dir: str, *days: str) -> tuple[DataFrame, DataFrame]:
@@ -124,3 +127,26 @@ SELECT days.d AS log_date, coalesce(dau_at_close, 0) AS dau_at_close, coalesce(d
 FROM days LEFT JOIN u ON u.d = days.d LEFT JOIN cs ON cs.d = days.d LEFT JOIN fs ON fs.d = days.d
 WHERE u.d IS NOT NULL OR cs.d IS NOT NULL OR fs.d IS NOT NULL
 """
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, repeats, unusable and late ones and the longest silence of each feed and arrival date."""
+    return health.feed_health(*(table(spark, data_dir) for table in (startup_log, event_log, order_info, order_detail, user_info)))
+
+
+FEED_HEALTH_SQL = "WITH bad_order AS (" + ORDER_REJECTS_SQL + "), bad_line AS (" + LINE_REJECTS_SQL + r"""),
+r AS (
+  SELECT 'startup' AS feed, arrival_ts, seq, CAST(seq AS VARCHAR) AS k, mid IS NULL OR ts IS NULL AS bad, make_timestamp((ts + 28800000) * 1000) AS own FROM startup_log
+  UNION ALL SELECT 'event', arrival_ts, seq, CAST(seq AS VARCHAR), mid IS NULL OR ts IS NULL, make_timestamp((ts + 28800000) * 1000) FROM event_log
+  UNION ALL SELECT 'order', arrival_ts, seq, id, seq IN (SELECT seq FROM bad_order),
+         CASE WHEN regexp_matches(create_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$') THEN try_strptime(create_time, '%Y-%m-%d %H:%M:%S') END FROM order_info
+  UNION ALL SELECT 'line', arrival_ts, seq, id, seq IN (SELECT seq FROM bad_line), NULL FROM order_detail
+  UNION ALL SELECT 'user', arrival_ts, seq, id, false, NULL FROM user_info),
+d AS (SELECT *, epoch_us(arrival_ts) AS us, CAST(make_timestamp(epoch_us(arrival_ts) + 28800000000) AS DATE) AS day,
+             row_number() OVER (PARTITION BY feed, k ORDER BY seq) > 1 AS again FROM r),
+g AS (SELECT *, us - lag(us) OVER (PARTITION BY feed, day ORDER BY us) AS gap FROM d)
+SELECT feed, day AS arrival_date, count(*) AS records, count(*) FILTER (WHERE again) AS repeats, count(*) FILTER (WHERE bad) AS unusable,
+       CASE WHEN feed NOT IN ('line', 'user') THEN count(*) FILTER (WHERE CAST(own AS DATE) < day) END AS late,
+       CAST(coalesce(max(gap), 0) // 1000 AS BIGINT) AS longest_silence_ms
+FROM g GROUP BY feed, day
+"""

@@ -10,6 +10,7 @@ from comparison import assert_same
 from storepulse import schemas
 from storepulse.operators import alerts as al
 from storepulse.operators import sales as sal
+from storepulse.operators.health import feed_health
 from storepulse.plans import activity, alerts, reports, sales, stored
 
 CASES = [
@@ -19,6 +20,9 @@ CASES = [
     (sales.bought_together, sales.BOUGHT_TOGETHER_SQL),
     (sales.item_conversion, sales.ITEM_CONVERSION_SQL),
     (stored.daily_active_batch_metrics, stored.DAILY_ACTIVE_BATCH_METRICS_SQL),
+    (reports.feed_health, reports.FEED_HEALTH_SQL),
+    (alerts.orders_after_coupon, alerts.ORDERS_AFTER_COUPON_SQL),
+    (sales.buyer_recommendations, sales.BUYER_RECOMMENDATIONS_SQL),
 ]
 
 
@@ -61,3 +65,25 @@ def test_late_events_change_alerts(spark, late, outcome):
     found = al.alert_retractions(spark.createDataFrame(rows, schemas.EVENT)).collect()
     assert {r["outcome"] for r in found} == outcome
     assert all((r["final_ts"] is None) == (r["outcome"] == "retracted") for r in found)
+
+
+def test_silence_is_found_within_and_between_minutes(spark):
+    """Made-up arrivals: a gap inside a minute on one date, one across minutes on the next."""
+    at = lambda day, ms: dt.datetime(2024, 3, day, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=ms)
+    times = [at(9, 0), at(9, 40_500), at(9, 60_100), at(10, 0), at(10, 59_000), at(10, 200_000), at(10, 200_000), at(11, 5)]
+    users = spark.createDataFrame([(i, t, str(i % 7)) for i, t in enumerate(times)], "seq long, arrival_ts timestamp, id string")
+    none = [spark.createDataFrame([], s) for s in (schemas.STARTUP, schemas.EVENT, schemas.BY_TABLE["order_info"], schemas.BY_TABLE["order_detail"])]
+    found = {r["arrival_date"].day: (r["records"], r["repeats"], r["late"], r["longest_silence_ms"]) for r in feed_health(*none, users).collect()}
+    assert found == {9: (3, 0, None, 40_500), 10: (4, 0, None, 141_000), 11: (1, 1, None, 0)}
+
+
+def test_last_coupon_before_an_order(spark):
+    """Made-up coupons around three orders: in the same moment, exactly a day before, and too old."""
+    noon = int(dt.datetime(2024, 3, 10, 4, tzinfo=dt.timezone.utc).timestamp() * 1000)  # 12:00 local time
+    day = 86_400_000
+    taken = [("a", noon - 5), ("a", noon), ("a", noon + 1), ("b", noon - day), ("c", noon - day - 1)]
+    log = spark.createDataFrame([(i, "m", u, "coupon", str(i), t) for i, (u, t) in enumerate(taken)], "seq long, mid string, uid string, evid string, itemid string, ts long")
+    orders = spark.createDataFrame([(u, u, 1.0, "2024-03-10 12:00:00") for u in "abc"], "id string, user_id string, total_amount double, create_time string")
+    alerts_of = spark.createDataFrame([("m", ["a", "x"], noon + 300_000), ("m", ["b"], noon - day)], "mid string, uids array<string>, ts long")
+    found = {r["order_id"]: (r["coupon_item"], r["alerted"]) for r in al.orders_after_coupon(orders, log, alerts_of).collect()}
+    assert found == {"a": ("1", True), "b": ("3", False)}
