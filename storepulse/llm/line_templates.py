@@ -41,20 +41,25 @@ COPY_SIMILARITY = 0.7
 SKETCH_SIZE = 48
 
 
-def lines_and_pairs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines of all texts, and each text's set of adjacent words; both are read from one stored table.
+def pairs_in(line: Column | str) -> Column:
+    """Hashes of the adjacent words of a line of hashed tokens."""
+    return F.zip_with(line, F.slice(line, F.lit(2), F.size(line)), lambda a, b: F.hash(a, b))
+
+
+def lines_and_sketches(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of all texts, and a sketch of each text's set of adjacent words; both are read from one stored table.
 
     Lines with text have doc_id, place (from 0), size, line (a hash), tokens
     (hashes) and, if they are short, their text; tokens are cut at their first
-    digit, where a variable begins. Sets have doc_id, size and pairs (ascending
-    hashes). A set is made where its text is read, so it needs no shuffle.
+    digit, where a variable begins. Sketches have doc_id, size (of the whole set) and
+    part (its smallest hashes). They are made where the text is read, without a shuffle.
     """
     masked = F.regexp_replace("text", r"[0-9]\S*", "<*>")
     # Tokens are made before lines are spread over rows, so that they are made once however often they are used.
     # The outer form is needed for that too: for the other, Spark adds a filter that computes the whole array again.
     tokens = F.transform(F.split(masked, "\n"), lambda line: F.split(F.trim(line), r"\s+"))
     hashes = F.transform("tokens", lambda line: F.transform(line, lambda token: F.hash(token)))
-    adjacent = F.transform("hashes", lambda line: F.zip_with(line, F.slice(line, F.lit(2), F.size(line)), lambda a, b: F.hash(a, b)))
+    adjacent = F.transform("hashes", pairs_in)
     pairs = F.sort_array(F.array_distinct(F.flatten(adjacent)))
     rows = docs.select("doc_id", tokens.alias("tokens")).withColumn("hashes", hashes)
     # The set has a row of its own before the first line.
@@ -63,8 +68,8 @@ def lines_and_pairs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = rows.select("doc_id", F.posexplode_outer("rows").alias("row", "of")).select("doc_id", (F.col("row") - 1).alias("place"), "of.*")
     short = F.when(F.size("tokens") < MIN_TOKENS, F.array_join("tokens", " ")).alias("short")
     table = stored(rows.filter("place < 0 OR array_max(tokens) <> ''").select(
-        "doc_id", "place", F.size(F.coalesce("hashes", "pairs")).alias("size"), F.xxhash64("tokens").alias("line"), F.col("hashes").alias("tokens"), short, "pairs"))
-    return table.filter("place >= 0").drop("pairs"), table.filter("place < 0").select("doc_id", "size", "pairs")
+        "doc_id", "place", F.size(F.coalesce("hashes", "pairs")).alias("size"), F.xxhash64("tokens").alias("line"), F.col("hashes").alias("tokens"), short, F.slice("pairs", 1, SKETCH_SIZE).alias("part")))
+    return table.filter("place >= 0").drop("part"), table.filter("place < 0").select("doc_id", "size", "part")
 
 
 def lines_like_their_leaf(members: DataFrame) -> DataFrame:
@@ -134,10 +139,10 @@ def shared_part(a: str, b: str) -> Column:
     return F.size(F.array_intersect(smallest, F.array_intersect(a, b))) / F.size(smallest)
 
 
-def copied_documents(lines: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+def copied_documents(lines: DataFrame, sketches: DataFrame, found: DataFrame) -> DataFrame:
     """doc_id and copy_of (equal within a group) of all documents with recurring lines.
 
-    ``lines`` and ``sets`` are those of ``lines_and_pairs``, ``found`` has the
+    ``lines`` and ``sketches`` are those of ``lines_and_sketches``, ``found`` has the
     recurring lines (doc_id, size, docs, templates).
     """
     whole = lines.groupBy("doc_id").agg(F.sum("size").alias("words"), F.expr("bit_xor(xxhash64(place, line))").alias("digest"))
@@ -149,18 +154,18 @@ def copied_documents(lines: DataFrame, sets: DataFrame, found: DataFrame) -> Dat
     # Sizes of similar documents lie in the same band or in neighbouring ones.
     band = F.floor(F.log("size") / -F.log(F.lit(COPY_SIMILARITY))).alias("band")
     placed = found.select("doc_id", F.col("templates")[0].alias("template")).distinct().join(heads, "doc_id")
-    placed = stored(placed.join(sets.select("doc_id", band), "doc_id"))
+    placed = stored(placed.join(sketches.select("doc_id", band), "doc_id"))
     # For each of its templates, a document is compared with the most central one of about its length.
     near = F.explode(F.array(*(F.col("band") + i for i in (-1, 0, 1)))).alias("band")
     hubs = placed.select("template", near, "central", "doc_id").groupBy("template", "band").agg(F.max(F.struct("central", "doc_id"))["doc_id"].alias("b"))
     likely = stored(placed.join(hubs, ["template", "band"]).filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct())
-    # Small parts of the sets tell most pairs apart; only the others' sets are fetched whole.
-    compared = likely_among(sets, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), ["doc_id"])
-    parts = stored(compared.select("doc_id", F.slice("pairs", 1, SKETCH_SIZE).alias("part")))
+    # Sketches tell most pairs apart; only the others' sets are made and compared whole.
     for side in "ab":
-        likely = likely.join(parts.select(F.col("doc_id").alias(side), F.col("part").alias(f"part_{side}")), side)
+        likely = likely.join(sketches.select(F.col("doc_id").alias(side), F.col("part").alias(f"part_{side}")), side)
     likely = stored(likely.filter(shared_part("part_a", "part_b") >= COPY_SIMILARITY / 2).select("a", "b").distinct())
-    compared = likely_among(sets, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), ["doc_id"])
+    compared = likely_among(lines, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), ["doc_id"])
+    compared = compared.select("doc_id", pairs_in("tokens").alias("pairs")).groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"))
+    compared = stored(compared)
     for side in "ab":
         likely = likely.join(compared.select(F.col("doc_id").alias(side), F.col("pairs").alias(f"set_{side}")), side)
     both = F.size(F.array_intersect("set_a", "set_b"))
@@ -176,9 +181,9 @@ def recurring_lines(docs: DataFrame, *, min_docs: int = 3) -> DataFrame:
     each group of copied documents counts once. Lines of a few words need more, by
     as many as have them by chance.
     """
-    lines, sets = lines_and_pairs(docs)
+    lines, sketches = lines_and_sketches(docs)
     found = stored(lines.join(templates_of(lines), "line").select("doc_id", "place", "size", "docs", "templates"))
-    spread = found.select("doc_id", F.explode("templates").alias("template")).distinct().join(copied_documents(lines, sets, found), "doc_id")
+    spread = found.select("doc_id", F.explode("templates").alias("template")).distinct().join(copied_documents(lines, sketches, found), "doc_id")
     spread = spread.select("template", "copy_of").distinct().groupBy("template").agg(F.count("*").alias("sources"))
     chance = F.coalesce("chance", F.lit(0.0))
     enough = F.col("sources") >= min_docs + chance + BEYOND_CHANCE * F.sqrt(chance)
