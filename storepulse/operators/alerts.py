@@ -3,12 +3,8 @@ viewing any item within five minutes.
 
 Windows are five minutes long and start every ten seconds, so each event lies
 in 30 windows. Rather than copying every event into 30 windows, events are
-first reduced to 10-second panes per (device, user) with two counters; only
-coupon panes are then spread, and only over the windows that hold no click.
-
-The plan keeps one hash layout for as long as it can: removing copies of an
-event and the pane counters share the (device, user, pane) partitioning, so
-copies are removed without a shuffle of their own.
+first reduced to 10-second panes per (device, user); only coupon panes are then
+spread, and only over the windows that hold no click and no earlier coupon.
 """
 
 from __future__ import annotations
@@ -22,6 +18,8 @@ from storepulse.functions.graph import connected_groups
 PANE_MS = 10_000
 WINDOW_MS = 300_000
 MINUTE_MS = 60_000
+#: Six hours: the stretch of a user's history that is searched at once.
+SPAN_PANES = 2_160
 COUPON = "coupon"
 CLICK = "clickItem"
 
@@ -48,46 +46,53 @@ def coupon_only_users(events: DataFrame, coupon: str = COUPON, click: str = CLIC
 
     A null uid is one user. Action names are compared exactly.
 
-    Events are first reduced to one row per (device, user, 10-second pane)
-    with its coupon and click counts; copies of an event (same ``seq``) are
-    removed in the same hash layout. A window starting at pane ``w`` covers
-    panes ``w`` to ``w + 29``. For a coupon pane ``p`` with the nearest click
-    panes ``a <= p`` and ``b >= p`` of the same user and device, the windows
-    holding ``p`` and no click are exactly ``max(p - 29, a + 1)`` to
-    ``min(p, b - 30)``; nearer clicks are the only ones that matter. So only
-    coupon panes are spread, over that interval alone, and summing a
-    window's coupons reuses the (device, user) layout of the click search.
-    Pane rows per (device, user) are bounded by the time span, not by how
-    many events a busy device sends.
+    Events are first reduced to one row per (device, user, 10-second pane);
+    copies of an event (same ``seq``) count once. A window starting at pane ``w``
+    covers panes ``w`` to ``w + 29``. It is found from its first coupon pane ``p``:
+    with the click panes ``a <= p`` and ``b >= p`` and the coupon pane ``q < p`` that
+    are nearest, these are the windows from ``max(p - 29, a + 1, q + 1)`` to
+    ``min(p, b - 30)``. So no window is made twice, and none has to be merged.
+
+    Time is cut into spans, and panes within reach of another span are looked at
+    there too. A task sorts one span of a user at a time, however long the history.
     """
     n = _panes_per_window()
-    per_event = (events.where(F.col("evid").isin(coupon, click)).repartition("mid", "uid", "pane")
-                 .groupBy("mid", "uid", "pane", "seq")
-                 .agg(F.max((F.col("evid") == coupon).cast("int")).alias("c"),
-                      F.max((F.col("evid") == click).cast("int")).alias("k")))
-    panes = (per_event.groupBy("mid", "uid", "pane")
-             .agg(F.sum("c").alias("coupons"), F.sum("k").alias("clicks"))
-             .where((F.col("coupons") > 0) | (F.col("clicks") > 0)))
-    click_pane = F.when(F.col("clicks") > 0, F.col("pane"))
-    by_user = Window.partitionBy("mid", "uid").orderBy("pane")
-    before = F.last(click_pane, ignorenulls=True).over(by_user.rowsBetween(Window.unboundedPreceding, 0))
-    after = F.first(click_pane, ignorenulls=True).over(by_user.rowsBetween(0, Window.unboundedFollowing))
-    nearest = panes.select("mid", "uid", "pane", "coupons", before.alias("a"), after.alias("b"))
-    lo = F.greatest(F.col("pane") - (n - 1), F.coalesce(F.col("a") + 1, F.col("pane") - (n - 1)))
-    hi = F.least(F.col("pane"), F.coalesce(F.col("b") - n, F.col("pane")))
-    spread = (nearest.where(F.col("coupons") > 0)
-              .select("mid", "uid", "coupons", lo.alias("lo"), hi.alias("hi"))
-              .where(F.col("lo") <= F.col("hi"))
-              .select("mid", "uid", "coupons", F.explode(F.sequence("lo", "hi")).alias("w")))
-    per_window = spread.groupBy("mid", "uid", "w").agg(F.sum("coupons").alias("coupons"))
-    return per_window.select((F.col("w") * PANE_MS).alias("window_start"), "mid", "uid",
-                             F.col("coupons").cast("long").alias("coupons"))
+    reach, pane = n - 1, F.col("pane")
+    span = lambda p: F.floor(p / SPAN_PANES).cast("long")
+    acts = events.where(F.col("evid").isin(coupon, click)).select(
+        "mid", "uid", "seq", "evid", "pane", F.explode(F.sequence(span(pane - reach), span(pane + reach))).alias("span"))
+    panes = (acts.repartition("mid", "uid", "span").groupBy("mid", "uid", "span", "pane")
+             .agg(F.max(F.col("evid") == coupon).alias("took"), F.max(F.col("evid") == click).alias("clicked"),
+                  F.count_distinct(F.when(F.col("evid") == coupon, F.col("seq"))).alias("coupons")))
+    took, clicked = F.when(F.col("took"), pane), F.when(F.col("clicked"), pane)
+    by_span = Window.partitionBy("mid", "uid", "span").orderBy("pane")
+    ahead = by_span.rangeBetween(0, reach)
+    nearest = panes.select(
+        "mid", "uid", "span", "pane", "took",
+        F.max(clicked).over(by_span.rowsBetween(Window.unboundedPreceding, 0)).alias("a"),
+        F.min(clicked).over(ahead).alias("b"),
+        F.max(took).over(by_span.rowsBetween(Window.unboundedPreceding, -1)).alias("q"),
+        F.collect_list(F.when(F.col("took"), F.struct("pane", "coupons"))).over(ahead).alias("next"))
+    # greatest and least pass over nulls: no such click or coupon.
+    lo = F.greatest(pane - reach, F.col("a") + 1, F.col("q") + 1)
+    hi = F.least(pane, F.col("b") - n)
+    windows = (nearest.where(F.col("took") & (F.col("span") == span(pane)) & (lo <= hi))
+               .select("mid", "uid", "next", F.explode(F.sequence(lo, hi)).alias("w")))
+    coupons = F.aggregate("next", F.lit(0).cast("long"), lambda total, at: total + F.when(at["pane"] < F.col("w") + n, at["coupons"]).otherwise(0))
+    return windows.select((F.col("w") * PANE_MS).alias("window_start"), "mid", "uid", coupons.alias("coupons"))
 
 
 def suspect_devices(only: DataFrame, min_users: int = 3) -> DataFrame:
-    """(window_start, mid, users) with at least ``min_users`` coupon-only users."""
-    return (only.groupBy("window_start", "mid").agg(F.count("*").alias("users"))
-            .where(F.col("users") >= min_users))
+    """(window_start, mid, users) with at least ``min_users`` coupon-only users.
+
+    The windows that start in one minute are counted side by side in one row.
+    """
+    start = F.col("window_start")
+    offsets = range(0, MINUTE_MS, PANE_MS)
+    counts = only.groupBy("mid", F.floor(start / MINUTE_MS).cast("long").alias("minute")).agg(
+        *[F.count_if(F.pmod(start, F.lit(MINUTE_MS)) == ms).alias(f"at_{ms}") for ms in offsets])
+    each = F.explode(F.array(*[F.struct((F.col("minute") * MINUTE_MS + ms).alias("window_start"), F.col(f"at_{ms}").alias("users")) for ms in offsets]))
+    return counts.select("mid", each.alias("s")).select("s.window_start", "mid", "s.users").where(F.col("users") >= min_users)
 
 
 def throttle(suspects: DataFrame) -> DataFrame:

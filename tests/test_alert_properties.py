@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 
 from hypothesis import HealthCheck, given, settings
@@ -46,3 +47,21 @@ def test_coupon_only_windows_match_brute_force(spark, rows):
     got = {(r["window_start"], r["mid"], r["uid"]): r["coupons"]
            for r in al.coupon_only_users(al.alert_events(df)).collect()}
     assert got == brute_force(rows)
+
+
+def test_windows_across_spans_of_the_history_match_brute_force(spark):
+    """The history is searched span by span; a window may reach into the next one."""
+    span = al.SPAN_PANES * al.PANE_MS
+    border, draw = (T0 // span + 1) * span - T0, random.Random(7)
+    rows = [(mid, uid, draw.choice(["coupon", "coupon", "clickItem", "addCart"]), border + draw.randrange(-700_000, 700_000))
+            for mid in ("d1", "d2") for uid in ("1", "2", None) for _ in range(12)]
+    log = spark.createDataFrame([(i, dt.datetime(2024, 3, 10), m, u, e, "7", T0 + off) for i, (m, u, e, off) in enumerate(rows)], SCHEMA)
+    got = al.coupon_only_users(al.alert_events(log.union(log))).collect()
+    assert len(got) == len(brute_force(rows))
+    assert {(r["window_start"], r["mid"], r["uid"]): r["coupons"] for r in got} == brute_force(rows)
+
+
+def test_the_nearest_click_is_not_sought_through_the_whole_history(spark):
+    log = spark.createDataFrame([(1, dt.datetime(2024, 3, 10), "d1", "1", "coupon", "7", T0)], SCHEMA)
+    plan = al.coupon_only_users(al.alert_events(log))._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition(mid" in plan and "unboundedfollowing" not in plan
