@@ -9,6 +9,8 @@ spread, and only over the windows that hold no click and no earlier coupon.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ WINDOW_MS = 300_000
 MINUTE_MS = 60_000
 #: Six hours: the stretch of a user's history that is searched at once.
 SPAN_PANES = 2_160
+#: A longer log is dealt over more tasks, so that each sorts about this many events.
+EVENTS_PER_TASK = 1_000_000
 COUPON = "coupon"
 CLICK = "clickItem"
 
@@ -41,7 +45,18 @@ def _panes_per_window() -> int:
     return WINDOW_MS // PANE_MS
 
 
-def coupon_only_users(events: DataFrame, coupon: str = COUPON, click: str = CLICK) -> DataFrame:
+def event_tasks(log: DataFrame) -> int | None:
+    """Tasks that a long log needs; ``None`` if the session's number of shuffle partitions is enough."""
+    tasks = math.ceil(log.count() / EVENTS_PER_TASK)
+    return tasks if tasks > int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def _dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` over ``tasks`` tasks, if a number is given."""
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def coupon_only_users(events: DataFrame, coupon: str = COUPON, click: str = CLICK, tasks: int | None = None) -> DataFrame:
     """(window_start, mid, uid, coupons) for users with a coupon and no click.
 
     A null uid is one user. Action names are compared exactly.
@@ -55,13 +70,15 @@ def coupon_only_users(events: DataFrame, coupon: str = COUPON, click: str = CLIC
 
     Time is cut into spans, and panes within reach of another span are looked at
     there too. A task sorts one span of a user at a time, however long the history.
+    ``tasks`` (see ``event_tasks``) keeps what a task holds the same for a longer log.
     """
     n = _panes_per_window()
     reach, pane = n - 1, F.col("pane")
     span = lambda p: F.floor(p / SPAN_PANES).cast("long")
     acts = events.where(F.col("evid").isin(coupon, click)).select(
         "mid", "uid", "seq", "evid", "pane", F.explode(F.sequence(span(pane - reach), span(pane + reach))).alias("span"))
-    panes = (acts.repartition("mid", "uid", "span").groupBy("mid", "uid", "span", "pane")
+    dealt = acts.repartition(*([tasks] if tasks else []), "mid", "uid", "span")
+    panes = (dealt.groupBy("mid", "uid", "span", "pane")
              .agg(F.max(F.col("evid") == coupon).alias("took"), F.max(F.col("evid") == click).alias("clicked"),
                   F.count_distinct(F.when(F.col("evid") == coupon, F.col("seq"))).alias("coupons")))
     took, clicked = F.when(F.col("took"), pane), F.when(F.col("clicked"), pane)
@@ -103,7 +120,7 @@ def throttle(suspects: DataFrame) -> DataFrame:
 
 
 def alert_evidence(events: DataFrame, only: DataFrame, chosen: DataFrame,
-                   coupon: str = COUPON) -> DataFrame:
+                   coupon: str = COUPON, tasks: int | None = None) -> DataFrame:
     """The alert rows of the chosen windows, built from qualifying users only.
 
     Each chosen window is spread over its 30 panes and joined to the events
@@ -112,22 +129,24 @@ def alert_evidence(events: DataFrame, only: DataFrame, chosen: DataFrame,
     number, in panes) that knew them.
     """
     n = _panes_per_window()
-    users = only.join(chosen.select("mid", "window_start"), ["mid", "window_start"], "inner")
+    window = ["mid", "window_start"]
+    users = only.join(_dealt(chosen.select(*window), tasks, *window), window, "inner")
     first_pane = (F.col("window_start") / PANE_MS).cast("long")
     user_panes = users.select(
-        "mid", F.col("uid").alias("q_uid"), "window_start",
+        "mid", F.struct("uid").alias("user"), "window_start",  # a struct, since a null uid is one user, too
         F.explode(F.sequence(first_pane, first_pane + (n - 1))).alias("pane"))
     since = F.col("since") if "since" in events.columns else F.col("pane") - n
-    ev = events.select(F.col("mid").alias("e_mid"), F.col("uid").alias("uid"), since.alias("since"),
+    user_panes = _dealt(user_panes, tasks, "mid", "user", "pane")
+    ev = events.select(F.col("mid").alias("e_mid"), F.struct("uid").alias("e_user"), "uid", since.alias("since"),
                        F.col("pane").alias("e_pane"), "t", "evid", "itemid", "seq")
-    cond = ((F.col("mid") == F.col("e_mid")) & F.col("q_uid").eqNullSafe(F.col("uid"))
+    cond = ((F.col("mid") == F.col("e_mid")) & (F.col("user") == F.col("e_user"))
             & (F.col("pane") == F.col("e_pane")) & (F.col("since") <= F.col("window_start") / PANE_MS))
     hits = user_panes.join(ev, cond, "inner").select(
         "mid", "window_start", "uid", "t", "evid", "itemid", "seq")
     # Copies of an event are equal structs, so array_distinct keeps one.
     order = F.struct(F.col("t").alias("t"), F.col("uid").isNotNull().alias("has_uid"),
                      F.col("uid").alias("uid"), F.col("evid").alias("evid"), F.col("seq").alias("seq"))
-    grouped = hits.groupBy("mid", "window_start").agg(
+    grouped = _dealt(hits, tasks, *window).groupBy(*window).agg(
         F.array_sort(F.collect_set("uid")).alias("uids"),
         F.array_sort(F.collect_set(F.when(F.col("evid") == coupon, F.col("itemid")))).alias("item_ids"),
         F.array_sort(F.array_distinct(F.collect_list(order))).alias("_events"))
@@ -141,12 +160,15 @@ def alert_evidence(events: DataFrame, only: DataFrame, chosen: DataFrame,
         local_date(minute_start).alias("alert_date"))
 
 
-def coupon_alerts(log: DataFrame, min_users: int = 3, time: Column | None = None) -> DataFrame:
-    """All coupon alerts of an event log, at most one per device and minute."""
+def coupon_alerts(log: DataFrame, min_users: int = 3, time: Column | None = None, tasks: int | None = None) -> DataFrame:
+    """All coupon alerts of an event log, at most one per device and minute.
+
+    ``tasks``: see ``event_tasks``.
+    """
     events = alert_events(log, time)
-    only = coupon_only_users(events)
+    only = coupon_only_users(events, tasks=tasks)
     chosen = throttle(suspect_devices(only, min_users))
-    return alert_evidence(events, only, chosen)
+    return alert_evidence(events, only, chosen, tasks=tasks)
 
 
 def coupon_alerts_on_arrival(log: DataFrame, min_users: int = 3) -> DataFrame:

@@ -46,7 +46,8 @@ GROUP BY window_start, mid HAVING count(*) >= 3
 
 def coupon_alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """All coupon alerts recomputed in batch over the whole event history."""
-    return al.coupon_alerts(event_log(spark, data_dir))
+    log = event_log(spark, data_dir)
+    return al.coupon_alerts(log, tasks=al.event_tasks(log))
 
 
 def coupon_alerts_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,15 @@ def test_the_nearest_click_is_not_sought_through_the_whole_history(spark):
     log = spark.createDataFrame([(1, dt.datetime(2024, 3, 10), "d1", "1", "coupon", "7", T0)], SCHEMA)
     plan = al.coupon_only_users(al.alert_events(log))._jdf.queryExecution().optimizedPlan().toString()
     assert "windowspecdefinition(mid" in plan and "unboundedfollowing" not in plan
+
+
+def test_a_longer_log_is_dealt_over_more_tasks(spark, monkeypatch):
+    rows = [(i, None, f"d{i % 7}", str(i % 5), "coupon", "1", T0 + i * 1000) for i in range(200)]
+    log = spark.createDataFrame(rows, SCHEMA)
+    assert al.event_tasks(log) is None
+    expected = sorted(map(str, al.coupon_alerts(log).collect()))
+    monkeypatch.setattr(al, "EVENTS_PER_TASK", 10)
+    tasks = al.event_tasks(log)
+    assert tasks == 20
+    assert al.coupon_only_users(al.alert_events(log), tasks=tasks).rdd.getNumPartitions() == 20
+    assert expected and sorted(map(str, al.coupon_alerts(log, tasks=tasks).collect())) == expected
