@@ -12,7 +12,8 @@ from storepulse.sources.tables import event_log, order_info
 
 def coupon_only_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per five-minute window and device, users with a coupon and no item click."""
-    return al.coupon_only_users(al.alert_events(event_log(spark, data_dir)))
+    log = event_log(spark, data_dir)
+    return al.coupon_only_users(al.alert_events(log), tasks=al.event_tasks(log))
 
 
 COUPON_ONLY_USERS_SQL = """
@@ -28,7 +29,8 @@ SELECT window_start, mid, uid, coupons FROM g WHERE coupons > 0 AND clicks = 0
 
 def suspect_devices(spark: SparkSession, data_dir: str, min_users: int = 3) -> DataFrame:
     """Windows in which at least ``min_users`` coupon-only users share a device."""
-    only = al.coupon_only_users(al.alert_events(event_log(spark, data_dir)))
+    log = event_log(spark, data_dir)
+    only = al.coupon_only_users(al.alert_events(log), tasks=al.event_tasks(log))
     return al.suspect_devices(only, min_users)
 
 
