@@ -173,7 +173,7 @@ def coupon_alerts(log: DataFrame, min_users: int = 3, time: Column | None = None
 
 def coupon_alerts_on_arrival(log: DataFrame, min_users: int = 3) -> DataFrame:
     """The same rule with windows on arrival time, for feeds whose event times are not trusted."""
-    return coupon_alerts(log, min_users, time=arrival_millis("arrival_ts"))
+    return coupon_alerts(log, min_users, time=arrival_millis("arrival_ts"), tasks=event_tasks(log))
 
 
 def _same_user(left: DataFrame, right: DataFrame, *columns: str) -> Column:
