@@ -183,7 +183,7 @@ def _same_user(left: DataFrame, right: DataFrame, *columns: str) -> Column:
     return same
 
 
-def coupon_only_when_raised(events: DataFrame) -> DataFrame:
+def coupon_only_when_raised(events: DataFrame, tasks: int | None = None) -> DataFrame:
     """As ``coupon_only_users``, from what each window knew when it ended.
 
     ``events`` has ``since``, the first window that knew the event. Few events are
@@ -194,7 +194,7 @@ def coupon_only_when_raised(events: DataFrame) -> DataFrame:
     acts = events.where(F.col("evid").isin(COUPON, CLICK))
     in_time, late = acts.where(F.col("since") <= F.col("pane") - (n - 1)), acts.where(
         (F.col("since") > F.col("pane") - (n - 1)) & (F.col("since") <= F.col("pane")))
-    only = coupon_only_users(in_time).select((F.col("window_start") / PANE_MS).cast("long").alias("w"), "mid", "uid")
+    only = coupon_only_users(in_time, tasks=tasks).select((F.col("window_start") / PANE_MS).cast("long").alias("w"), "mid", "uid")
     spread = late.select("mid", "uid", "evid", F.explode(F.sequence("since", "pane")).alias("w")).distinct()
     late_coupons, late_clicks = spread.where(F.col("evid") == COUPON), spread.where(F.col("evid") == CLICK)
     clicks = in_time.where(F.col("evid") == CLICK)
@@ -213,6 +213,7 @@ def alert_retractions(log: DataFrame, grace_s: int = 10, min_users: int = 3) ->
     arrived more than ``grace_s`` seconds after its end. Only devices with such late
     events can differ, so only theirs are read on.
     """
+    tasks = event_tasks(log)
     late_enough = arrival_millis("arrival_ts") - (grace_s * 1000 + WINDOW_MS)
     known = F.when(F.col("evid").isin(COUPON, CLICK), F.ceil(late_enough / PANE_MS).cast("long"))
     pane = F.floor(F.col("ts") / PANE_MS).cast("long")
@@ -220,11 +221,11 @@ def alert_retractions(log: DataFrame, grace_s: int = 10, min_users: int = 3) ->
     marked = log.withColumn("since", since)
     touched = marked.where(F.col("since") > pane - (_panes_per_window() - 1)).select("mid").distinct()
     marked = marked.join(touched, "mid", "left_semi")
-    final = coupon_alerts(marked, min_users)
+    final = coupon_alerts(marked, min_users, tasks=tasks)
     events = (marked.where(F.col("ts").isNotNull())
               .select("seq", "mid", "uid", "evid", "itemid", F.col("ts").alias("t"), pane.alias("pane"), "since"))
-    only = coupon_only_when_raised(events)
-    raised = alert_evidence(events, only, throttle(suspect_devices(only, min_users)))
+    only = coupon_only_when_raised(events, tasks)
+    raised = alert_evidence(events, only, throttle(suspect_devices(only, min_users)), tasks=tasks)
     content = ["ts", "uids", "item_ids", "events"]
     final = final.select("alert_id", F.struct(*content).alias("final"))
     both = raised.select("alert_id", "mid", "alert_date", F.struct(*content).alias("raised")).join(final, "alert_id", "left")
