@@ -148,7 +148,7 @@ def coupon_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_after_coupon(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
     """Orders that followed a coupon of their buyer, and whether an alert names that coupon's taker."""
     log = event_log(spark, data_dir)
-    return al.orders_after_coupon(rev.order_table(order_info(spark, data_dir)), log, al.coupon_alerts(log), hours)
+    return al.orders_after_coupon(rev.order_table(order_info(spark, data_dir)), log, al.coupon_alerts(log, tasks=al.event_tasks(log)), hours)
 
 
 ORDERS_AFTER_COUPON_SQL = "WITH orders AS (" + ORDER_TABLE_SQL + "), alerts AS (" + COUPON_ALERTS_SQL + """),
