@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.clock import arrival_millis, local_date, local_minute_label, order_millis
 from storepulse.functions.graph import connected_groups
+from storepulse.session import checkpoint_root
 
 PANE_MS = 10_000
 WINDOW_MS = 300_000
@@ -241,7 +242,10 @@ def coupon_rings(alerts: DataFrame) -> DataFrame:
     Accounts that an alert names together belong to one ring, and so do rings that
     share an account. A ring is named after its smallest account.
     """
-    named = alerts.select("mid", F.array_min("uids").alias("first"), F.explode("uids").alias("uid")).where("uid IS NOT NULL")
+    checkpoint_root(alerts.sparkSession)
+    # Stored, since the alerts would be searched for again with each use.
+    named = (alerts.select("mid", F.array_min("uids").alias("first"), F.explode("uids").alias("uid"))
+             .where("uid IS NOT NULL").distinct().checkpoint())
     rings = connected_groups(named.select(F.col("uid").alias("a"), F.col("first").alias("b")))
     sizes = rings.groupBy("group").agg(F.count("*").alias("accounts"))
     devices = (named.join(rings, named["uid"] == rings["id"]).select("group", "mid").distinct()

@@ -142,7 +142,8 @@ WHERE f.mid IS NULL OR f.w <> r.w OR f.uids <> r.uids OR f.item_ids <> r.item_id
 
 def coupon_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts behind coupon alerts, grouped by appearing in the same ones."""
-    return al.coupon_rings(al.coupon_alerts(event_log(spark, data_dir)))
+    log = event_log(spark, data_dir)
+    return al.coupon_rings(al.coupon_alerts(log, tasks=al.event_tasks(log)))
 
 
 def orders_after_coupon(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:

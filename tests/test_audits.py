@@ -87,3 +87,10 @@ def test_last_coupon_before_an_order(spark):
     alerts_of = spark.createDataFrame([("m", ["a", "x"], noon + 300_000), ("m", ["b"], noon - day)], "mid string, uids array<string>, ts long")
     found = {r["order_id"]: (r["coupon_item"], r["alerted"]) for r in al.orders_after_coupon(orders, log, alerts_of).collect()}
     assert found == {"a": ("1", True), "b": ("3", False)}
+
+
+def test_rings_search_for_the_alerts_once(spark, tmp_path):
+    spark.createDataFrame([("a", "d1", ["1", "2"])], "alert_id string, mid string, uids array<string>").write.parquet(str(tmp_path / "alerts"))
+    rings = al.coupon_rings(spark.read.parquet(str(tmp_path / "alerts")))
+    assert rings.inputFiles() == []  # made from what was stored
+    assert sorted(tuple(r) for r in rings.collect()) == [("1", "1", 2, 1), ("2", "1", 2, 1)]
