@@ -113,36 +113,44 @@ def suspect_devices(only: DataFrame, min_users: int = 3) -> DataFrame:
     return counts.select("mid", each.alias("s")).select("s.window_start", "mid", "s.users").where(F.col("users") >= min_users)
 
 
-def throttle(suspects: DataFrame) -> DataFrame:
-    """Per device and local minute of window end, the latest-ending window."""
-    end = F.col("window_start") + WINDOW_MS
-    return (suspects.groupBy("mid", F.floor(end / MINUTE_MS).cast("long").alias("minute"))
-            .agg(F.max("window_start").alias("window_start")))
-
+def alerted_users(only: DataFrame, min_users: int = 3, tasks: int | None = None) -> DataFrame:
+    """The rows (window_start, mid, uid) of ``only`` whose windows raise an alert.
 
-def alert_evidence(events: DataFrame, only: DataFrame, chosen: DataFrame,
-                   coupon: str = COUPON, tasks: int | None = None) -> DataFrame:
-    """The alert rows of the chosen windows, built from qualifying users only.
-
-    Each chosen window is spread over its 30 panes and joined to the events
-    on (device, user, pane), so an event meets only the few chosen windows
-    that contain it. Events may have a column ``since``: the first window (by its
-    number, in panes) that knew them.
+    Per device and local minute of window end, that is the latest-ending window with
+    at least ``min_users`` users. Windows are counted and chosen where their users
+    are brought together once, so ``only`` isn't computed again to look them up.
+    """
+    minute = F.floor((F.col("window_start") + WINDOW_MS) / MINUTE_MS).cast("long").alias("minute")
+    together = only.select("window_start", "mid", "uid", minute).repartition(*([tasks] if tasks else []), "mid", "minute")
+    users = F.count("*").over(Window.partitionBy("mid", "minute", "window_start"))
+    latest = F.max("window_start").over(Window.partitionBy("mid", "minute"))
+    # Windows of too few users are left out before the latest is sought.
+    enough = together.withColumn("users", users).where(F.col("users") >= min_users)
+    return enough.withColumn("latest", latest).where(F.col("window_start") == F.col("latest")).select("window_start", "mid", "uid")
+
+
+def alert_evidence(events: DataFrame, users: DataFrame, coupon: str = COUPON, tasks: int | None = None) -> DataFrame:
+    """The alert rows of the windows in ``users`` (see ``alerted_users``), built from these users only.
+
+    Time is cut into stretches as long as a window, so a window lies in two of them
+    at most. Windows and events are joined on (device, user, stretch), where an event
+    meets only the few windows around it. Events may have a column ``since``: the
+    first window (by its number, in panes) that knew them.
     """
     n = _panes_per_window()
     window = ["mid", "window_start"]
-    users = only.join(_dealt(chosen.select(*window), tasks, *window), window, "inner")
     first_pane = (F.col("window_start") / PANE_MS).cast("long")
-    user_panes = users.select(
-        "mid", F.struct("uid").alias("user"), "window_start",  # a struct, since a null uid is one user, too
-        F.explode(F.sequence(first_pane, first_pane + (n - 1))).alias("pane"))
+    stretch = lambda pane: F.floor(pane / n).cast("long")
+    placed = users.select(
+        "mid", F.struct("uid").alias("user"), "window_start", first_pane.alias("first"),  # a struct, since a null uid is one user, too
+        F.explode(F.sequence(stretch(first_pane), stretch(first_pane + (n - 1)))).alias("stretch"))
     since = F.col("since") if "since" in events.columns else F.col("pane") - n
-    user_panes = _dealt(user_panes, tasks, "mid", "user", "pane")
+    placed = _dealt(placed, tasks, "mid", "user", "stretch")
     ev = events.select(F.col("mid").alias("e_mid"), F.struct("uid").alias("e_user"), "uid", since.alias("since"),
-                       F.col("pane").alias("e_pane"), "t", "evid", "itemid", "seq")
-    cond = ((F.col("mid") == F.col("e_mid")) & (F.col("user") == F.col("e_user"))
-            & (F.col("pane") == F.col("e_pane")) & (F.col("since") <= F.col("window_start") / PANE_MS))
-    hits = user_panes.join(ev, cond, "inner").select(
+                       F.col("pane").alias("e_pane"), stretch(F.col("pane")).alias("e_stretch"), "t", "evid", "itemid", "seq")
+    cond = ((F.col("mid") == F.col("e_mid")) & (F.col("user") == F.col("e_user")) & (F.col("stretch") == F.col("e_stretch"))
+            & F.col("e_pane").between(F.col("first"), F.col("first") + (n - 1)) & (F.col("since") <= F.col("first")))
+    hits = placed.join(ev, cond, "inner").select(
         "mid", "window_start", "uid", "t", "evid", "itemid", "seq")
     # Copies of an event are equal structs, so array_distinct keeps one.
     order = F.struct(F.col("t").alias("t"), F.col("uid").isNotNull().alias("has_uid"),
@@ -168,8 +176,7 @@ def coupon_alerts(log: DataFrame, min_users: int = 3, time: Column | None = None
     """
     events = alert_events(log, time)
     only = coupon_only_users(events, tasks=tasks)
-    chosen = throttle(suspect_devices(only, min_users))
-    return alert_evidence(events, only, chosen, tasks=tasks)
+    return alert_evidence(events, alerted_users(only, min_users, tasks), tasks=tasks)
 
 
 def coupon_alerts_on_arrival(log: DataFrame, min_users: int = 3) -> DataFrame:
@@ -226,7 +233,7 @@ def alert_retractions(log: DataFrame, grace_s: int = 10, min_users: int = 3) ->
     events = (marked.where(F.col("ts").isNotNull())
               .select("seq", "mid", "uid", "evid", "itemid", F.col("ts").alias("t"), pane.alias("pane"), "since"))
     only = coupon_only_when_raised(events, tasks)
-    raised = alert_evidence(events, only, throttle(suspect_devices(only, min_users)), tasks=tasks)
+    raised = alert_evidence(events, alerted_users(only, min_users, tasks), tasks=tasks)
     content = ["ts", "uids", "item_ids", "events"]
     final = final.select("alert_id", F.struct(*content).alias("final"))
     both = raised.select("alert_id", "mid", "alert_date", F.struct(*content).alias("raised")).join(final, "alert_id", "left")

@@ -203,6 +203,11 @@ class BatchLog:
         stored = _written(self.spark, self.path, self.fmt)
         return None if stored is None else stored.where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
 
+    def batch(self, batch_id: int) -> DataFrame | None:
+        """Rows of one batch; ``None`` before the first write."""
+        stored = _written(self.spark, self.path, self.fmt)
+        return None if stored is None else stored.where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+
     def read(self) -> DataFrame | None:
         stored = _written(self.spark, self.path, self.fmt)
         return None if stored is None else stored.drop(BATCH_COLUMN)

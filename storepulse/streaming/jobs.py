@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from storepulse import schemas
-from storepulse.functions.clock import HOUR_MS, LOCAL_OFFSET_HOURS, local_date, local_minute_label
+from storepulse.functions.clock import HOUR_MS, LOCAL_OFFSET_HOURS, local_date
 from storepulse.functions.money import amount_valid
 from storepulse.functions.text import mask_phone
 from storepulse.operators import activity as act
@@ -388,8 +388,8 @@ def _any_range(c, ranges: list[tuple[int, int]]):
     return terms[0]
 
 
-# Six minutes of 10-second panes: the reach of one event on the alert keys.
-BUCKET_PANES = 36
+#: Six minutes, a tenth of an hour: an event bears on no alert further ahead than the next such stretch.
+BUCKET_MS = al.WINDOW_MS + al.MINUTE_MS
 
 
 def alert_table(spark, path: str) -> KeyedTable:
@@ -404,80 +404,68 @@ def coupon_alert_job(event_stream: DataFrame, history: BatchLog, alerts: KeyedTa
     """Raise coupon alerts; exact for events of any delay.
 
     Each batch appends its events to the event history (partitioned by local
-    date, sorted by time within files), then recomputes only the (device,
-    minute) alert keys its events can change, from the history of those
-    devices in the surrounding six minutes, reading only the hours that hold
-    them. Keys that stop firing (a late click) are written as retracted,
-    so the table always equals a batch run over everything seen so far.
+    date, sorted by time within files), then searches these and the earlier
+    events of the same devices around them, reading only the hours that hold
+    them. Of what it finds, the alerts that its events can change are stored.
+    Alerts that stop firing (a late click) are written as retracted, so the
+    table always equals a batch run over everything seen so far.
     """
+    fields = ["seq", "mid", "uid", "evid", "itemid", "ts"]
+    bucket = F.floor(F.col("ts") / BUCKET_MS).cast("long").alias("bucket")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         bad = batch.where(F.col("mid").isNull() | F.col("ts").isNull())
         rejects.append(bad.withColumn("reason", F.when(F.col("mid").isNull(), "no_device")
                                       .otherwise("no_time")), batch_id)
         good = (batch.where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
-                .select("seq", "mid", "uid", "evid", "itemid", "ts")
-                .withColumn("log_date", local_date("ts")))
-        if good.isEmpty():
-            return
+                .select(*fields).withColumn("log_date", local_date("ts")))
+        earlier, stored = history.before(batch_id), alerts.raw()
         # Sorted by time inside each file, so a time range skips row groups.
         history.append(good.sortWithinPartitions("log_date", "ts"), batch_id)
+        # Read back from there: the feed would be read with all its columns each time.
+        events = history.batch(batch_id)
+        if events is None or events.isEmpty():
+            return
+        events, tasks = events.select(*fields), al.event_tasks(events)
+        if earlier is None and stored is None:
+            alerts.upsert(al.coupon_alerts(events, min_users, tasks=tasks).withColumn("fired", F.lit(True)), batch_id)
+            return
 
-        pane = F.col("pane")
-        panes = (good.select("mid", F.floor(F.col("ts") / al.PANE_MS).cast("long").alias("pane"))
-                 .distinct().persist())
-        first_minute = F.floor((pane + 1) * al.PANE_MS / al.MINUTE_MS).cast("long")
-        last_minute = F.floor((pane * al.PANE_MS + al.WINDOW_MS) / al.MINUTE_MS).cast("long")
-        keys = (panes.select("mid", F.explode(F.sequence(first_minute, last_minute)).alias("minute"))
-                .distinct().persist())
-        # The alert of (mid, minute) depends on that device's events from
-        # five minutes before the minute to its end: never more than 36
-        # panes from an event of this batch. Those events are fetched by
-        # 6-minute buckets of the same device.
-        span = BUCKET_PANES
-        buckets = (panes.select("mid", F.explode(F.sequence(F.floor((pane - span) / span),
-                                                              F.floor((pane + span) / span))
-                                                  .cast("array<long>")).alias("bucket"))
-                   .distinct().persist())
-        bucket_ms = F.col("bucket") * (span * al.PANE_MS)
-        # The hours of history that hold those buckets, merged into time
-        # ranges: a batch of fresh events reads the last hour or two, a
-        # late event adds only its own hours. Date folders are pruned and
-        # the ranges skip row groups of the time-sorted files.
-        edges = buckets.select(bucket_ms.alias("t")).unionByName(
-            buckets.select((bucket_ms + (span * al.PANE_MS - 1)).alias("t")))
-        hours = sorted(r[0] for r in edges.select(F.floor(F.col("t") / HOUR_MS).cast("long"))
-                       .distinct().collect())
-        dates = sorted({r[0] for r in edges.select(local_date("t")).distinct().collect()})
-        stored = (history.read().where(F.col("log_date").isin(*dates))
-                  .where(_any_range(F.col("ts"), _hour_ranges(hours))))
-        nearby = (stored.withColumn("bucket", F.floor(F.col("ts") / (span * al.PANE_MS)).cast("long"))
-                  .join(buckets, ["mid", "bucket"], "left_semi")
-                  .select("seq", "mid", "uid", "evid", "itemid", "ts"))
-        fresh = al.coupon_alerts(nearby, min_users).withColumn(
-            "minute", F.floor(F.col("ts") / al.MINUTE_MS).cast("long"))
-        fired = fresh.join(keys, ["mid", "minute"], "left_semi").withColumn("fired", F.lit(True))
-        minute_ms = F.col("minute") * al.MINUTE_MS
-        current = alerts.read()
-        if current is None:
-            changes = fired.drop("minute")
-        else:
-            # Only keys that currently hold an alert need a retraction row.
-            held = (current.where(F.col("alert_date").isin(*dates) & F.col("fired"))
-                    .select("mid", F.floor(F.col("ts") / al.MINUTE_MS).cast("long").alias("minute")))
-            retracted = (keys.join(held, ["mid", "minute"], "left_semi")
-                         .join(fresh.select("mid", "minute"), ["mid", "minute"], "left_anti")
-                         .select(F.concat(local_minute_label(minute_ms), F.lit("_"), F.col("mid"))
-                                 .alias("alert_id"),
-                                 "mid", F.lit(None).cast("array<string>").alias("uids"),
-                                 F.lit(None).cast("array<string>").alias("item_ids"),
-                                 F.lit(None).cast("array<string>").alias("events"),
-                                 (minute_ms + al.MINUTE_MS - 1).cast("long").alias("ts"),
-                                 local_date(minute_ms).alias("alert_date"), F.lit(False).alias("fired")))
-            # Cut the lineage to the alert table before writing into it.
-            changes = fired.drop("minute").unionByName(retracted).checkpoint(eager=True)
+        active = events.select("mid", bucket).distinct().persist()
+
+        def around(first: int, last: int) -> DataFrame:
+            reach = F.sequence(F.col("bucket") + first, F.col("bucket") + last)
+            return active.select("mid", F.explode(reach).alias("bucket")).distinct()
+
+        # An event can change alerts of its own bucket and the next one. These
+        # depend on the events of their buckets and of the one before.
+        touched, near = around(0, 1), around(-1, 1)
+        # A batch of fresh events reads the last hour or two, a late event adds
+        # only its own hours. Date folders are pruned and the ranges skip row
+        # groups of the time-sorted files.
+        start = F.col("bucket") * BUCKET_MS
+        times = near.select(F.floor(start / HOUR_MS).cast("long"), local_date(start)).distinct().collect()
+        hours, dates = sorted({hour for hour, _ in times}), sorted({date for _, date in times})
+        if earlier is not None:
+            earlier = earlier.where(F.col("log_date").isin(*dates)).where(_any_range(F.col("ts"), _hour_ranges(hours)))
+            earlier = earlier.select(*fields, bucket).join(near, ["mid", "bucket"], "left_semi").select(*fields).persist()
+            events = events.union(earlier)
+        changes = (al.coupon_alerts(events, min_users, tasks=tasks).withColumn("bucket", bucket)
+                   .join(touched, ["mid", "bucket"], "left_semi").drop("bucket").withColumn("fired", F.lit(True)))
+        if stored is not None:
+            # A retried batch is compared with the batches before it, not with itself.
+            known = stored.where(F.col("alert_date").isin(*dates) & (F.col("_batch") < batch_id))
+            held = (alerts.merge(known.select("alert_date", "alert_id", "mid", "ts", "fired", "_batch")).where("fired")
+                    .withColumn("bucket", bucket).join(touched, ["mid", "bucket"], "left_semi")
+                    .select("alert_date", "alert_id", F.col("mid").alias("held_mid"), F.col("ts").alias("held_ts")))
+            # Cut the lineage to the alert table before writing into it. What is
+            # held but not found again is retracted.
+            changes = changes.join(held.checkpoint(eager=True), ["alert_date", "alert_id"], "full").select(
+                "alert_id", F.coalesce("mid", "held_mid").alias("mid"), "uids", "item_ids", "events",
+                F.coalesce("ts", "held_ts").alias("ts"), "alert_date", F.col("fired").isNotNull().alias("fired"))
         alerts.upsert(changes, batch_id)
-        panes.unpersist()
-        keys.unpersist()
-        buckets.unpersist()
+        active.unpersist()
+        if earlier is not None:
+            earlier.unpersist()
 
     return _start(event_stream, handle, checkpoint, "coupon_alerts", trigger)

@@ -77,3 +77,9 @@ def test_a_longer_log_is_dealt_over_more_tasks(spark, monkeypatch):
     assert tasks == 20
     assert al.coupon_only_users(al.alert_events(log), tasks=tasks).rdd.getNumPartitions() == 20
     assert expected and sorted(map(str, al.coupon_alerts(log, tasks=tasks).collect())) == expected
+
+
+def test_alerts_look_for_coupon_windows_once(spark):
+    log = spark.createDataFrame([(i, None, "d", str(i), "coupon", "1", T0 + i) for i in range(3)], SCHEMA)
+    plan = al.coupon_alerts(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("specifiedwindowframe(RangeFrame, currentrow$(), 29") == 1

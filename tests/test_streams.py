@@ -388,3 +388,34 @@ def test_bounded_counts_take_startups_of_any_age_once(spark, tmp_path, keep_days
     # The state holds no day further back than asked for.
     state = spark.read.format("statestore").load(checkpoint).select(F.explode("value.groupState.days").alias("day"), "value.groupState.latest")
     assert state.where(F.col("day") < F.col("latest") - keep_days).count() == 0 < state.count()
+
+
+def test_redelivered_late_click_still_withdraws_its_alerts(spark, tmp_path):
+    import datetime as dt
+
+    arrived, start = dt.datetime(2024, 1, 2, 12), 1_704_168_000_000
+    names = schemas.EVENT.fieldNames()
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    coupons = [dict(seq=i, mid=mid, uid=f"u{i % 3}", evid="coupon", ts=start + i) for i, mid in enumerate(["m"] * 3 + ["n"] * 3)]
+    # A late click withdraws the alerts of one device; another device gets its first ones.
+    later = [dict(seq=6, mid="m", uid="u0", evid="clickItem", ts=start + 9)] + [
+        dict(seq=i, mid="o", uid=f"u{i}", evid="coupon", ts=start + i) for i in (7, 8, 9)]
+    for i, rows in enumerate((coupons, later)):
+        df = spark.createDataFrame([tuple((r | {"arrival_ts": arrived}).get(n) for n in names) for r in rows], schemas.EVENT)
+        df.coalesce(1).write.parquet(str(tmp_path / f"b{i}"))
+        _land(str(tmp_path / f"b{i}"), str(landing), i)
+    alerts = jobs.alert_table(spark, str(tmp_path / "alerts"))
+    ck = str(tmp_path / "ck")
+
+    def run():
+        q = jobs.coupon_alert_job(read_file_feed(spark, str(landing), schemas.EVENT, max_files_per_trigger=1),
+                                  BatchLog(spark, str(tmp_path / "events"), ["log_date"]), alerts,
+                                  BatchLog(spark, str(tmp_path / "rejects")), ck, trigger=ONCE)
+        q.awaitTermination()
+        assert q.exception() is None
+        return {r["mid"] for r in alerts.read().where("fired").collect()}
+
+    assert run() == {"n", "o"}
+    _rerun_last_batch(ck)
+    assert run() == {"n", "o"}
