@@ -6,6 +6,7 @@ leave their tables in a new folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ STARTUP_RECORD = T.StructType([f for f in schemas.STARTUP.fields if f.name not i
 ORDER_RECORD = T.StructType([f for f in schemas.ORDER.fields if f.name not in ("seq", "arrival_ts")])
 #: What a message has beside its topic and text: its place in the feed that it came from.
 MESSAGE = "topic string, value string"
+#: Rows in a file of a feed that is cut into batches, so that several tasks read a large batch.
+ROWS_PER_FILE = 250_000
 
 
 def dashboard_jobs(spark: SparkSession, raw_logs: DataFrame, changes: DataFrame, root: str) -> tuple[KeyedTable, KeyedTable]:
@@ -73,12 +76,18 @@ def dashboard_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         stored_or_empty(orders.read(), lambda: rev.order_table(order_info(spark, data_dir))))
 
 
+def cut_feed(spark: SparkSession, data_dir: str, name: str, path: str, batches: int) -> DataFrame:
+    """A landed table as a stream of several batches, by way of files in ``path``; a longer one has more files in each batch."""
+    rows = read_table(spark, data_dir, name)
+    files = max(1, math.ceil(rows.count() / (batches * ROWS_PER_FILE)))
+    rows.repartitionByRange(batches * files, "seq").write.mode("overwrite").parquet(path)
+    return read_file_feed(spark, path, schemas.BY_TABLE[name], max_files_per_trigger=files)
+
+
 def fill_tables(spark: SparkSession, data_dir: str, root: str, batches: int = 3) -> dict[str, KeyedTable]:
     """The tables of the four live jobs, each filled from its whole feed in several batches."""
     def cut(name: str) -> DataFrame:
-        path = f"{root}/feeds/{name}"
-        read_table(spark, data_dir, name).repartitionByRange(batches, "seq").write.mode("overwrite").parquet(path)
-        return read_file_feed(spark, path, schemas.BY_TABLE[name], max_files_per_trigger=1)
+        return cut_feed(spark, data_dir, name, f"{root}/feeds/{name}", batches)
 
     def log(name: str, *parts: str) -> BatchLog:
         return BatchLog(spark, f"{root}/{name}", parts)

@@ -213,3 +213,14 @@ def test_first_load_of_sales_from_changes(spark, sf0001, tmp_path):
         rows = stored.sales_from_changes(spark, sf0001, str(tmp_path)).collect()
         assert {r["order_detail_id"]: (r["order_id"], r["create_time"], r["user_gender"], r["user_level"], r["sku_price"]) for r in rows} == expected
         assert len(rows) == len(expected) > 0
+
+
+def test_large_batches_are_cut_into_several_files(spark, tmp_path, monkeypatch):
+    columns = [(F.col("id") if f.name == "seq" else F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.EVENT]
+    spark.range(60).select(*columns).write.parquet(str(tmp_path / "event_log.parquet"))
+    for size, files in ((1000, 3), (5, 12)):
+        monkeypatch.setattr(stored, "ROWS_PER_FILE", size)
+        path = tmp_path / f"feed{size}"
+        stored.cut_feed(spark, str(tmp_path), "event_log", str(path), 3)
+        assert len(list(path.glob("*.parquet"))) == files
+        assert sorted(r.seq for r in spark.read.parquet(str(path)).collect()) == list(range(60))
