@@ -15,7 +15,7 @@ template is dropped only if it occurs in enough such groups.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.llm.columns import free_name, likely_among
@@ -93,8 +93,8 @@ def templates_of(lines: DataFrame) -> DataFrame:
     once = placed.groupBy("line", "doc_id").agg(F.first("leaves").alias("leaves"))
     different = stored(once.groupBy("line").agg(F.count("*").alias("docs"), F.min("doc_id").alias("doc_id"), F.first("leaves").alias("leaves")))
     placed = different.select("line", "docs", "doc_id", F.explode("leaves").alias("leaf"))
-    shared = placed.groupBy("leaf").agg(F.count("*").alias("lines")).filter("lines > 1")
-    members = stored(placed.join(shared, "leaf"))
+    # A window moves these rows once; counting them apart and joining the counts would move and sort them twice.
+    members = stored(placed.withColumn("lines", F.count("*").over(Window.partitionBy("leaf"))).filter("lines > 1"))
     # Only lines of shared leaves need their tokens, and only from one of their documents.
     chosen, keys = members.select("line", "doc_id").distinct(), ["line", "doc_id"]
     tokens = likely_among(lines.select(*keys, "tokens"), chosen, keys).groupBy(*keys).agg(F.first("tokens").alias("tokens"))
