@@ -19,6 +19,10 @@ from storepulse.llm.queries import vocabulary_path
 from storepulse.llm.scratch import stored
 
 
+#: Chunks that the encoder remembers; few, because its workers share their machines with what earlier stages left in memory.
+REMEMBERED_CHUNKS = 200_000
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the base rule or a rule learned from ``labels`` rejects; null and empty texts have too few words."""
     return keep_good_texts(docs, learn_quality_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
@@ -46,7 +50,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The new columns are ``n_tokens``, ``ids`` and ``round_trip``, with an underscore
     more where ``docs`` has one of that name. Null and empty texts have no tokens.
     """
-    bpe = ByteBpe(read_ranks(vocabulary_path()))
+    bpe = ByteBpe(read_ranks(vocabulary_path()), remembered=REMEMBERED_CHUNKS)
     n_tokens, ids, round_trip, decoded = (free_name(docs, name) for name in ("n_tokens", "ids", "round_trip", "decoded"))
     rows = decode_ids(spark, encode_texts(spark, docs, bpe, ids_col=ids), bpe, ids_col=ids, bytes_col=decoded)
     same = F.col(decoded) == F.coalesce("text", F.lit("")).cast("binary")

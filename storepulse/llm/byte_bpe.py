@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 import ahocorasick
 import numpy as np
@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from storepulse.llm.columns import with_computed
+from storepulse.llm.columns import Remembered, joined_bytes, with_array, with_computed
 
 #: How texts are split before merging: contractions, words, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,14 +32,21 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Cuts a text only where SPLIT does too, so what stands between can be encoded once and remembered.
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: Chunks and token pairs that an encoder remembers at most, each.
+#: Chunks and token pairs that an encoder remembers at most, each, unless it is told another number.
 REMEMBERED = 1_000_000
+#: Characters of the longest chunk that is remembered.
+LONGEST = 63
 
 
 class ByteBpe:
-    """An encoder for one vocabulary. Pickles as its tables; automaton and memory are rebuilt where it is used."""
+    """An encoder for one vocabulary. Pickles as its tables; automaton and memory are rebuilt where it is used.
 
-    def __init__(self, ranks: dict[bytes, int]):
+    ``remembered`` trades memory for time: for texts of 800,000 different chunks, 200,000
+    take a third of the memory and up to twice as long as a million.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], *, remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.whole = {t.decode("latin-1"): r for t, r in ranks.items()}
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -55,7 +62,7 @@ class ByteBpe:
         self._ready = False
 
     def __getstate__(self) -> dict:
-        return {"whole": self.whole, "tokens": self.tokens, "parts": self.parts, "_ready": False}
+        return {"whole": self.whole, "tokens": self.tokens, "parts": self.parts, "remembered": self.remembered, "_ready": False}
 
     def _prepare(self) -> None:
         self._joined = {pair: token for token, pair in self.parts.items() if len(self.tokens[token]) > 1}
@@ -69,8 +76,8 @@ class ByteBpe:
             if len(text) > 1:
                 self._shorter[token] = next(t for n in range(len(text) - 1, 0, -1) if (t := self.whole.get(text[:n])) in self.parts)
         self._automaton.make_automaton()
-        self._neighbours = _Remembered(lambda pair: self._compatible(*pair))
-        self._chunks = _Remembered(self._encode_chunk)
+        self._neighbours = Remembered(lambda pair: self._compatible(*pair), self.remembered)
+        self._chunks = Remembered(self._encode_chunk, self.remembered, LONGEST)
         self._split = regex.compile(SPLIT)
         self._ready = True
 
@@ -137,21 +144,6 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-class _Remembered(dict):
-    """Answers of a function by its argument, computed when first asked for; bounded."""
-
-    def __init__(self, function: Callable):
-        self._function = function
-
-    def __missing__(self, key):
-        answer = self._function(key)
-        if len(key) < 64:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[key] = answer
-        return answer
-
-
 def _merge(token: bytes, ranks: dict[bytes, int], below: int) -> list[int]:
     """Ids left of ``token`` after all merges of a rank under ``below``, lowest rank first."""
     parts = [token[i : i + 1] for i in range(len(token))]
@@ -183,5 +175,5 @@ def encode_texts(spark: SparkSession, docs: DataFrame, bpe: ByteBpe, *, text_col
 
 def decode_ids(spark: SparkSession, encoded: DataFrame, bpe: ByteBpe, *, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
     """``encoded`` with a binary column of the bytes that its ids stand for; null ids give no bytes."""
-    shared = spark.sparkContext.broadcast(bpe)
-    return with_computed(encoded, bytes_col, T.BinaryType(), [ids_col], lambda rows: [shared.value.decode(r or ()) for r in rows])
+    tokens = pa.array(bpe.tokens, pa.binary())  # all that workers need of the encoder
+    return with_array(encoded, bytes_col, T.BinaryType(), ids_col, lambda ids: joined_bytes(tokens, ids))

@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,29 @@ FILTER_BITS = 2**26
 ROWS_AS_ARRAY = 1024
 
 
+class Remembered(dict):
+    """Answers of a function by its argument, computed when first asked for.
+
+    At most ``limit`` answers are kept. When half of them are new, the older half
+    is given up except for what is asked for again, so frequent arguments stay and
+    rare ones don't fill a worker's memory.
+    """
+
+    def __init__(self, function: Callable, limit: int, longest: int | None = None):
+        self._function, self._half, self._longest, self._older = function, max(1, limit // 2), longest, {}
+
+    def __missing__(self, key):
+        answer = self._older.pop(key, None)
+        if answer is None:
+            answer = self._function(key)
+        if self._longest is None or len(key) <= self._longest:
+            if len(self) >= self._half:
+                self._older = dict(self)
+                self.clear()
+            self[key] = answer
+        return answer
+
+
 def workers_import_library(df: DataFrame) -> DataFrame:
     """``df``; Python workers that see the driver's files will find this library where the driver does.
 
@@ -38,6 +62,19 @@ def free_name(df: DataFrame, wish: str) -> str:
     return wish
 
 
+def passed_through(df: DataFrame, schema: T.StructType, run: Callable) -> DataFrame:
+    """What ``run`` makes of the record batches of ``df``.
+
+    If ``df`` itself is such a result, the same worker does both steps, one small
+    batch after the other. Otherwise each step would hold a worker and a copy of the rows.
+    """
+    source, before = vars(df).get("passed_through_", (df, None))
+    both = run if before is None else lambda batches: run(before(batches))
+    result = workers_import_library(source).mapInArrow(both, schema)
+    result.passed_through_ = source, both
+    return result
+
+
 def with_computed(df: DataFrame, name: str, kind: T.DataType, inputs: list[str], compute: Callable) -> DataFrame:
     """``df`` with the column ``name`` appended.
 
@@ -58,7 +95,17 @@ def with_computed(df: DataFrame, name: str, kind: T.DataType, inputs: list[str],
                     values = pa.array(values, arrow_kind)
                 yield pa.RecordBatch.from_arrays([*part.columns, values], names)
 
-    return workers_import_library(df).mapInArrow(run, schema)
+    return passed_through(df, schema, run)
+
+
+def joined_bytes(parts: pa.BinaryArray, ids: pa.ListArray) -> pa.BinaryArray:
+    """For each list of ids, the entries of ``parts`` at these places in one piece; null lists give no bytes."""
+    rows = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
+    taken = parts.take(ids.flatten())
+    if not len(taken):
+        return pa.array([b""] * len(ids), pa.binary())
+    places = np.frombuffer(taken.buffers()[1], np.int32)[taken.offset :][rows]
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(places), taken.buffers()[2]])
 
 
 def share_of(df: DataFrame, key: str, rows: int) -> DataFrame:
@@ -98,4 +145,4 @@ def with_array(df: DataFrame, name: str, kind: T.DataType, source: str, compute:
                 part = batch.slice(start, ROWS_AS_ARRAY)
                 yield pa.RecordBatch.from_arrays([*part.columns, compute(part.column(at))], schema.names)
 
-    return workers_import_library(df).mapInArrow(run, schema)
+    return passed_through(df, schema, run)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storepulse.llm.columns import with_computed
+from storepulse.llm.columns import Remembered, with_computed
 from storepulse.llm.components import connected_components
 from storepulse.llm.scratch import stored
 
@@ -32,7 +32,7 @@ BANDS, ROWS_PER_BAND = 32, 4
 #: The bands use the first half of the samples, the sketch all of them.
 SAMPLES = 2 * BANDS * ROWS_PER_BAND
 SKETCH_BITS = 1024
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 #: Standard errors of the sketch's estimate by which a pair may fall short and still be checked.
 MARGIN = 4
 #: Size of the bitmap that tells which documents may be needed; its broadcast table has at most a 64th as many rows.
@@ -53,15 +53,7 @@ SIGNATURE = T.StructType(
 )
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_word_hashes = _WordHashes()
+_word_hashes = Remembered(xxhash.xxh3_64_intdigest, REMEMBERED_WORDS)
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:

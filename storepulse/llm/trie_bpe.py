@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from storepulse.llm.columns import with_array
+from storepulse.llm.columns import joined_bytes, with_array
 
 #: How texts are split before merging: contractions, words, numbers, other signs, white space.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -200,12 +200,7 @@ class TrieBpe:
 
 def joined_tokens(tokens: pa.BinaryArray, ids: pa.ListArray) -> pa.StringArray:
     """For each list of ids, the bytes of its tokens as text; what is no UTF-8 becomes U+FFFD, null lists empty texts."""
-    rows = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
-    parts = tokens.take(ids.flatten())
-    if not len(parts):
-        return pa.array([""] * len(ids), pa.string())
-    places = np.frombuffer(parts.buffers()[1], np.int32)[parts.offset :][rows]
-    joined = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(places), parts.buffers()[2]])
+    joined = joined_bytes(tokens, ids)
     try:
         return joined.cast(pa.string())
     except pa.ArrowInvalid:

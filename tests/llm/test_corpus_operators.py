@@ -119,6 +119,19 @@ def test_bpe_equals_tiktoken_and_decodes(spark, bpe):
     assert [r["ids"] for r in rows] == [other.encode_ordinary(t or "") for t in texts]
 
 
+def test_encoder_with_little_memory(spark, bpe):
+    own, other = bpe
+    small = ByteBpe(read_ranks(vocabulary_path()), remembered=40)
+    texts = [words(i, 300) + f" once{i}" for i in range(20)]
+    assert [small.encode(t).tolist() for t in texts] == [other.encode_ordinary(t) for t in texts]
+    for memory in (small._chunks, small._neighbours):
+        assert len(memory) + len(memory._older) <= 40
+    rows = decode_ids(spark, encode_texts(spark, docs(spark, texts).drop("ids"), small), small)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1  # one Python worker does both steps
+    assert [bytes(r["decoded"]).decode() for r in rows.orderBy("doc_id").collect()] == texts
+
+
 def test_components_of_chain_and_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
     found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
