coupon_alert_backfill: shuffle runs of windows and lean events

Symptom: the alert backfill shuffled over five times its input.
Evidence: on 3.6 million events (0.06 GB) it wrote 321 MB of shuffle: 174 MB were whole events with derived columns, fetched as evidence, and 68 MB were 7.4 million single windows, sent to count their users.
Fix: windows that follow each other stay one row, cut only by minute, until their users are counted. Evidence leaves out item clicks, which no alert can contain, and works out derived columns after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 613 -> 518 s, shuffle 3.09 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.71 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 3249 -> 2538 s, shuffle 18.76 -> 11.67 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 4.34 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 774 -> 744 s, shuffle 3.86 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.73 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -57,7 +57,8 @@ def _dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows
 
 
-def coupon_only_users(events: DataFrame, coupon: str = COUPON, click: str = CLICK, tasks: int | None = None) -> DataFrame:
+def coupon_only_users(events: DataFrame, coupon: str = COUPON, click: str = CLICK, tasks: int | None = None,
+                      each_window: bool = True) -> DataFrame:
     """(window_start, mid, uid, coupons) for users with a coupon and no click.
 
     A null uid is one user. Action names are compared exactly.
@@ -68,6 +69,8 @@ def coupon_only_users(events: DataFrame, coupon: str = COUPON, click: str = CLIC
     with the click panes ``a <= p`` and ``b >= p`` and the coupon pane ``q < p`` that
     are nearest, these are the windows from ``max(p - 29, a + 1, q + 1)`` to
     ``min(p, b - 30)``. So no window is made twice, and none has to be merged.
+    Without ``each_window``, such a run of windows stays one row (mid, uid, first, last),
+    with the numbers of its first and last window, in panes.
 
     Time is cut into spans, and panes within reach of another span are looked at
     there too. A task sorts one span of a user at a time, however long the history.
@@ -94,8 +97,11 @@ def coupon_only_users(events: DataFrame, coupon: str = COUPON, click: str = CLIC
     # greatest and least pass over nulls: no such click or coupon.
     lo = F.greatest(pane - reach, F.col("a") + 1, F.col("q") + 1)
     hi = F.least(pane, F.col("b") - n)
-    windows = (nearest.where(F.col("took") & (F.col("span") == span(pane)) & (lo <= hi))
-               .select("mid", "uid", "next", F.explode(F.sequence(lo, hi)).alias("w")))
+    runs = nearest.where(F.col("took") & (F.col("span") == span(pane)) & (lo <= hi)).select(
+        "mid", "uid", lo.alias("first"), hi.alias("last"), "next")
+    if not each_window:
+        return runs.drop("next")
+    windows = runs.select("mid", "uid", "next", F.explode(F.sequence("first", "last")).alias("w"))
     coupons = F.aggregate("next", F.lit(0).cast("long"), lambda total, at: total + F.when(at["pane"] < F.col("w") + n, at["coupons"]).otherwise(0))
     return windows.select((F.col("w") * PANE_MS).alias("window_start"), "mid", "uid", coupons.alias("coupons"))
 
@@ -114,28 +120,36 @@ def suspect_devices(only: DataFrame, min_users: int = 3) -> DataFrame:
 
 
 def alerted_users(only: DataFrame, min_users: int = 3, tasks: int | None = None) -> DataFrame:
-    """The rows (window_start, mid, uid) of ``only`` whose windows raise an alert.
+    """(window_start, mid, uid) for the users in ``only`` whose windows raise an alert.
 
-    Per device and local minute of window end, that is the latest-ending window with
-    at least ``min_users`` users. Windows are counted and chosen where their users
-    are brought together once, so ``only`` isn't computed again to look them up.
+    ``only`` has runs of windows (see ``coupon_only_users``). Per device and local minute
+    of window end, an alert is raised by the latest-ending window with at least
+    ``min_users`` users. A run is cut by minute, not into single windows, and the
+    windows of a minute are counted side by side where their users are brought
+    together once, so ``only`` isn't computed again to look them up.
     """
-    minute = F.floor((F.col("window_start") + WINDOW_MS) / MINUTE_MS).cast("long").alias("minute")
-    together = only.select("window_start", "mid", "uid", minute).repartition(*([tasks] if tasks else []), "mid", "minute")
-    users = F.count("*").over(Window.partitionBy("mid", "minute", "window_start"))
-    latest = F.max("window_start").over(Window.partitionBy("mid", "minute"))
-    # Windows of too few users are left out before the latest is sought.
-    enough = together.withColumn("users", users).where(F.col("users") >= min_users)
-    return enough.withColumn("latest", latest).where(F.col("window_start") == F.col("latest")).select("window_start", "mid", "uid")
-
-
-def alert_evidence(events: DataFrame, users: DataFrame, coupon: str = COUPON, tasks: int | None = None) -> DataFrame:
+    panes = MINUTE_MS // PANE_MS
+    # Windows last whole minutes, so those that start in one minute end in one, too.
+    minute = lambda pane: F.floor(pane / panes).cast("long")
+    cut = only.select("mid", "uid", "first", "last", F.explode(F.sequence(minute(F.col("first")), minute(F.col("last")))).alias("minute"))
+    together = cut.repartition(*([tasks] if tasks else []), "mid", "minute")
+    in_run = lambda window: window.between(F.col("first"), F.col("last"))
+    starts = [F.col("minute") * panes + i for i in range(panes)]
+    same_minute = Window.partitionBy("mid", "minute")
+    # greatest passes over nulls: windows of too few users.
+    latest = F.greatest(*[F.when(F.count_if(in_run(w)).over(same_minute) >= min_users, w) for w in starts])
+    return together.withColumn("latest", latest).where(in_run(F.col("latest"))).select(
+        (F.col("latest") * PANE_MS).alias("window_start"), "mid", "uid")
+
+
+def alert_evidence(events: DataFrame, users: DataFrame, coupon: str = COUPON, click: str = CLICK, tasks: int | None = None) -> DataFrame:
     """The alert rows of the windows in ``users`` (see ``alerted_users``), built from these users only.
 
     Time is cut into stretches as long as a window, so a window lies in two of them
     at most. Windows and events are joined on (device, user, stretch), where an event
-    meets only the few windows around it. Events may have a column ``since``: the
-    first window (by its number, in panes) that knew them.
+    meets only the few windows around it. Clicks are left out beforehand, since these
+    users have none in their windows. Events may have a column ``since``: the first
+    window (by its number, in panes) that knew them.
     """
     n = _panes_per_window()
     window = ["mid", "window_start"]
@@ -144,14 +158,16 @@ def alert_evidence(events: DataFrame, users: DataFrame, coupon: str = COUPON, ta
     placed = users.select(
         "mid", F.struct("uid").alias("user"), "window_start", first_pane.alias("first"),  # a struct, since a null uid is one user, too
         F.explode(F.sequence(stretch(first_pane), stretch(first_pane + (n - 1)))).alias("stretch"))
-    since = F.col("since") if "since" in events.columns else F.col("pane") - n
     placed = _dealt(placed, tasks, "mid", "user", "stretch")
-    ev = events.select(F.col("mid").alias("e_mid"), F.struct("uid").alias("e_user"), "uid", since.alias("since"),
-                       F.col("pane").alias("e_pane"), stretch(F.col("pane")).alias("e_stretch"), "t", "evid", "itemid", "seq")
-    cond = ((F.col("mid") == F.col("e_mid")) & (F.col("user") == F.col("e_user")) & (F.col("stretch") == F.col("e_stretch"))
-            & F.col("e_pane").between(F.col("first"), F.col("first") + (n - 1)) & (F.col("since") <= F.col("first")))
-    hits = placed.join(ev, cond, "inner").select(
-        "mid", "window_start", "uid", "t", "evid", "itemid", "seq")
+    since = ["since"] if "since" in events.columns else []
+    # All events are shuffled here, so only with what can't be worked out afterwards.
+    others = events.where(~F.col("evid").eqNullSafe(click)).select(
+        "mid", F.struct("uid").alias("user"), stretch(F.col("pane")).alias("stretch"), "t", "evid", "itemid", "seq", *since)
+    pane = F.floor(F.col("t") / PANE_MS)
+    hits = placed.join(others, ["mid", "user", "stretch"]).where(pane.between(F.col("first"), F.col("first") + (n - 1)))
+    if since:
+        hits = hits.where(F.col("since") <= F.col("first"))
+    hits = hits.select("mid", "window_start", "user.uid", "t", "evid", "itemid", "seq")
     # Copies of an event are equal structs, so array_distinct keeps one.
     order = F.struct(F.col("t").alias("t"), F.col("uid").isNotNull().alias("has_uid"),
                      F.col("uid").alias("uid"), F.col("evid").alias("evid"), F.col("seq").alias("seq"))
@@ -175,7 +191,7 @@ def coupon_alerts(log: DataFrame, min_users: int = 3, time: Column | None = None
     ``tasks``: see ``event_tasks``.
     """
     events = alert_events(log, time)
-    only = coupon_only_users(events, tasks=tasks)
+    only = coupon_only_users(events, tasks=tasks, each_window=False)
     return alert_evidence(events, alerted_users(only, min_users, tasks), tasks=tasks)
 
 
@@ -192,7 +208,7 @@ def _same_user(left: DataFrame, right: DataFrame, *columns: str) -> Column:
 
 
 def coupon_only_when_raised(events: DataFrame, tasks: int | None = None) -> DataFrame:
-    """As ``coupon_only_users``, from what each window knew when it ended.
+    """The runs of windows of ``coupon_only_users``, from what each window knew when it ended.
 
     ``events`` has ``since``, the first window that knew the event. Few events are
     late, so the usual search runs on those in time. Windows of late coupons are
@@ -211,7 +227,7 @@ def coupon_only_when_raised(events: DataFrame, tasks: int | None = None) -> Data
     added = late_coupons.join(clicked, _same_user(late_coupons, clicked, "w"), "left_anti").select("w", "mid", "uid")
     both = only.union(added).distinct()
     left = both.join(late_clicks, _same_user(both, late_clicks, "w"), "left_anti")
-    return left.select((F.col("w") * PANE_MS).alias("window_start"), "mid", "uid")
+    return left.select("mid", "uid", F.col("w").alias("first"), F.col("w").alias("last"))
 
 
 def alert_retractions(log: DataFrame, grace_s: int = 10, min_users: int = 3) -> DataFrame:
