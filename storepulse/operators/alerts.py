alert_retractions: search the log only around late events

Symptom: the audit of changed alerts spilled to disk when tasks had little memory.
Evidence: the events of every device with a late coupon or click, nearly the whole log, were sorted and searched for two states of knowledge, and the log was read nine times. With 900 MB of memory for 6 tasks and 4 partitions, 3.6 million events (0.06 GB) spilled 596 MB.
Fix: only alerts within minutes of a late event can differ, so the events of these minutes are picked in one unsorted pass, stored, and searched for both states.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1303 -> 814 s, shuffle 9.17 -> 3.27 GB, spill 0.24 -> 0.00 GB, read 3.31 -> 0.90 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 1738 -> 889 MB; at 6 GB of input CPU 7068 -> 5340 s, shuffle 56.45 -> 22.63 GB, spill 5.09 -> 1.62 GB, read 19.87 -> 5.42 GB, longest task 48 -> 68 s, peak JVM execution memory of a task 1846 -> 2080 MB; with hot keys, at 1 GB of input CPU 1741 -> 1296 s, shuffle 11.91 -> 5.68 GB, spill 0.92 -> 0.00 GB, read 3.27 -> 0.89 GB, longest task 35 -> 17 s, peak JVM execution memory of a task 1671 -> 1141 MB.

@@ -21,6 +21,8 @@ from storepulse.session import checkpoint_root
 PANE_MS = 10_000
 WINDOW_MS = 300_000
 MINUTE_MS = 60_000
+#: Six minutes, a tenth of an hour: an event bears on no alert further ahead than the next such stretch.
+BUCKET_MS = WINDOW_MS + MINUTE_MS
 #: Six hours: the stretch of a user's history that is searched at once.
 SPAN_PANES = 2_160
 #: A longer log is dealt over more tasks, so that each sorts about this many events.
@@ -234,20 +236,25 @@ def alert_retractions(log: DataFrame, grace_s: int = 10, min_users: int = 3) ->
     """Alerts that a late click or coupon changed or withdrew after they were raised.
 
     A window is judged twice: by all events, and without the coupons and clicks that
-    arrived more than ``grace_s`` seconds after its end. Only devices with such late
-    events can differ, so only theirs are read on.
+    arrived more than ``grace_s`` seconds after its end. Only alerts near such a late
+    event can differ, so the log is searched only around these.
     """
-    tasks = event_tasks(log)
-    late_enough = arrival_millis("arrival_ts") - (grace_s * 1000 + WINDOW_MS)
-    known = F.when(F.col("evid").isin(COUPON, CLICK), F.ceil(late_enough / PANE_MS).cast("long"))
-    pane = F.floor(F.col("ts") / PANE_MS).cast("long")
-    since = F.greatest(pane - _panes_per_window(), F.coalesce(known, pane - _panes_per_window()))
-    marked = log.withColumn("since", since)
-    touched = marked.where(F.col("since") > pane - (_panes_per_window() - 1)).select("mid").distinct()
-    marked = marked.join(touched, "mid", "left_semi")
-    final = coupon_alerts(marked, min_users, tasks=tasks)
-    events = (marked.where(F.col("ts").isNotNull())
-              .select("seq", "mid", "uid", "evid", "itemid", F.col("ts").alias("t"), pane.alias("pane"), "since"))
+    first = F.floor(F.col("ts") / PANE_MS).cast("long") - _panes_per_window()
+    known = F.ceil((arrival_millis("arrival_ts") - (grace_s * 1000 + WINDOW_MS)) / PANE_MS).cast("long")
+    marked = log.where(F.col("mid").isNotNull() & F.col("ts").isNotNull()).select(
+        "seq", "mid", "uid", "evid", "itemid", "ts", F.floor(F.col("ts") / BUCKET_MS).cast("long").alias("bucket"),
+        F.when(F.col("evid").isin(COUPON, CLICK) & (known > first + 1), known).alias("since"))
+    # A late event can change alerts of its own bucket and the next one, and these
+    # depend on the events of their buckets and of the one before.
+    near = marked.where("since IS NOT NULL").select("mid", F.explode(F.sequence(F.col("bucket") - 1, F.col("bucket") + 1)).alias("bucket")).distinct()
+    checkpoint_root(log.sparkSession)
+    # Only the few buckets are held in memory; the log passes by unsorted. What is
+    # found is stored, since each search below would read the log again.
+    around = marked.join(near.hint("shuffle_hash"), ["mid", "bucket"], "left_semi").drop("bucket").checkpoint()
+    tasks = event_tasks(around)
+    final = coupon_alerts(around, min_users, tasks=tasks)
+    events = around.select("seq", "mid", "uid", "evid", "itemid", F.col("ts").alias("t"),
+                           (first + _panes_per_window()).alias("pane"), F.coalesce("since", first).alias("since"))
     only = coupon_only_when_raised(events, tasks)
     raised = alert_evidence(events, alerted_users(only, min_users, tasks), tasks=tasks)
     content = ["ts", "uids", "item_ids", "events"]

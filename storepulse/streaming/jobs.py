@@ -388,10 +388,6 @@ def _any_range(c, ranges: list[tuple[int, int]]):
     return terms[0]
 
 
-#: Six minutes, a tenth of an hour: an event bears on no alert further ahead than the next such stretch.
-BUCKET_MS = al.WINDOW_MS + al.MINUTE_MS
-
-
 def alert_table(spark, path: str) -> KeyedTable:
     # The alert id names its minute, so the date is part of the key; keeping it
     # among the keys lets a date filter on the merged table prune folders.
@@ -411,7 +407,7 @@ def coupon_alert_job(event_stream: DataFrame, history: BatchLog, alerts: KeyedTa
     table always equals a batch run over everything seen so far.
     """
     fields = ["seq", "mid", "uid", "evid", "itemid", "ts"]
-    bucket = F.floor(F.col("ts") / BUCKET_MS).cast("long").alias("bucket")
+    bucket = F.floor(F.col("ts") / al.BUCKET_MS).cast("long").alias("bucket")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         bad = batch.where(F.col("mid").isNull() | F.col("ts").isNull())
@@ -443,7 +439,7 @@ def coupon_alert_job(event_stream: DataFrame, history: BatchLog, alerts: KeyedTa
         # A batch of fresh events reads the last hour or two, a late event adds
         # only its own hours. Date folders are pruned and the ranges skip row
         # groups of the time-sorted files.
-        start = F.col("bucket") * BUCKET_MS
+        start = F.col("bucket") * al.BUCKET_MS
         times = near.select(F.floor(start / HOUR_MS).cast("long"), local_date(start)).distinct().collect()
         hours, dates = sorted({hour for hour, _ in times}), sorted({date for _, date in times})
         if earlier is not None:

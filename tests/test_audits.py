@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from comparison import assert_same
@@ -67,6 +68,23 @@ def test_late_events_change_alerts(spark, late, outcome):
     assert all((r["final_ts"] is None) == (r["outcome"] == "retracted") for r in found)
 
 
+def test_late_events_matter_only_around_them(spark, tmp_path):
+    """Made-up events over an hour of two devices, some without device, account, action or time, a fifth of them late."""
+    draw, start = random.Random(5), int(dt.datetime(2024, 3, 9, 15, 30, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    rows = []
+    for seq in range(500):
+        ts = start + draw.randrange(3_600_000)
+        late = draw.choice([0] * 8 + [200, 3600])
+        row = {"seq": seq, "mid": draw.choice(["a"] * 9 + ["b"] * 5 + [None]), "uid": draw.choice(["1", "2", "3", "4", "5", "6", None]),
+               "evid": draw.choice(["coupon"] * 6 + ["clickItem", "addCart", None]), "itemid": str(seq % 9), "ts": draw.choice([ts] * 20 + [None]),
+               "arrival_ts": dt.datetime.fromtimestamp(ts / 1000 + late, dt.timezone.utc)}
+        rows += [tuple(row.get(f.name) for f in schemas.EVENT.fields)] * draw.choice([1, 1, 1, 2])
+    spark.createDataFrame(rows, schemas.EVENT).write.parquet(str(tmp_path / "event_log.parquet"))
+    found = alerts.alert_retractions(spark, str(tmp_path))
+    assert_same(found, str(tmp_path), alerts.ALERT_RETRACTIONS_SQL)
+    assert found.inputFiles() == []  # the log isn't read again for each search
+
+
 def test_silence_is_found_within_and_between_minutes(spark):
     """Made-up arrivals: a gap inside a minute on one date, one across minutes on the next."""
     at = lambda day, ms: dt.datetime(2024, 3, day, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=ms)
